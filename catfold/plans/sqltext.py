@@ -6,6 +6,8 @@ the tests compare each job with its SQL.
 
 from __future__ import annotations
 
+from catfold.taxonomy import KEYWORD_RULES, REFUSAL_PHRASES
+
 # Python's whitespace set as an RE2 class body (the same 29 code points the jobs use).
 WS = (r"\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
       r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}")
@@ -29,6 +31,39 @@ def strip(x: str) -> str:
     return f"regexp_replace({x}, '^[{WS}]+|[{WS}]+$', '', 'g')"
 
 
+def parse_labels(x: str) -> str:
+    """SQL equal to catfold.functions.labels.parse_labels."""
+    return (f"list_filter(list_transform(string_split(coalesce({x}, ''), '@'), "
+            f"lambda v: {strip('v')}), lambda v: v <> '')")
+
+
+def repair(primary: str) -> str:
+    """SQL of (clean_label, repaired_label) for a primary label expression."""
+    refused = " OR ".join(f"contains({primary}, '{p}')" for p in REFUSAL_PHRASES)
+    cl = (f"CASE WHEN {blank(primary)} OR {refused} THEN '기타' ELSE "
+          rf"coalesce(regexp_extract_all({primary}, '[\x{{AC00}}-\x{{D7A3}}/]+')[-1], '기타') END")
+    rules = " ".join(f"WHEN contains(cl, '{k}') THEN '{v}'" for k, v in KEYWORD_RULES)
+    return cl, f"CASE {rules} ELSE cl END"
+
+
+def fold(x: str) -> str:
+    return f"CASE WHEN {x} = '기타' THEN '일상' ELSE {x} END"
+
+
+def monday(y: str, w: str) -> str:
+    """Monday of ISO week (y, w) as a DATE."""
+    jan4 = f"make_date(CAST({y} AS INTEGER), 1, 4)"
+    return f"({jan4} - CAST(isodow({jan4}) - 1 AS INTEGER) + CAST(7 * ({w} - 1) AS INTEGER))"
+
+
+def utc_midnight(day: str) -> str:
+    return f"timezone('UTC', CAST({day} AS TIMESTAMP))"
+
+
+def normalize_handle(x: str) -> str:
+    return f"replace(replace({x}, 'https://www.instagram.com/', ''), '/', '')"
+
+
 # The newest snapshot week, the default run week of the weekly jobs.
 LATEST_WEEK = "(SELECT max(year * 100 + week) FROM ig_media)"
 
@@ -59,9 +94,15 @@ WHERE rn = 1
 """
 
 PREDICTIONS = f"""
-SELECT s.media_id, s.model_nm, s.acnt_id, s.logits, s.top_idx AS top_label_idx,
-       c.label AS top_label
-FROM ({CHOSEN_SCORES}) s JOIN categories c ON c.label_id = s.top_idx
+SELECT media_id, model_nm, acnt_id, probabilities, top_label_idx, top_label,
+       probabilities[top_label_idx + 1] AS top_prob, logits
+FROM (
+  SELECT s.media_id, s.model_nm, s.acnt_id, s.logits,
+         list_transform(e, lambda x: x / list_sum(e)) AS probabilities,
+         CAST(s.top_idx AS INTEGER) AS top_label_idx, c.label AS top_label
+  FROM (SELECT *, list_transform(logits, lambda x: exp(x - list_max(logits))) AS e
+        FROM ({CHOSEN_SCORES})) s
+  JOIN categories c ON c.label_id = s.top_idx)
 """
 
 USABLE_PAIRS = f"""
