@@ -51,9 +51,11 @@ def reviewed(reviews: DataFrame) -> DataFrame:
 
 
 def latest_posts(posts: DataFrame) -> DataFrame:
-    """One lake row per media_id: latest collected_at, then largest (year, week)."""
+    """One lake row per media_id: latest collected_at, then largest (year, week); remaining
+    ties go to the largest caption, then the smallest account id, so the pick is total."""
     return keep_first(posts, ["media_id"],
-                      [F.desc_nulls_last("collected_at"), F.desc("year"), F.desc("week")])
+                      [F.desc_nulls_last("collected_at"), F.desc("year"), F.desc("week"),
+                       F.desc_nulls_last("media_cn"), F.asc_nulls_last("acnt_id")])
 
 
 def distinct_captions(posts: DataFrame) -> DataFrame:

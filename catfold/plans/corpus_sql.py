@@ -39,7 +39,7 @@ CORPUS = f"""
 WITH asked AS (SELECT media_id FROM label_replies UNION SELECT media_id FROM label_reviews),
 p1 AS (SELECT * FROM (
   SELECT m.*, row_number() OVER (PARTITION BY media_id ORDER BY collected_at DESC, year DESC,
-         week DESC) AS rn
+         week DESC, media_cn DESC NULLS LAST, acnt_id NULLS LAST) AS rn
   FROM ig_media m WHERE media_cn IS NOT NULL AND media_id IN (SELECT media_id FROM asked))
   WHERE rn = 1),
 p2 AS (SELECT * FROM (
@@ -210,7 +210,7 @@ FROM ({MULTILABEL_TRAINING_SET})
 ANNOTATION_BACKLOG = f"""
 WITH p1 AS (SELECT * FROM (
   SELECT m.*, row_number() OVER (PARTITION BY media_id ORDER BY collected_at DESC, year DESC,
-         week DESC) AS rn
+         week DESC, media_cn DESC NULLS LAST, acnt_id NULLS LAST) AS rn
   FROM ig_media m WHERE media_cn IS NOT NULL)
   WHERE rn = 1),
 p2 AS (SELECT * FROM (
