@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from catfold.plans import corpus_sql, members_sql, posts_sql, scores_sql, weekly_sql
+from catfold.streaming import jobs_sql as streaming_sql
 
 ALL: dict[str, str] = {
     **weekly_sql.SQL,
@@ -10,4 +11,5 @@ ALL: dict[str, str] = {
     **scores_sql.SQL,
     **members_sql.SQL,
     **corpus_sql.SQL,
+    **streaming_sql.SQL,
 }
