@@ -34,7 +34,7 @@ class Learner:
     smoothing: float = 1.0
     reg_param: float = 0.0
     max_iter: int = 50
-    num_features: int = 1 << 18
+    num_features: int = 1 << 16
     bigrams: bool = True
 
     def estimator(self, label_col: str = LABEL):
@@ -70,27 +70,49 @@ def feature_stages(text_col: str, learner: Learner) -> list:
 
 
 def with_class_count(df: DataFrame, label_col: str, n_classes: int) -> DataFrame:
-    """Declare the label as nominal with ``n_classes`` values so every model has one output
-    per class even when some class is absent from the training rows."""
+    """Declare the label as nominal with ``n_classes`` values."""
     meta = {"ml_attr": {"type": "nominal", "num_vals": n_classes, "name": label_col}}
     return df.withColumn(label_col, F.col(label_col).cast("double")).withMetadata(label_col, meta)
 
 
+class TextClassifier:
+    """A fitted pipeline plus the class ids its outputs stand for.
+
+    Spark's estimators number their outputs by the labels seen in training, so the model is
+    trained on contiguous indices of the classes present and its raw scores are spread back
+    over all ``n_classes`` ids; a class never seen in training scores -inf (probability 0).
+    """
+
+    def __init__(self, model: PipelineModel, classes: Sequence[int], n_classes: int):
+        self.model = model
+        self.classes = tuple(int(c) for c in classes)
+        self.n_classes = n_classes
+
+    def logits(self, df: DataFrame, out: str = "logits") -> DataFrame:
+        scored = self.model.transform(df)
+        raw = vector_to_array("rawPrediction")
+        pos = {c: i for i, c in enumerate(self.classes)}
+        full = F.array(*[raw[pos[c]] if c in pos else F.lit(float("-inf")) for c in range(self.n_classes)])
+        return scored.select(*df.columns, full.alias(out))
+
+
 def fit_classifier(train: DataFrame, text_col: str, label_col: str, n_classes: int,
-                   learner: Learner = DEFAULT_LEARNER) -> PipelineModel:
-    data = with_class_count(train.where(F.col(label_col).isNotNull()), label_col, n_classes)
-    pipe = Pipeline(stages=[*feature_stages(text_col, learner), learner.estimator(label_col)])
-    return pipe.fit(data)
+                   learner: Learner = DEFAULT_LEARNER) -> TextClassifier:
+    data = train.where(F.col(label_col).isNotNull())
+    # One row per class present: bounded by the number of classes.
+    present = sorted(r[0] for r in data.select(label_col).distinct().collect())
+    index = (F.array_position(F.array(*[F.lit(c) for c in present]), F.col(label_col)) - 1)
+    data = with_class_count(data.withColumn("_class_index", index), "_class_index", len(present))
+    pipe = Pipeline(stages=[*feature_stages(text_col, learner), learner.estimator("_class_index")])
+    return TextClassifier(pipe.fit(data), present, n_classes)
 
 
-def logits(model: PipelineModel, df: DataFrame, out: str = "logits") -> DataFrame:
+def logits(model: TextClassifier, df: DataFrame, out: str = "logits") -> DataFrame:
     """Add the model's raw scores per class (margins or log-likelihoods) as array<double>."""
-    scored = model.transform(df)
-    keep = [c for c in df.columns] + [vector_to_array("rawPrediction").alias(out)]
-    return scored.select(*keep)
+    return model.logits(df, out)
 
 
-def predict(model: PipelineModel, df: DataFrame, labels: Sequence[str]) -> DataFrame:
+def predict(model: TextClassifier, df: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Add probabilities (softmax of the raw scores), top index and top label."""
     s = logits(model, df, "_logits")
     probs = softmax("_logits")
@@ -100,25 +122,28 @@ def predict(model: PipelineModel, df: DataFrame, labels: Sequence[str]) -> DataF
 
 
 class ClassifierBundle:
-    """A fitted pipeline saved together with its ordered class labels."""
+    """A fitted classifier saved together with its ordered class labels."""
 
-    def __init__(self, model: PipelineModel, labels: Sequence[str], text_col: str):
+    def __init__(self, model: TextClassifier, labels: Sequence[str], text_col: str):
         self.model = model
         self.labels = tuple(labels)
         self.text_col = text_col
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.model.write().save(f"{path}/model")
-        spark.createDataFrame([(i, lab, self.text_col) for i, lab in enumerate(self.labels)],
-                              "label_id int, label string, text_col string") \
-            .coalesce(1).write.parquet(f"{path}/taxonomy")
+        self.model.model.write().save(f"{path}/model")
+        pos = {c: i for i, c in enumerate(self.model.classes)}
+        spark.createDataFrame(
+            [(i, lab, self.text_col, pos.get(i)) for i, lab in enumerate(self.labels)],
+            "label_id int, label string, text_col string, model_index int",
+        ).coalesce(1).write.parquet(f"{path}/taxonomy")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ClassifierBundle":
-        rows = spark.read.parquet(f"{path}/taxonomy").collect()
-        rows = sorted(rows, key=lambda r: r["label_id"])
-        return cls(PipelineModel.load(f"{path}/model"), [r["label"] for r in rows],
-                   rows[0]["text_col"] if rows else "text")
+        rows = sorted(spark.read.parquet(f"{path}/taxonomy").collect(), key=lambda r: r["label_id"])
+        classes = [r["label_id"] for r in sorted((r for r in rows if r["model_index"] is not None),
+                                                  key=lambda r: r["model_index"])]
+        model = TextClassifier(PipelineModel.load(f"{path}/model"), classes, len(rows))
+        return cls(model, [r["label"] for r in rows], rows[0]["text_col"] if rows else "text")
 
     def predict(self, df: DataFrame) -> DataFrame:
         return predict(self.model, df, self.labels)

@@ -150,6 +150,13 @@ def train_multilabel_classifier(spark: SparkSession, root: str, threshold: float
     feats = featurizer.transform(rows).select("media_id", "target", "split", ml.FEATURES).checkpoint(eager=True)
     train, test = feats.where(F.col("split") == "train"), feats.where(F.col("split") == "test")
 
+    # Positive rows per class in one pass; a class with no positive (or no negative) training
+    # row gets a constant score instead of a model.
+    totals = train.agg(F.count(F.lit(1)).alias("n"),
+                       *[F.sum(F.col("target")[c]).alias(f"p{c}") for c in range(k)]).collect()[0]
+    positives = [totals[f"p{c}"] or 0 for c in range(k)]
+    trainable = [c for c in range(k) if 0 < positives[c] < totals["n"]]
+
     def fit(c: int):
         data = ml.with_class_count(train.withColumn("_y", F.col("target")[c]), "_y", 2)
         return ml.NaiveBayes(featuresCol=ml.FEATURES, labelCol="_y", modelType="multinomial",
@@ -157,11 +164,14 @@ def train_multilabel_classifier(spark: SparkSession, root: str, threshold: float
                              predictionCol=f"_d{c}").fit(data)
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        models = list(pool.map(fit, range(k)))
+        models = dict(zip(trainable, pool.map(fit, trainable)))
     scored = test.select("media_id", "target", ml.FEATURES)
-    for c, m in enumerate(models):
-        scored = m.transform(scored).withColumn(f"_s{c}", ml.vector_to_array(f"_p{c}")[1]) \
-            .drop(f"_p{c}", f"_r{c}", f"_d{c}")
+    for c in range(k):
+        if c in models:
+            scored = models[c].transform(scored).withColumn(
+                f"_s{c}", ml.vector_to_array(f"_p{c}")[1]).drop(f"_p{c}", f"_r{c}", f"_d{c}")
+        else:
+            scored = scored.withColumn(f"_s{c}", F.lit(1.0 if positives[c] > 0 else 0.0))
     probs = F.array(*[F.col(f"_s{c}") for c in range(k)])
     predicted = F.transform(probs, lambda p: F.when(p >= threshold, F.lit(1.0)).otherwise(F.lit(0.0)))
     first = top_index(probs)
@@ -180,7 +190,8 @@ def model_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> D
     tax = read_taxonomy(spark, root)
     rows = caption_rows(spark, root)
     train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
-    bundle = ml.ClassifierBundle(ml.fit_classifier(train, "text", "label_id", len(tax)), tax.labels, "text")
+    bundle = ml.ClassifierBundle(ml.fit_classifier(train, "text", "label_id", len(tax)),
+                                 tax.labels, "text")
     bundle.save(spark, out)
     fresh = spark.newSession()
     loaded = ml.ClassifierBundle.load(fresh, out)
