@@ -11,6 +11,7 @@ from catfold.functions.labels import (
 from catfold.functions.scores import average_logits, multi_hot, softmax, top_index
 from catfold.functions.text import (
     clean_text,
+    has_clean_text,
     is_blank,
     model_input,
     normalize_handle,
@@ -21,6 +22,7 @@ __all__ = [
     "average_logits",
     "clean_label",
     "clean_text",
+    "has_clean_text",
     "decode_label",
     "encode_label",
     "is_blank",

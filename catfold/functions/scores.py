@@ -13,12 +13,18 @@ def _col(c: Column | str) -> Column:
 
 
 def softmax(logits: Column | str) -> Column:
-    """exp(x_i) / sum(exp(x)), computed after subtracting the maximum for stability."""
+    """exp(x_i) / sum(exp(x)), computed after subtracting the maximum for stability.
+
+    One ``aggregate`` pass: the row maximum is computed once in the initial state, the sum
+    of exponentials accumulates, and the finish step divides; O(n) per row. A -inf entry
+    (a class a model cannot output) gets probability 0.
+    """
     x = _col(logits)
-    m = F.array_max(x)
-    e = F.transform(x, lambda v: F.exp(v - m))
-    total = F.aggregate(e, F.lit(0.0).cast("double"), lambda acc, v: acc + v)
-    return F.transform(e, lambda v: v / total)
+    init = F.struct(F.array_max(x).alias("m"), F.lit(0.0).cast("double").alias("s"))
+    return F.aggregate(
+        x, init,
+        lambda acc, v: F.struct(acc["m"].alias("m"), (acc["s"] + F.exp(v - acc["m"])).alias("s")),
+        lambda acc: F.transform(x, lambda v: F.exp(v - acc["m"]) / acc["s"]))
 
 
 def top_index(scores: Column | str) -> Column:

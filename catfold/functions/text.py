@@ -31,13 +31,26 @@ def clean_text(c: Column | str) -> Column:
     syllable, ASCII letter, digit or whitespace are deleted; then lower case, whitespace runs
     become one space, and the ends are trimmed. Deleted characters leave no space behind."""
     x = F.coalesce(_col(c), F.lit(""))
-    x = F.regexp_replace(x, KEYCAP, "")
-    x = F.regexp_replace(x, f"[^{KEPT}{WHITESPACE}]", "")
+    # One left-to-right pass deletes keycaps and disallowed characters; it removes exactly
+    # what deleting keycaps first and disallowed characters second would.
+    x = F.regexp_replace(x, f"{KEYCAP}|[^{KEPT}{WHITESPACE}]", "")
     x = F.lower(x)
     x = F.regexp_replace(x, f"[{WHITESPACE}]+", " ")
     return F.trim(x)
 
 
+def has_clean_text(c: Column | str) -> Column:
+    """Exactly ``clean_text(c) != ''``, tested with one regex search instead of three
+    replacements: the text holds a Hangul syllable or ASCII letter, or a digit that does
+    not start a keycap. NULL gives false.
+
+    Filters use this on the raw column, so rows are dropped before any cleaning and the
+    cleaning itself runs once per kept row.
+    """
+    return F.coalesce(_col(c).rlike(r"[\x{AC00}-\x{D7A3}A-Za-z]|[0-9](?!\x{FE0F}?\x{20E3})"),
+                      F.lit(False))
+
+
 def strip_whitespace(c: Column | str) -> Column:
     """Remove leading and trailing Unicode whitespace (the same set as Python's str.strip())."""
     return F.regexp_replace(_col(c), f"^[{WHITESPACE}]+|[{WHITESPACE}]+$", "")

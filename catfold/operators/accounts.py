@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catfold.functions.text import clean_text
+from catfold.functions.text import clean_text, has_clean_text
 from catfold.operators.dedupe import keep_first, top_k
 from catfold.sources.schemas import POST_COLUMNS, PROFILE_COLUMNS
 from catfold.taxonomy import DEFAULT_CATEGORY, LABEL_SEPARATOR
@@ -54,15 +54,14 @@ def cleaned_profiles(profiles: DataFrame, keep: list[str] | None = None) -> Data
 
 def usable_profiles(profiles: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Profile rows whose cleaned display name and bio are both non-empty."""
-    return cleaned_profiles(profiles, keep).where(
-        (F.col("acnt_sub_nm_cleaned") != "") & (F.col("intro_txt_cleaned") != ""))
+    usable = profiles.where(has_clean_text("acnt_sub_nm") & has_clean_text("intro_txt"))
+    return cleaned_profiles(usable, keep)
 
 
 def usable_posts(posts: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Post rows whose cleaned caption is non-empty."""
-    return (posts.select(*(keep or []), "acnt_id", "media_id",
-                         clean_text("media_cn").alias("media_cn_cleaned"))
-            .where(F.col("media_cn_cleaned") != ""))
+    return posts.where(has_clean_text("media_cn")).select(
+        *(keep or []), "acnt_id", "media_id", clean_text("media_cn").alias("media_cn_cleaned"))
 
 
 def usable_pairs(profiles: DataFrame, posts: DataFrame) -> DataFrame:
@@ -186,11 +185,11 @@ def join_reconciliation(profiles: DataFrame, posts: DataFrame) -> DataFrame:
     """
     p = profiles.groupBy("acnt_id").agg(
         F.count(F.lit(1)).alias("profile_rows"),
-        F.count_if((clean_text("acnt_sub_nm") != "") & (clean_text("intro_txt") != ""))
+        F.count_if(has_clean_text("acnt_sub_nm") & has_clean_text("intro_txt"))
         .alias("usable_profiles"))
     q = posts.groupBy("acnt_id").agg(
         F.count(F.lit(1)).alias("post_rows"),
-        F.count_if(clean_text("media_cn") != "").alias("usable_posts"))
+        F.count_if(has_clean_text("media_cn")).alias("usable_posts"))
     j = p.join(q, "acnt_id", "full")
     pr = F.coalesce(F.col("profile_rows"), F.lit(0))
     po = F.coalesce(F.col("post_rows"), F.lit(0))

@@ -19,25 +19,26 @@ def fold_other(c: Column) -> Column:
 
 
 def parsed_replies(replies: DataFrame) -> DataFrame:
-    labels = parse_labels("reply")
-    return replies.select("reply_id", "media_id", labels.alias("label_list"),
-                          primary_label(labels).alias("primary_label"))
+    parsed = replies.select("reply_id", "media_id", parse_labels("reply").alias("label_list"))
+    return parsed.withColumn("primary_label", primary_label("label_list"))
+
+
+def _with_repair(df: DataFrame, primary: str = "primary_label") -> DataFrame:
+    """Add clean_label and repaired_label. Each step is its own column: the rules read
+    their input many times, so they must read a computed column, not re-run the parsing."""
+    return (df.withColumn("clean_label", clean_label(primary))
+            .withColumn("repaired_label", remap_label("clean_label")))
 
 
 def repaired_replies(replies: DataFrame) -> DataFrame:
-    parsed = parsed_replies(replies)
-    cl = clean_label("primary_label")
-    return parsed.select("reply_id", "media_id", "primary_label", cl.alias("clean_label"),
-                         remap_label(cl).alias("repaired_label"))
+    return _with_repair(parsed_replies(replies)).select(
+        "reply_id", "media_id", "primary_label", "clean_label", "repaired_label")
 
 
 def latest_reply(replies: DataFrame) -> DataFrame:
     """Each post's latest reply (requested_at, then reply_id), parsed and repaired."""
     last = keep_first(replies, ["media_id"], [F.desc("requested_at"), F.desc("reply_id")])
-    labels = parse_labels("reply")
-    cl = clean_label(primary_label(labels))
-    return last.select("media_id", labels.alias("label_list"),
-                       remap_label(cl).alias("repaired_label"))
+    return _with_repair(parsed_replies(last)).select("media_id", "label_list", "repaired_label")
 
 
 def reviewed(reviews: DataFrame) -> DataFrame:

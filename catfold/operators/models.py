@@ -89,9 +89,11 @@ class TextClassifier:
         self.n_classes = n_classes
 
     def logits(self, df: DataFrame, out: str = "logits") -> DataFrame:
-        scored = self.model.transform(df)
-        raw = vector_to_array("rawPrediction")
+        scored = self.model.transform(df).select(*df.columns, vector_to_array("rawPrediction").alias("_raw"))
         pos = {c: i for i, c in enumerate(self.classes)}
+        if list(self.classes) == list(range(self.n_classes)):
+            return scored.withColumnRenamed("_raw", out)
+        raw = F.col("_raw")
         full = F.array(*[raw[pos[c]] if c in pos else F.lit(float("-inf")) for c in range(self.n_classes)])
         return scored.select(*df.columns, full.alias(out))
 

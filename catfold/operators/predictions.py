@@ -26,12 +26,10 @@ def post_predictions(model_scores: DataFrame, taxonomy: Taxonomy,
     """Per post and model: probabilities, top index, top label and its probability."""
     src = model_scores if model_nm is None else model_scores.where(F.col("model_nm") == model_nm)
     chosen = latest_scores(src)
-    probs = softmax("logits")
-    return chosen.select(
-        "media_id", "model_nm", "acnt_id", probs.alias("probabilities"), "top_label_idx",
-        decode_label("top_label_idx", taxonomy.labels).alias("top_label"),
-        F.get(probs, F.col("top_label_idx")).alias("top_prob"),
-    )
+    with_probs = chosen.select(
+        "media_id", "model_nm", "acnt_id", softmax("logits").alias("probabilities"), "top_label_idx",
+        decode_label("top_label_idx", taxonomy.labels).alias("top_label"))
+    return with_probs.withColumn("top_prob", F.get("probabilities", F.col("top_label_idx")))
 
 
 def ensemble_predictions(model_scores: DataFrame, taxonomy: Taxonomy,
@@ -41,11 +39,11 @@ def ensemble_predictions(model_scores: DataFrame, taxonomy: Taxonomy,
     a = chosen.where(F.col("model_nm") == first).select("media_id", F.col("logits").alias("a"))
     b = chosen.where(F.col("model_nm") == second).select("media_id", F.col("logits").alias("b"))
     avg = a.join(b, "media_id").select("media_id", average_logits("a", "b").alias("avg_logits"))
-    idx = top_index("avg_logits")
-    return avg.select(
-        "media_id", "avg_logits", idx.alias("top_label_idx"),
-        decode_label(idx, taxonomy.labels).alias("top_label"),
-        F.get(softmax("avg_logits"), idx).alias("top_prob"),
+    ranked = avg.withColumn("top_label_idx", top_index("avg_logits"))
+    return ranked.select(
+        "media_id", "avg_logits", "top_label_idx",
+        decode_label("top_label_idx", taxonomy.labels).alias("top_label"),
+        F.get(softmax("avg_logits"), F.col("top_label_idx")).alias("top_prob"),
     )
 
 

@@ -168,26 +168,32 @@ def corrected_caption_join(spark: SparkSession, root: str) -> DataFrame:
         "media_cn_cleaned", "media_id", "corrected_text")
 
 
-def _with_text(spark: SparkSession, root: str, corpus: DataFrame) -> DataFrame:
+def training_frame(spark: SparkSession, root: str, materialize: bool = False) -> DataFrame:
+    """The corpus with each post's preferred text: the non-empty spell correction, else the
+    cleaned caption. Every training set is a projection of this frame. With
+    ``materialize`` it is checkpointed, so jobs that read it several times compute it once."""
     corr = corrected_captions(spark, root).where("used_correction").select(
         "media_id", F.col("text").alias("_corrected"))
-    return corpus.join(corr, "media_id", "left").withColumn(
+    frame = corpus_frame(spark, root).join(corr, "media_id", "left").withColumn(
         "text", F.coalesce("_corrected", "media_cn_cleaned")).drop("_corrected")
+    return frame.checkpoint(eager=True) if materialize else frame
+
+
+def _multilabel(frame: DataFrame, labels) -> DataFrame:
+    return frame.select("media_id", "text", decode_label("label_id", labels).alias("single_label"),
+                        "label_id", F.col("label_list").alias("multi_label"))
 
 
 def multilabel_training_set(spark: SparkSession, root: str) -> DataFrame:
     """One-field training rows: preferred caption text, single label from its id, label list."""
-    tax = read_taxonomy(spark, root)
-    c = _with_text(spark, root, corpus_frame(spark, root))
-    return c.select("media_id", "text", decode_label("label_id", tax.labels).alias("single_label"),
-                    "label_id", F.col("label_list").alias("multi_label"))
+    return _multilabel(training_frame(spark, root), read_taxonomy(spark, root).labels)
 
 
 def three_field_training_set(spark: SparkSession, root: str) -> DataFrame:
     """Three-field training rows: cleaned name and bio, preferred caption text, labels."""
-    c = _with_text(spark, root, corpus_frame(spark, root))
-    return c.select("media_id", "acnt_sub_nm_cleaned", "intro_txt_cleaned", "text",
-                    F.col("revised_label").alias("single_label"), "label_id", "label_list")
+    return training_frame(spark, root).select(
+        "media_id", "acnt_sub_nm_cleaned", "intro_txt_cleaned", "text",
+        F.col("revised_label").alias("single_label"), "label_id", "label_list")
 
 
 def multi_hot_targets(spark: SparkSession, root: str) -> DataFrame:
@@ -197,10 +203,18 @@ def multi_hot_targets(spark: SparkSession, root: str) -> DataFrame:
         "media_id", multi_hot("multi_label", tax.labels).alias("target"))
 
 
+def split_frame(frame: DataFrame, test_share: float = 0.2, seed: int = 42) -> DataFrame:
+    """The labelled rows of a training frame with their deterministic per-class split."""
+    labelled = frame.where(F.col("label_id").isNotNull())
+    split = cp.stratified_split(labelled.select("media_id", "label_id"), "label_id", "media_id",
+                                test_share, seed)
+    return labelled.join(split.select("media_id", "split"), "media_id")
+
+
 def stratified_split(spark: SparkSession, root: str, test_share: float = 0.2,
                      seed: int = 42) -> DataFrame:
     """Deterministic per-class 80/20 split of the three-field training rows."""
-    rows = three_field_training_set(spark, root).where(F.col("label_id").isNotNull())
+    rows = training_frame(spark, root).where(F.col("label_id").isNotNull())
     return cp.stratified_split(rows.select("media_id", "label_id"), "label_id", "media_id",
                                test_share, seed).select("media_id", "label_id", "split")
 
@@ -209,8 +223,7 @@ def token_length_stats(spark: SparkSession, root: str, max_length: int = 128) ->
     """p90, p95, p99 (linear interpolation) and maximum of truncated piece counts with start
     and end markers, over the training split. Lengths are small integers, so the exact
     percentile keeps one counter per distinct length."""
-    train = stratified_split(spark, root).where(F.col("split") == "train").select("media_id")
-    rows = multilabel_training_set(spark, root).join(train, "media_id")
+    rows = split_frame(training_frame(spark, root, materialize=True)).where(F.col("split") == "train")
     n = F.least(F.lit(max_length), cp.word_pieces("text") + F.lit(2))
     q = F.percentile(n, F.array(F.lit(0.9), F.lit(0.95), F.lit(0.99)))
     return rows.agg(q.alias("q"), F.max(n).cast("int").alias("max_len")).select(

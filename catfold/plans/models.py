@@ -15,7 +15,7 @@ from catfold.operators import corpus as cp
 from catfold.operators import models as ml
 from catfold.operators import tokens as tk
 from catfold.operators.accounts import usable_pairs
-from catfold.plans.corpus import multilabel_training_set, three_field_training_set
+from catfold.plans.corpus import split_frame, training_frame
 from catfold.plans.inputs import week_inputs
 from catfold.session import run_dir
 from catfold.sources.tables import read_taxonomy
@@ -30,28 +30,19 @@ CANDIDATES = (
 )
 
 
-def _split_rows(rows: DataFrame) -> DataFrame:
-    split = cp.stratified_split(rows.select("media_id", "label_id"), "label_id", "media_id")
-    return rows.join(split.select("media_id", "split"), "media_id")
-
-
 def three_field_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Labelled three-field rows with both model inputs and the 80/20 split, checkpointed
+    """Labelled training rows with both model inputs and the 80/20 split, checkpointed
     so that every fit and evaluation reads the same materialised rows."""
-    rows = three_field_training_set(spark, root).where(F.col("label_id").isNotNull())
-    rows = rows.select("media_id", "label_id", "text",
-                       model_input("acnt_sub_nm_cleaned", "intro_txt_cleaned", "text").alias("model_input"))
-    return _split_rows(rows).checkpoint(eager=True)
+    rows = split_frame(training_frame(spark, root)).select(
+        "media_id", "label_id", "text", "split",
+        model_input("acnt_sub_nm_cleaned", "intro_txt_cleaned", "text").alias("model_input"))
+    return rows.checkpoint(eager=True)
 
 
 def caption_rows(spark: SparkSession, root: str) -> DataFrame:
     """One-field rows with a label id and the split, checkpointed."""
-    rows = multilabel_training_set(spark, root).where(F.col("label_id").isNotNull())
-    split = cp.stratified_split(
-        three_field_training_set(spark, root).where(F.col("label_id").isNotNull())
-        .select("media_id", "label_id"), "label_id", "media_id")
-    return (rows.select("media_id", "label_id", "text")
-            .join(split.select("media_id", "split"), "media_id").checkpoint(eager=True))
+    return split_frame(training_frame(spark, root)).select(
+        "media_id", "label_id", "text", "split").checkpoint(eager=True)
 
 
 def train_and_evaluate(spark: SparkSession, root: str, out: str | None = None,
@@ -67,11 +58,12 @@ def train_and_evaluate(spark: SparkSession, root: str, out: str | None = None,
     mc = ml.fit_classifier(train, "text", "label_id", len(tax), learner)
     ml.ClassifierBundle(m3, tax.labels, "model_input").save(spark, f"{out}/{THREE_FIELD}")
     ml.ClassifierBundle(mc, tax.labels, "text").save(spark, f"{out}/{CAPTION_ONLY}")
-    scored = ml.logits(mc, ml.logits(m3, test, "_l3"), "_lc")
+    scored = ml.logits(mc, ml.logits(m3, test, "_l3"), "_lc").withColumn(
+        "_avg", average_logits("_l3", "_lc"))
     per_model = scored.select("label_id", F.explode(F.array(
         F.struct(F.lit(THREE_FIELD).alias("model"), top_index("_l3").alias("idx")),
         F.struct(F.lit(CAPTION_ONLY).alias("model"), top_index("_lc").alias("idx")),
-        F.struct(F.lit(ENSEMBLE).alias("model"), top_index(average_logits("_l3", "_lc")).alias("idx")),
+        F.struct(F.lit(ENSEMBLE).alias("model"), top_index("_avg").alias("idx")),
     )).alias("m"))
     return per_model.groupBy(F.col("m.model").alias("model")).agg(
         F.count(F.lit(1)).alias("n"),
@@ -137,13 +129,11 @@ def train_multilabel_classifier(spark: SparkSession, root: str, threshold: float
     """
     tax = read_taxonomy(spark, root)
     k = len(tax)
-    rows = multilabel_training_set(spark, root).select(
-        "media_id", "text", multi_hot("multi_label", tax.labels).alias("target"))
+    frame = training_frame(spark, root, materialize=True)
+    split = split_frame(frame).select("media_id", "split")
+    rows = frame.select("media_id", "text", multi_hot("label_list", tax.labels).alias("target"))
     rows = rows.where(F.exists("target", lambda x: x > 0))
-    split = cp.stratified_split(
-        three_field_training_set(spark, root).where(F.col("label_id").isNotNull())
-        .select("media_id", "label_id"), "label_id", "media_id")
-    rows = rows.join(split.select("media_id", "split"), "media_id", "left").withColumn(
+    rows = rows.join(split, "media_id", "left").withColumn(
         "split", F.coalesce("split", F.lit("train")))
     learner = ml.DEFAULT_LEARNER
     featurizer = ml.Pipeline(stages=ml.feature_stages("text", learner)).fit(rows)

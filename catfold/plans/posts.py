@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from catfold.functions.text import WHITESPACE, clean_text
+from catfold.functions.text import WHITESPACE, clean_text, has_clean_text
 from catfold.plans.inputs import weeks_filter
 from catfold.session import run_dir
 from catfold.sources.schemas import SCHEMAS
@@ -72,8 +72,8 @@ def approx_caption_length_quantiles(spark: SparkSession, root: str,
                                     accuracy: int = 10000) -> DataFrame:
     """Approximate p50, p90 and p99 of non-empty cleaned caption lengths (Greenwald-Khanna
     sketches merged across partitions; relative rank error about 1 / ``accuracy``)."""
-    n = F.length(clean_text("media_cn"))
-    lengths = read_table(spark, root, "ig_media").select(n.alias("n")).where(F.col("n") > 0)
+    lengths = (read_table(spark, root, "ig_media").where(has_clean_text("media_cn"))
+               .select(F.length(clean_text("media_cn")).alias("n")))
     q = F.percentile_approx("n", [0.5, 0.9, 0.99], accuracy)
     return lengths.agg(q.alias("q")).select(
         *[F.col("q")[i].cast("int").alias(c) for i, c in enumerate(("p50", "p90", "p99"))])

@@ -4,6 +4,7 @@ roll up per account, attach members and upsert the category table."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -237,30 +238,42 @@ def connection_category_mix(spark: SparkSession, root: str, as_of: AsOf = None,
     return rows.groupBy("is_connected", "main_category").agg(F.count(F.lit(1)).alias("accounts"))
 
 
+def weekly_category_rows(spark: SparkSession, root: str, weeks: list[tuple[int, int]]) -> DataFrame:
+    """Refresh rows of several weeks in one plan, keyed by (year, week, acnt_id), each
+    stamped with its week's Monday at 00:00 UTC."""
+    rolled = rollup_weeks(spark, root, weeks)
+    with_members = lookup_members(rolled, read_table(spark, root, "members"))
+    stamps = F.create_map(*[v for y, w in weeks for v in (
+        F.lit(y * 100 + w), F.lit(_default_run_ts(week_monday(y, w))).cast("timestamp"))])
+    return with_members.select("year", "week", *CATEGORY_COLUMNS[:-1],
+                               F.element_at(stamps, F.col("year") * 100 + F.col("week")).alias("updated_at"))
+
+
 def category_backfill(spark: SparkSession, root: str, table: str | None = None,
                       stop_after: int | None = None) -> DataFrame:
     """Replay the weekly refresh over every snapshot week, oldest first.
 
-    Each week is one upsert, published as one table version tagged with its week. A rerun
-    on the same ``table`` skips the weeks already published and goes on from there;
+    The refresh rows of all pending weeks are computed in one plan and staged as a table;
+    then each week is one upsert, published as one table version tagged with its week. A
+    rerun on the same ``table`` skips the weeks already published and goes on from there;
     ``stop_after`` ends the run after that many new weeks (to resume later).
     """
     vt = VersionedTable(spark, table or run_dir(spark, "account_categories_backfill"))
     done = set(vt.tags())
-    applied = 0
-    for year, week in snapshot_weeks(spark, root):
-        tag = f"{year:04d}-{week:02d}"
-        if tag in done:
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        day = week_monday(year, week)
-        run_ts = _default_run_ts(day)
-        current = read_or_seed(vt, lambda: read_table(spark, root, "account_categories"))
-        merged = merge_rows(current, category_rows(spark, root, day, run_ts), "acnt_id",
-                            CATEGORY_COLUMNS, run_ts, cumulative=True)
-        vt.write(merged, tag=tag)
-        applied += 1
+    pending = [(y, w) for y, w in snapshot_weeks(spark, root) if f"{y:04d}-{w:02d}" not in done]
+    if stop_after is not None:
+        pending = pending[:stop_after]
+    if pending:
+        staged_path = f"{vt.path}/_staged/{uuid.uuid4().hex}"
+        weekly_category_rows(spark, root, pending).write.partitionBy("year", "week").parquet(staged_path)
+        staged = spark.read.parquet(staged_path)
+        for year, week in pending:
+            day = week_monday(year, week)
+            current = read_or_seed(vt, lambda: read_table(spark, root, "account_categories"))
+            updates = staged.where((F.col("year") == year) & (F.col("week") == week)).drop("year", "week")
+            merged = merge_rows(current, updates, "acnt_id", CATEGORY_COLUMNS, _default_run_ts(day),
+                                cumulative=True)
+            vt.write(merged, tag=f"{year:04d}-{week:02d}")
     result = read_or_seed(vt, lambda: read_table(spark, root, "account_categories"))
     if ACTION not in result.columns:
         result = result.withColumn(ACTION, F.lit("unchanged"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from catfold.functions.text import clean_text
+from catfold.functions.text import has_clean_text
 from catfold.operators import accounts as acc
 from catfold.plans.inputs import three_field_predictions
 from catfold.session import run_dir
@@ -108,8 +108,7 @@ def run_account_votes(spark: SparkSession, root: str, source: str, out: str, che
     handles = acc.handle_factor(read_table(spark, root, "ig_profiles")
                                 .where(F.col("acnt_id").isNotNull()), ("year", "week"))
     preds = three_field_predictions(spark, root).select("media_id", F.col("top_label").alias("label"))
-    votes = (posts.select("year", "week", "acnt_id", "media_id",
-                          clean_text("media_cn").alias("_c")).where(F.col("_c") != "")
+    votes = (posts.where(has_clean_text("media_cn")).select("year", "week", "acnt_id", "media_id")
              .join(preds, "media_id")
              .join(handles, ["year", "week", "acnt_id"])
              .select("acnt_id", "acnt_nm", "label", F.col("profile_rows").alias("votes")))

@@ -3,7 +3,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from catfold.functions.text import clean_text, is_blank, model_input, normalize_handle, strip_whitespace
+from catfold.functions.text import clean_text, has_clean_text, is_blank, model_input, normalize_handle, strip_whitespace
 
 CLEAN_CASES = [
     (None, ""),
@@ -27,6 +27,12 @@ def _one(spark, expr, value, schema="x string"):
 @pytest.mark.parametrize("value,expected", CLEAN_CASES)
 def test_clean_text_cases(spark, value, expected):
     assert _one(spark, clean_text("x"), value) == expected
+    assert _one(spark, has_clean_text("x"), value) == (expected != "")
+
+
+@pytest.mark.parametrize("value", ["1️⃣", "11⃣", "1️x", "#⃣", "*️⃣ 2️⃣", "é", "ㅋ", "7"])
+def test_has_clean_text_keycaps(spark, value):
+    assert _one(spark, has_clean_text("x"), value) == (_one(spark, clean_text("x"), value) != "")
 
 
 def _python_clean(x):
@@ -40,14 +46,16 @@ def _python_clean(x):
     return " ".join(x.split())
 
 
-@settings(max_examples=1, deadline=None)
+@settings(max_examples=5, deadline=None)
 @given(st.lists(st.text(alphabet=st.sampled_from(list("aZ9 \t\n 　​가힣ㅋé😀#*️⃣.,")),
                         max_size=30), min_size=20, max_size=40))
 def test_clean_text_matches_python_and_is_idempotent(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "x string")
-    rows = df.select("x", clean_text("x").alias("y"), clean_text(clean_text("x")).alias("z")).collect()
+    rows = df.select("x", clean_text("x").alias("y"), clean_text(clean_text("x")).alias("z"),
+                     has_clean_text("x").alias("h")).collect()
     for r in rows:
         assert r["y"] == _python_clean(r["x"])
+        assert r["h"] == (r["y"] != "")
         assert r["z"] == r["y"]
         assert r["y"] == r["y"].lower()
 
