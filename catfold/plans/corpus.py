@@ -13,6 +13,7 @@ from catfold.operators import corpus as cp
 from catfold.operators.accounts import latest_profile
 from catfold.operators.dedupe import keep_first, top_k
 from catfold.session import run_dir
+from catfold.sources.files import read_corpus_csv, write_corpus_csv
 from catfold.sources.tables import read_table, read_taxonomy
 from catfold.taxonomy import DEFAULT_CATEGORY, OTHER_LABEL
 
@@ -238,13 +239,9 @@ def corpus_csv_export(spark: SparkSession, root: str, out: str | None = None) ->
         "media_id", "text", "label_id", F.to_json("multi_label").alias("multi_label"))
     indexed = cp.row_index(rows, [F.asc("media_id")]).select(
         "row_id", "media_id", "text", "label_id", "multi_label")
-    # Spark trims field whitespace on write by default; turn that off so text round-trips.
-    options = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"',
-               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    indexed.write.options(**options).mode("errorifexists").csv(out)
-    return (spark.read.options(**options)
-            .schema("row_id bigint, media_id string, text string, label_id int, multi_label string")
-            .csv(out))
+    write_corpus_csv(indexed, out)
+    return read_corpus_csv(
+        spark, out, "row_id bigint, media_id string, text string, label_id int, multi_label string")
 
 
 # ------------------------------------------------------------------ annotation requests

@@ -230,6 +230,17 @@ def weekly_category_refresh(spark: SparkSession, root: str, as_of: AsOf = None,
     return merged.where(F.col(ACTION) != "unchanged")
 
 
+def refresh_database_table(spark: SparkSession, root: str, url: str, target: str,
+                           as_of: AsOf = None, run_ts: dt.datetime | None = None,
+                           properties: dict[str, str] | None = None) -> DataFrame:
+    """The weekly refresh published to a database table instead of a Parquet table: the
+    week's rows are merged by acnt_id in one transaction (see ``catfold.sources.jdbc``)."""
+    from catfold.sources.jdbc import merge_into
+    day = resolve_as_of(spark, root, as_of)
+    rows = category_rows(spark, root, day, run_ts or _default_run_ts(day))
+    return merge_into(spark, rows, url, target, "acnt_id", properties)
+
+
 def connection_category_mix(spark: SparkSession, root: str, as_of: AsOf = None,
                             run_ts: dt.datetime | None = None) -> DataFrame:
     """Refreshed accounts per (is_connected, main_category)."""
