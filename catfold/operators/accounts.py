@@ -160,12 +160,39 @@ def fallback_accounts(profiles: DataFrame, posts: DataFrame, voted: DataFrame,
     return fallback_from(posting, handles, voted, by, default)
 
 
+def rollup_from_votes(votes: DataFrame, posting: DataFrame, smallest: DataFrame,
+                      by: tuple[str, ...] = (), default: str = DEFAULT_CATEGORY) -> DataFrame:
+    """One row per posting account: the smallest voting handle's categories, else the
+    default category with the account's smallest profile handle.
+
+    Voted rows (priority 0) and default rows (priority 1) are stacked and one keep-first
+    per account picks the result, so the voting plan is used once and no anti-join is
+    needed. ``posting`` holds distinct (by, acnt_id); ``smallest`` (by, acnt_id, acnt_nm).
+    """
+    per_handle = top_categories(votes, by=by).select(
+        *by, "acnt_id", "acnt_nm", "main_category", "top_3_category", F.lit(0).alias("_priority"))
+    defaults = posting.join(smallest, [*by, "acnt_id"], "left").select(
+        *by, "acnt_id", "acnt_nm", F.lit(default).alias("main_category"),
+        F.lit(None).cast("string").alias("top_3_category"), F.lit(1).alias("_priority"))
+    both = per_handle.unionByName(defaults)
+    return keep_first(both, [*by, "acnt_id"], [F.asc("_priority"), F.asc_nulls_last("acnt_nm")]).select(
+        *by, "acnt_id", "acnt_nm", "main_category", "top_3_category")
+
+
+def rollup_from_factors(handles: DataFrame, labels: DataFrame, posting: DataFrame,
+                        smallest: DataFrame, by: tuple[str, ...] = (),
+                        default: str = DEFAULT_CATEGORY) -> DataFrame:
+    """``rollup_from_votes`` over the votes of handle and label factors."""
+    return rollup_from_votes(votes_from_factors(handles, labels, by), posting, smallest, by, default)
+
+
 def rollup_accounts(profiles: DataFrame, posts: DataFrame, predictions: DataFrame,
                     default: str = DEFAULT_CATEGORY, by: tuple[str, ...] = ()) -> DataFrame:
     """Main and top-3 categories for every account with a post, default for the rest."""
-    votes = label_votes(profiles, posts, predictions, by)
-    voted = voted_accounts(votes, by)
-    return voted.unionByName(fallback_accounts(profiles, posts, voted, default, by))
+    return rollup_from_factors(
+        handle_factor(profiles, by), label_factor(posts, predictions, by),
+        posts.select(*by, "acnt_id").distinct(),
+        profiles.groupBy(*by, "acnt_id").agg(F.min("acnt_nm").alias("acnt_nm")), by, default)
 
 
 def unlabelled_accounts(profiles: DataFrame, posts: DataFrame, voted: DataFrame) -> DataFrame:

@@ -39,45 +39,47 @@ def three_field_predictions(spark: SparkSession, root: str, model_nm: str = "thr
     return post_predictions(read_table(spark, root, "model_scores"), read_taxonomy(spark, root), model_nm)
 
 
-def _per_week(df: DataFrame, weeks: Sequence[Week]) -> DataFrame:
-    """Repeat each row once per requested week (the database side joins every week)."""
-    arr = F.array(*[F.struct(F.lit(y).alias("year"), F.lit(w).alias("week")) for y, w in weeks])
-    cols = [c for c in df.columns]
-    return df.withColumn("_w", F.explode(arr)).select("_w.year", "_w.week", *cols)
+def _spread(df: DataFrame, weeks: Sequence[Week], keys: list[str], agg: Column) -> DataFrame:
+    """Rows with a NULL week (database rows, which join every week) are repeated for each
+    requested week, then rows are combined per (year, week, keys). Only pre-aggregated
+    factors pass through here, so the repetition is one row per account and week."""
+    every = F.array(*[F.struct(F.lit(y).alias("year"), F.lit(w).alias("week")) for y, w in weeks])
+    own = F.array(F.struct(F.col("year").alias("year"), F.col("week").alias("week")))
+    spread = df.withColumn("_w", F.explode(F.when(F.col("year").isNull(), every).otherwise(own)))
+    return (spread.select(F.col("_w.year").alias("year"), F.col("_w.week").alias("week"),
+                          *[c for c in df.columns if c not in ("year", "week", "_w")])
+            .groupBy(*BY_WEEK, *keys).agg(agg))
 
 
 def rollup_weeks(spark: SparkSession, root: str, weeks: Sequence[Week],
                  predictions: DataFrame | None = None) -> DataFrame:
-    """account roll-up for several ISO weeks in one plan, keyed by (year, week, acnt_id).
+    """Account roll-up for several ISO weeks in one plan, keyed by (year, week, acnt_id).
 
-    Each week's lake rows combine with the whole database tables. Both sides are reduced to
-    per-account factors first (handle counts, label counts, posting accounts, smallest
-    handle); only these small factors are repeated per week.
+    Each week's lake rows combine with the whole database tables. Lake and database rows
+    are stacked first (database rows with a NULL week), so the stored predictions are
+    joined once; the per-account factors (handle counts, label counts, posting accounts,
+    smallest handle) are then spread to every week.
     """
     weeks = list(weeks)
     preds = predictions if predictions is not None else three_field_predictions(spark, root)
     wf = weeks_filter(weeks)
-    lake_prof = read_table(spark, root, "ig_profiles").where(wf).where(F.col("acnt_id").isNotNull())
-    lake_post = read_table(spark, root, "ig_media").where(wf).where(F.col("acnt_id").isNotNull())
-    db_prof = (read_table(spark, root, "conn_profiles").where(F.col("acnt_id").isNotNull())
-               .withColumn("acnt_id", F.col("acnt_id").cast("string")))
-    db_post = (read_table(spark, root, "conn_media").where(F.col("acnt_id").isNotNull())
-               .withColumn("acnt_id", F.col("acnt_id").cast("string")))
-
-    def combine(lake: DataFrame, db: DataFrame, keys: list[str], agg: Column) -> DataFrame:
-        both = lake.unionByName(_per_week(db, weeks))
-        return both.groupBy(*BY_WEEK, *keys).agg(agg)
-
-    handles = combine(acc.handle_factor(lake_prof, BY_WEEK), acc.handle_factor(db_prof),
-                      ["acnt_id", "acnt_nm"], F.sum("profile_rows").alias("profile_rows"))
-    labels = combine(acc.label_factor(lake_post, preds, BY_WEEK), acc.label_factor(db_post, preds),
-                     ["acnt_id", "label"], F.sum("post_rows").alias("post_rows"))
-    votes = acc.votes_from_factors(handles, labels, BY_WEEK)
-    voted = acc.voted_accounts(votes, BY_WEEK)
-
-    posting = (lake_post.select(*BY_WEEK, "acnt_id").distinct()
-               .unionByName(_per_week(db_post.select("acnt_id").distinct(), weeks)).distinct())
-    smallest = combine(lake_prof.groupBy(*BY_WEEK, "acnt_id").agg(F.min("acnt_nm").alias("acnt_nm")),
-                       db_prof.groupBy("acnt_id").agg(F.min("acnt_nm").alias("acnt_nm")),
-                       ["acnt_id"], F.min("acnt_nm").alias("acnt_nm"))
-    return voted.unionByName(acc.fallback_from(posting, smallest, voted, BY_WEEK))
+    no_week = [F.lit(None).cast("int").alias("year"), F.lit(None).cast("int").alias("week")]
+    prof_cols = ["acnt_nm", "acnt_sub_nm", "intro_txt"]
+    prof = (read_table(spark, root, "ig_profiles").where(wf).select(*BY_WEEK, "acnt_id", *prof_cols)
+            .unionByName(read_table(spark, root, "conn_profiles").select(
+                *no_week, F.col("acnt_id").cast("string").alias("acnt_id"), *prof_cols))
+            .where(F.col("acnt_id").isNotNull()))
+    post = (read_table(spark, root, "ig_media").where(wf).select(*BY_WEEK, "acnt_id", "media_id", "media_cn")
+            .unionByName(read_table(spark, root, "conn_media").select(
+                *no_week, F.col("acnt_id").cast("string").alias("acnt_id"), "media_id", "media_cn"))
+            .where(F.col("acnt_id").isNotNull()))
+
+    handles = _spread(acc.handle_factor(prof, BY_WEEK), weeks, ["acnt_id", "acnt_nm"],
+                      F.sum("profile_rows").alias("profile_rows"))
+    labels = _spread(acc.label_factor(post, preds, BY_WEEK), weeks, ["acnt_id", "label"],
+                     F.sum("post_rows").alias("post_rows"))
+    posting = _spread(post.select(*BY_WEEK, "acnt_id").distinct(), weeks, ["acnt_id"],
+                      F.count(F.lit(1)).alias("_n")).drop("_n")
+    smallest = _spread(prof.groupBy(*BY_WEEK, "acnt_id").agg(F.min("acnt_nm").alias("acnt_nm")),
+                       weeks, ["acnt_id"], F.min("acnt_nm").alias("acnt_nm"))
+    return acc.rollup_from_factors(handles, labels, posting, smallest, BY_WEEK)

@@ -122,11 +122,10 @@ def run_account_votes(spark: SparkSession, root: str, source: str, out: str, che
 def read_account_rollup(spark: SparkSession, root: str, out: str) -> DataFrame:
     totals = _current(spark, out, ["acnt_id", "acnt_nm", "label"])
     votes = totals.where(F.col("label").isNotNull() & (F.col("votes") > 0))
-    voted = acc.voted_accounts(votes)
     posting = totals.select("acnt_id").distinct()
     smallest = (read_table(spark, root, "ig_profiles").where(F.col("acnt_id").isNotNull())
                 .groupBy("acnt_id").agg(F.min("acnt_nm").alias("acnt_nm")))
-    return voted.unionByName(acc.fallback_from(posting, smallest, voted))
+    return acc.rollup_from_votes(votes, posting, smallest)
 
 
 def streaming_account_rollup(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
