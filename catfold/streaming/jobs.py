@@ -2,9 +2,10 @@
 
 Both jobs keep their running result in a streaming aggregation's state store (one row per
 key, held by executors, checkpointed with the stream) and emit only the keys a micro-batch
-changed. ``foreachBatch`` writes those rows to ``<out>/updates/batch_id=<n>``; replaying a
-batch after a failure overwrites the same folder, so the output is exactly once. Reading
-the result keeps each key's row from its latest batch, which is its current state.
+changed. ``foreachBatch`` writes those rows to ``<out>/updates/batch_id=<n>/attempt=<id>``;
+a batch replayed after a failure writes the same rows to a new attempt folder, and nothing
+is deleted. Reading the result keeps one row per key from its latest batch, which is its
+current state, so replays never count twice.
 
 Large state should use the RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass``), set on the cluster.
@@ -12,6 +13,8 @@ Large state should use the RocksDB state store provider
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,7 +48,10 @@ def post_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 
 def _run(agg: DataFrame, out: str, checkpoint: str) -> None:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/updates/batch_id={batch_id}")
+        # Each attempt gets its own folder and nothing is deleted. A replayed batch emits the
+        # same rows again, and readers keep one row per key, so repeats do not count twice.
+        attempt = uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(f"{out}/updates/batch_id={batch_id}/attempt={attempt}")
 
     query = (agg.writeStream.outputMode("update").foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -55,9 +61,9 @@ def _run(agg: DataFrame, out: str, checkpoint: str) -> None:
 def _current(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     """Each key's row from its latest batch."""
     updates = spark.read.parquet(f"{out}/updates")
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
+    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"), F.asc("attempt"))
     return (updates.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-            .drop("_rn", "batch_id"))
+            .drop("_rn", "batch_id", "attempt"))
 
 
 # ------------------------------------------------------------------ latest post versions
