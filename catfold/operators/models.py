@@ -7,12 +7,14 @@ pipeline and the ordered class labels side by side so a reloaded model decodes t
 
 from __future__ import annotations
 
+import json
+
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, SQLTransformer
+from pyspark.ml.feature import IDF, HashingTF, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from catfold.functions.labels import decode_label
 from catfold.functions.scores import softmax, top_index
 from catfold.functions.text import WHITESPACE
+from catfold.sources.fs import read_text, write_text
 
 FEATURES = "features"
 LABEL = "label"
@@ -52,18 +55,20 @@ DEFAULT_LEARNER = Learner("naive_bayes")
 
 
 def feature_stages(text_col: str, learner: Learner) -> list:
-    """Whitespace tokens (and word bigrams) hashed into term counts. Hashing needs no
-    vocabulary pass, so features are computed in one map-side step on any partition."""
-    tok = RegexTokenizer(inputCol=text_col, outputCol="_tokens", pattern=f"[{WHITESPACE}]+",
-                         toLowercase=True)
-    stages = [tok]
-    cols = ["_tokens"]
+    """Lower-cased whitespace tokens (and adjacent-word bigrams) hashed into term counts.
+
+    Tokens and bigrams come from one SQL stage; hashing needs no vocabulary pass, so the
+    features are computed map-side in one step on any partition.
+    """
+    tokens = (f"filter(split(lower(coalesce(`{text_col}`, '')), r'[{WHITESPACE}]+'), "
+              f"t -> t != '')")
+    terms = "_tokens"
     if learner.bigrams:
-        stages.append(NGram(n=2, inputCol="_tokens", outputCol="_bigrams"))
-        stages.append(SQLTransformer(statement="SELECT *, concat(_tokens, _bigrams) AS _terms FROM __THIS__"))
-        cols = ["_terms"]
-    stages.append(HashingTF(inputCol=cols[0], outputCol="_tf" if learner.kind == "logistic" else FEATURES,
-                            numFeatures=learner.num_features))
+        terms = ("concat(_tokens, CASE WHEN size(_tokens) > 1 THEN transform(sequence(1, size(_tokens) - 1), "
+                 "i -> concat(_tokens[i - 1], ' ', _tokens[i])) ELSE array() END)")
+    sql = SQLTransformer(statement=f"SELECT *, {terms} AS _terms FROM (SELECT *, {tokens} AS _tokens FROM __THIS__)")
+    stages = [sql, HashingTF(inputCol="_terms", outputCol="_tf" if learner.kind == "logistic" else FEATURES,
+                             numFeatures=learner.num_features)]
     if learner.kind == "logistic":
         stages.append(IDF(inputCol="_tf", outputCol=FEATURES))
     return stages
@@ -132,20 +137,18 @@ class ClassifierBundle:
         self.text_col = text_col
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Write the pipeline under ``model/`` and the taxonomy (labels in id order, the
+        classes the model was trained on, the input column) as ``taxonomy.json``."""
         self.model.model.write().save(f"{path}/model")
-        pos = {c: i for i, c in enumerate(self.model.classes)}
-        spark.createDataFrame(
-            [(i, lab, self.text_col, pos.get(i)) for i, lab in enumerate(self.labels)],
-            "label_id int, label string, text_col string, model_index int",
-        ).coalesce(1).write.parquet(f"{path}/taxonomy")
+        meta = {"labels": list(self.labels), "classes": list(self.model.classes),
+                "text_col": self.text_col}
+        write_text(spark, f"{path}/taxonomy.json", json.dumps(meta, ensure_ascii=False))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ClassifierBundle":
-        rows = sorted(spark.read.parquet(f"{path}/taxonomy").collect(), key=lambda r: r["label_id"])
-        classes = [r["label_id"] for r in sorted((r for r in rows if r["model_index"] is not None),
-                                                  key=lambda r: r["model_index"])]
-        model = TextClassifier(PipelineModel.load(f"{path}/model"), classes, len(rows))
-        return cls(model, [r["label"] for r in rows], rows[0]["text_col"] if rows else "text")
+        meta = json.loads(read_text(spark, f"{path}/taxonomy.json"))
+        model = TextClassifier(PipelineModel.load(f"{path}/model"), meta["classes"], len(meta["labels"]))
+        return cls(model, meta["labels"], meta["text_col"])
 
     def predict(self, df: DataFrame) -> DataFrame:
         return predict(self.model, df, self.labels)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType
 from catfold.functions.text import WHITESPACE, clean_text, has_clean_text
 from catfold.plans.inputs import weeks_filter
 from catfold.session import run_dir
+from catfold.sources.fs import write_text
 from catfold.sources.schemas import SCHEMAS
 from catfold.sources.tables import read_table, read_week, resolve_as_of, table_path
 
@@ -133,7 +134,7 @@ def snapshot_ingest(spark: SparkSession, root: str,
             written = spark.read.schema(SCHEMAS[name]).parquet(target)
             results.append(written.groupBy("year", "week").agg(F.count(F.lit(1)).alias("rows"))
                            .select(F.lit(name).alias("source"), "year", "week", "rows"))
-    _write_text(spark, f"{out}/_unreadable.txt", "\n".join(unreadable))
+    write_text(spark, f"{out}/_unreadable.txt", "\n".join(unreadable))
     if not results:
         return spark.createDataFrame([], "source string, year int, week int, rows bigint")
     res = results[0]
@@ -168,14 +169,3 @@ def _readable_files(spark: SparkSession, path: str, unreadable: list[str]) -> li
         except Exception:
             unreadable.append(fp)
     return ok
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stream = fs.create(p, True)
-    try:
-        stream.write(text.encode("utf-8"))
-    finally:
-        stream.close()

@@ -8,6 +8,7 @@ from catfold.operators.upsert import merge_rows
 from catfold.sources.schemas import CATEGORY_COLUMNS
 from catfold.sources.store import VersionedTable
 
+# Accounts, posts and members below are made up for the test.
 PROFILES = [
     ("1", "alice", "Alice", "hello"),
     ("2", "bob", "Bob", "hi there"),

@@ -16,6 +16,7 @@ def test_partitioned_read_and_atomic_merge(spark):
     url = f"jdbc:derby:memory:catfold{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
     start = dt.datetime(2025, 1, 1)
+    # The category rows are made up for the test.
     execute(spark, url, [DDL.format(t="cats"),
                          "INSERT INTO cats VALUES ('3', 'carol', '패션', '패션', 13, NULL, TIMESTAMP('2025-01-01 00:00:00'))",
                          "INSERT INTO cats VALUES ('99', 'old', '푸드', '푸드', 0, 'n', TIMESTAMP('2025-01-01 00:00:00'))"],

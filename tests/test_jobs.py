@@ -114,6 +114,7 @@ def _always(prompt: str) -> str:
 
 
 def test_request_runner_resumes_only_missing(spark, scratch):
+    # Prompts and the failing service are made up for the test.
     reqs = spark.createDataFrame([(f"k{i}", f"prompt {i}") for i in range(40)], "key string, prompt string")
     store = ReplyStore(spark, scratch)
     first = run_requests(spark, reqs, "key", "prompt", _flaky, store, chunk_size=10)
