@@ -313,3 +313,48 @@ def account_category_changes(spark: SparkSession, root: str) -> DataFrame:
                    & (F.col("previous_category") != F.col("main_category"))).select(
         "acnt_id", "year", "week", "previous_year", "previous_week", "previous_category",
         "main_category")
+
+
+def account_handle_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every handle each account used in the profile snapshots: first and last ISO week seen
+    and the number of weeks. Explains handle changes between weekly roll-ups."""
+    prof = read_table(spark, root, "ig_profiles").where(
+        F.col("acnt_id").isNotNull() & F.col("acnt_nm").isNotNull())
+    wk = F.struct("year", "week")
+    agg = prof.groupBy("acnt_id", "acnt_nm").agg(
+        F.min(wk).alias("_first"), F.max(wk).alias("_last"),
+        F.count_distinct("year", "week").alias("weeks"))
+    return agg.select("acnt_id", "acnt_nm", F.col("_first.year").alias("first_year"),
+                      F.col("_first.week").alias("first_week"), F.col("_last.year").alias("last_year"),
+                      F.col("_last.week").alias("last_week"), "weeks")
+
+
+def member_match_rate(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    """How many of the week's rolled-up accounts match a member by raw handle (the rule the
+    refresh applies), and how many would match once members' profile-URL handles are
+    normalised."""
+    from catfold.functions.text import normalize_handle
+    week = iso_week(resolve_as_of(spark, root, as_of))
+    rolled = rollup_weeks(spark, root, [week]).select("acnt_id", "acnt_nm")
+    members = read_table(spark, root, "members").where(F.col("add1").isNotNull())
+    raw = members.select(F.col("add1").alias("acnt_nm")).distinct().withColumn("_raw", F.lit(True))
+    norm = (members.select(normalize_handle("add1").alias("acnt_nm")).distinct()
+            .withColumn("_norm", F.lit(True)))
+    j = rolled.join(raw, "acnt_nm", "left").join(norm, "acnt_nm", "left")
+    return j.agg(F.count(F.lit(1)).alias("accounts"),
+                 F.count_if(F.col("_raw").isNotNull()).alias("raw_matches"),
+                 F.count_if(F.col("_norm").isNotNull()).alias("normalized_matches"))
+
+
+def category_stability(spark: SparkSession, root: str) -> DataFrame:
+    """Per main category: how often an account that had it in one roll-up week keeps it in
+    its next roll-up week (transitions, kept, share)."""
+    from pyspark.sql import Window
+    w = Window.partitionBy("acnt_id").orderBy("year", "week")
+    r = _all_week_rollups(spark, root).select(
+        "acnt_id", "main_category", F.lag("main_category").over(w).alias("previous_category"))
+    t = r.where(F.col("previous_category").isNotNull())
+    return (t.groupBy(F.col("previous_category").alias("main_category")).agg(
+        F.count(F.lit(1)).alias("transitions"),
+        F.count_if(F.col("main_category") == F.col("previous_category")).alias("kept"))
+        .withColumn("share", F.col("kept") / F.col("transitions")))

@@ -264,6 +264,34 @@ SELECT coalesce(u.acnt_id, t.acnt_id) AS acnt_id,
 FROM account_categories t FULL JOIN u ON u.acnt_id = t.acnt_id
 """
 
+ACCOUNT_HANDLE_HISTORY = """
+SELECT acnt_id, acnt_nm, arg_min(year, year * 100 + week) AS first_year,
+       arg_min(week, year * 100 + week) AS first_week, arg_max(year, year * 100 + week) AS last_year,
+       arg_max(week, year * 100 + week) AS last_week, count(DISTINCT year * 100 + week) AS weeks
+FROM ig_profiles WHERE acnt_id IS NOT NULL AND acnt_nm IS NOT NULL
+GROUP BY 1, 2
+"""
+
+MEMBER_MATCH_RATE = f"""
+SELECT count(*) AS accounts,
+       count(*) FILTER (WHERE acnt_nm IN (SELECT add1 FROM members WHERE add1 IS NOT NULL)) AS raw_matches,
+       count(*) FILTER (WHERE acnt_nm IN (SELECT {normalize_handle('add1')} FROM members
+                                          WHERE add1 IS NOT NULL)) AS normalized_matches
+FROM ({ROLLUP})
+"""
+
+CATEGORY_STABILITY = f"""
+SELECT previous_category AS main_category, count(*) AS transitions,
+       count(*) FILTER (WHERE main_category = previous_category) AS kept,
+       CAST(count(*) FILTER (WHERE main_category = previous_category) AS DOUBLE) / count(*) AS share
+FROM (
+  SELECT main_category, lag(main_category) OVER (PARTITION BY acnt_id ORDER BY year, week)
+         AS previous_category
+  FROM ({ALL_WEEK_ROLLUPS}))
+WHERE previous_category IS NOT NULL
+GROUP BY 1
+"""
+
 SQL = {
     "week_partition_read": WEEK_PARTITION_READ,
     "unified_profiles": UNIFIED_PROFILES,
@@ -290,4 +318,7 @@ SQL = {
     "category_trend_by_week": CATEGORY_TREND_BY_WEEK,
     "account_category_changes": ACCOUNT_CATEGORY_CHANGES,
     "category_backfill": CATEGORY_BACKFILL,
+    "account_handle_history": ACCOUNT_HANDLE_HISTORY,
+    "member_match_rate": MEMBER_MATCH_RATE,
+    "category_stability": CATEGORY_STABILITY,
 }
