@@ -40,7 +40,7 @@ class ReplyStore:
 
     def _exists(self) -> bool:
         jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(f"{self.path}/rounds")
+        p = jvm.org.apache.hadoop.fs.Path(f"{self.path}/chunks")
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(p) and any(fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
                                     for st in fs.listStatus(p))
@@ -48,8 +48,8 @@ class ReplyStore:
     def read(self) -> DataFrame:
         if not self._exists():
             return self.spark.createDataFrame([], REPLY_SCHEMA)
-        return (self.spark.read.schema(REPLY_SCHEMA + ", round string")
-                .option("basePath", f"{self.path}/rounds").parquet(f"{self.path}/rounds/round=*"))
+        return (self.spark.read.schema(REPLY_SCHEMA + ", chunk string")
+                .option("basePath", f"{self.path}/chunks").parquet(f"{self.path}/chunks/chunk=*"))
 
     def answered(self) -> DataFrame:
         """Requests with a usable reply: no error and a non-blank reply."""
@@ -57,8 +57,8 @@ class ReplyStore:
                                   & (strip_whitespace("reply") != ""))
                 .select("key", "request_id").distinct())
 
-    def append(self, replies: DataFrame, round_id: str) -> None:
-        replies.write.mode("errorifexists").parquet(f"{self.path}/rounds/round={round_id}")
+    def append(self, replies: DataFrame, chunk_id: str) -> None:
+        replies.write.mode("errorifexists").parquet(f"{self.path}/chunks/chunk={chunk_id}")
 
 
 def _caller(client: Client) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:

@@ -25,7 +25,7 @@ def label_annotation(spark: SparkSession, root: str, client: Client, store: str
                      **run_options) -> DataFrame:
     """Ask the annotator for up to three categories for every post in the backlog and store
     one reply per request; failed requests carry an error and are asked again next run.
-    Returns the reply store: key (media_id), request_id, reply, error, requested_at, round."""
+    Returns the reply store: key (media_id), request_id, reply, error, requested_at, chunk."""
     reply_store = ReplyStore(spark, store or run_dir(spark, "label_replies"))
     prompts = labelling_prompts(spark, root)
     return run_requests(spark, prompts, "media_id", "prompt", client, reply_store, **run_options)

@@ -35,8 +35,15 @@ def week_inputs(spark: SparkSession, root: str, as_of: dt.date | str | None = No
     return profiles, posts
 
 
-def three_field_predictions(spark: SparkSession, root: str, model_nm: str = "three_field") -> DataFrame:
-    return post_predictions(read_table(spark, root, "model_scores"), read_taxonomy(spark, root), model_nm)
+def three_field_predictions(spark: SparkSession, root: str, model_nm: str = "three_field",
+                            posts: DataFrame | None = None) -> DataFrame:
+    """One prediction per post of the chosen stored model. With ``posts``, score rows are
+    first cut to those posts (a semi join on media_id), so a weekly job shuffles only its
+    week's scores instead of the whole score history; the choice per post is unchanged."""
+    scores = read_table(spark, root, "model_scores")
+    if posts is not None:
+        scores = scores.join(posts.select("media_id"), "media_id", "left_semi")
+    return post_predictions(scores, read_taxonomy(spark, root), model_nm)
 
 
 def _spread(df: DataFrame, weeks: Sequence[Week], keys: list[str], agg: Column) -> DataFrame:
@@ -61,7 +68,6 @@ def rollup_weeks(spark: SparkSession, root: str, weeks: Sequence[Week],
     smallest handle) are then spread to every week.
     """
     weeks = list(weeks)
-    preds = predictions if predictions is not None else three_field_predictions(spark, root)
     wf = weeks_filter(weeks)
     no_week = [F.lit(None).cast("int").alias("year"), F.lit(None).cast("int").alias("week")]
     prof_cols = ["acnt_nm", "acnt_sub_nm", "intro_txt"]
@@ -73,6 +79,7 @@ def rollup_weeks(spark: SparkSession, root: str, weeks: Sequence[Week],
             .unionByName(read_table(spark, root, "conn_media").select(
                 *no_week, F.col("acnt_id").cast("string").alias("acnt_id"), "media_id", "media_cn"))
             .where(F.col("acnt_id").isNotNull()))
+    preds = predictions if predictions is not None else three_field_predictions(spark, root, posts=post)
 
     handles = _spread(acc.handle_factor(prof, BY_WEEK), weeks, ["acnt_id", "acnt_nm"],
                       F.sum("profile_rows").alias("profile_rows"))

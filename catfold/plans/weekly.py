@@ -121,7 +121,7 @@ def dedupe_posts(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFram
 
 def _week_predictions(spark: SparkSession, root: str, as_of: AsOf) -> DataFrame:
     profiles, posts = week_inputs(spark, root, as_of)
-    preds = three_field_predictions(spark, root)
+    preds = three_field_predictions(spark, root, posts=posts)
     pairs = acc.usable_pairs(profiles, posts)
     return pairs.join(preds.drop("acnt_id", "model_nm"), "media_id").select(
         "acnt_id", "acnt_nm", "media_id", "acnt_sub_nm_cleaned", "intro_txt_cleaned",
@@ -141,7 +141,7 @@ def classify_week_posts(spark: SparkSession, root: str, as_of: AsOf = None,
 def account_label_votes(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Votes per (acnt_id, acnt_nm, label) from the week's usable scored pairs."""
     profiles, posts = week_inputs(spark, root, as_of)
-    return acc.label_votes(profiles, posts, three_field_predictions(spark, root))
+    return acc.label_votes(profiles, posts, three_field_predictions(spark, root, posts=posts))
 
 
 def main_category(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
@@ -166,14 +166,14 @@ def account_category_rollup(spark: SparkSession, root: str, as_of: AsOf = None)
 def unlabelled_accounts(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Accounts of the week without a vote and why ('no_post' or 'no_vote')."""
     profiles, posts = week_inputs(spark, root, as_of)
-    voted = acc.label_votes(profiles, posts, three_field_predictions(spark, root)).select("acnt_id")
+    voted = acc.label_votes(profiles, posts, three_field_predictions(spark, root, posts=posts)).select("acnt_id")
     return acc.unlabelled_accounts(profiles, posts, voted.distinct())
 
 
 def fallback_accounts(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Accounts with posts but no vote, given the default category."""
     profiles, posts = week_inputs(spark, root, as_of)
-    voted = acc.label_votes(profiles, posts, three_field_predictions(spark, root)).select("acnt_id")
+    voted = acc.label_votes(profiles, posts, three_field_predictions(spark, root, posts=posts)).select("acnt_id")
     return acc.fallback_accounts(profiles, posts, voted.distinct())
 
 
