@@ -107,15 +107,19 @@ def build_label_corpus(spark: SparkSession, root: str, out: str | None = None) -
 def label_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """Sorted distinct labels numbered from 0, for the single label and the label lists.
 
-    The distinct label set is bounded by the vocabulary, not by the data, so numbering it
-    in one ordered window is cheap.
+    List items come from free-text replies, so their number is not bounded; labels are
+    numbered with a range-partitioned sort and per-partition offsets (no single task holds
+    a whole kind), then each kind's numbering is shifted to start at 0.
     """
     c = corpus_frame(spark, root)
     single = c.select(F.lit("single").alias("kind"), F.col("revised_label").alias("label"))
     lists = c.select(F.lit("list").alias("kind"), F.explode("label_list").alias("label"))
     d = single.unionByName(lists).where(F.col("label").isNotNull()).distinct()
-    return d.withColumn("label_id", (F.row_number().over(
-        Window.partitionBy("kind").orderBy("label")) - 1).cast("int"))
+    indexed = cp.row_index(d, [F.asc("kind"), F.asc("label")], "_i")
+    # One row per kind: the table of starting offsets is bounded by the number of kinds.
+    starts = indexed.groupBy("kind").agg(F.min("_i").alias("_start"))
+    return indexed.join(F.broadcast(starts), "kind").select(
+        "kind", "label", (F.col("_i") - F.col("_start")).cast("int").alias("label_id"))
 
 
 def class_deficits(spark: SparkSession, root: str) -> DataFrame:
