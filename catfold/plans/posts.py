@@ -112,6 +112,9 @@ def snapshot_ingest(spark: SparkSession, root: str,
                     weeks: Sequence[tuple[int, int]] | None = None, out: str | None = None) -> DataFrame:
     """Copy chosen ISO weeks of the lake snapshots into week-partitioned tables.
 
+    ``out`` becomes a table root (``<out>/<name>.parquet/year=Y/week=W``) that every job can
+    read, with week reads pruned to their partition.
+
     Reads use the declared schema and skip unreadable files (listed in a side file
     ``<out>/_unreadable.txt``); requested weeks without rows are skipped. Returns the rows
     written per source and week, read back from the written tables.
@@ -128,7 +131,7 @@ def snapshot_ingest(spark: SparkSession, root: str,
         ok = _readable_files(spark, path, unreadable)
         df = (spark.read.schema(SCHEMAS[name]).option("ignoreCorruptFiles", "true")
               .parquet(*ok).where(weeks_filter(weeks))) if ok else None
-        target = f"{out}/{name}"
+        target = table_path(out, name)
         if df is not None:
             df.write.mode("errorifexists").partitionBy("year", "week").parquet(target)
             written = spark.read.schema(SCHEMAS[name]).parquet(target)

@@ -56,12 +56,34 @@ def read_week(spark: SparkSession, root: str, name: str, as_of: dt.date | str) -
     return read_table(spark, root, name).where(week_filter(as_of))
 
 
+def listed_weeks(spark: SparkSession, path: str) -> list[tuple[int, int]] | None:
+    """(year, week) partitions of a Hive-partitioned table folder (``year=Y/week=W``), read
+    from the folder names alone; None when the table is not laid out that way."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p) or not fs.getFileStatus(p).isDirectory():
+        return None
+    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/year=*/week=*"))
+    if not statuses:
+        return None
+    weeks = set()
+    for st in statuses:
+        if st.isDirectory():
+            week = st.getPath()
+            weeks.add((int(week.getParent().getName().split("=", 1)[1]), int(week.getName().split("=", 1)[1])))
+    return sorted(weeks)
+
+
 def snapshot_weeks(spark: SparkSession, root: str, name: str = "ig_media") -> list[tuple[int, int]]:
     """Distinct (year, week) partitions of a snapshot table, oldest first.
 
-    Only the two partition columns are read and the result has one row per week, so it is
-    small whatever the size of the table.
+    A partitioned table is answered from its folder listing; otherwise only the two
+    partition columns are read. Either way the result has one row per week.
     """
+    listed = listed_weeks(spark, table_path(root, name))
+    if listed is not None:
+        return listed
     rows = (read_table(spark, root, name).select("year", "week").distinct()
             .orderBy("year", "week").collect())
     return [(r["year"], r["week"]) for r in rows]
@@ -69,6 +91,9 @@ def snapshot_weeks(spark: SparkSession, root: str, name: str = "ig_media") -> li
 
 def latest_week_monday(spark: SparkSession, root: str, name: str = "ig_media") -> dt.date:
     """Monday of the newest snapshot week: the default run date of the weekly jobs."""
+    listed = listed_weeks(spark, table_path(root, name))
+    if listed:
+        return week_monday(*listed[-1])
     row = (read_table(spark, root, name)
            .agg(F.max(F.struct("year", "week")).alias("w")).collect()[0]["w"])
     if row is None:

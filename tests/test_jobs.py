@@ -153,3 +153,20 @@ def test_week_read_prunes_partitions(spark, small):
     plan = weekly.week_partition_read(spark, small, "2026-01-07")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "year" in plan and "week" in plan
     assert weekly.week_partition_read(spark, small, "2030-01-01").count() == 0
+
+
+def test_partitioned_lake_prunes_weeks(spark, small, scratch):
+    """On a year=/week= folder layout, week reads prune partitions and the weeks come from
+    the folder listing."""
+    from catfold.sources.tables import latest_week_monday, read_week, snapshot_weeks
+    posts.snapshot_ingest(spark, small, out=scratch).collect()
+    lake = f"{scratch}"
+    weeks = snapshot_weeks(spark, lake)
+    assert weeks == snapshot_weeks(spark, small)
+    assert latest_week_monday(spark, lake) == latest_week_monday(spark, small)
+    y, w = weeks[0]
+    df = read_week(spark, lake, "ig_media", dt.date.fromisocalendar(y, w, 3))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan and f"(week#" in plan
+    assert sorted(map(tuple, df.collect()), key=repr) == sorted(
+        map(tuple, read_week(spark, small, "ig_media", dt.date.fromisocalendar(y, w, 3)).collect()), key=repr)
