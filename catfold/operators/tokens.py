@@ -7,8 +7,12 @@ broadcast to map words to ids has a fixed size bound whatever the corpus size.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from catfold.functions.text import WHITESPACE, strip_whitespace
 
@@ -55,3 +59,40 @@ def encode(df: DataFrame, key: str, text_col: str, vocabulary: DataFrame,
         .alias("attention_mask"),
         n.cast("int").alias("n_tokens"),
     )
+
+
+def sentencepiece_ids(text: F.Column | str, model_file: str, max_pieces: int) -> F.Column:
+    """Subword ids of a text from a SentencePiece model file readable on every executor.
+
+    An iterator Pandas UDF loads the model once per task and encodes whole Arrow batches;
+    the ids are cut to ``max_pieces``.
+    """
+    @pandas_udf("array<int>")
+    def encode_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        import sentencepiece as spm
+        proc = spm.SentencePieceProcessor(model_file=model_file)
+        for texts in batches:
+            ids = proc.encode(texts.fillna("").tolist())
+            yield pd.Series([row[:max_pieces] for row in ids])
+
+    return encode_batches(F.col(text) if isinstance(text, str) else text)
+
+
+def pad_ids(ids: F.Column | str, max_length: int, bos: int, eos: int, pad: int = PAD
+            ) -> tuple[F.Column, F.Column]:
+    """[bos] ids [eos] padded with ``pad`` to ``max_length``, and the attention mask."""
+    body = F.slice(F.col(ids) if isinstance(ids, str) else ids, 1, max_length - 2)
+    seq = F.concat(F.array(F.lit(bos)), body, F.array(F.lit(eos)))
+    n = F.size(seq)
+    return (F.concat(seq, F.array_repeat(F.lit(pad), F.lit(max_length) - n)),
+            F.concat(F.array_repeat(F.lit(1), n), F.array_repeat(F.lit(0), F.lit(max_length) - n)))
+
+
+def encode_subwords(df: DataFrame, key: str, text_col: str, model_file: str,
+                    max_length: int = 128, bos: int = CLS, eos: int = SEP) -> DataFrame:
+    """Per row: subword ids framed by ``bos``/``eos``, padded to ``max_length``, and the mask."""
+    ids = sentencepiece_ids(text_col, model_file, max_length - 2)
+    staged = df.select(key, ids.alias("_ids"))
+    input_ids, mask = pad_ids("_ids", max_length, bos, eos)
+    return staged.select(key, input_ids.alias("input_ids"), mask.alias("attention_mask"),
+                         (F.size("_ids") + 2).cast("int").alias("n_tokens"))

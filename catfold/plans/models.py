@@ -221,12 +221,17 @@ def batch_scoring(spark: SparkSession, root: str, as_of: dt.date | str | None =
 
 
 def tokenize_corpus(spark: SparkSession, root: str, max_length: int = 128,
-                    vocab_size: int = 30000) -> DataFrame:
+                    vocab_size: int = 30000, model_file: str | None = None) -> DataFrame:
     """Token ids and attention masks of every training text, padded to ``max_length``
-    (128 or 512), with a vocabulary learned from the train split."""
+    (128 or 512). By default the vocabulary is learned from the train split with Spark;
+    with ``model_file`` (a SentencePiece model readable by every executor) the texts are
+    split into that model's subwords instead."""
     if max_length not in (128, 512):
         raise ValueError("max_length must be 128 or 512")
     rows = three_field_rows(spark, root)
-    vocab = tk.build_vocabulary(rows.where(F.col("split") == "train"), "text", vocab_size)
-    enc = tk.encode(rows, "media_id", "text", vocab, max_length)
+    if model_file is not None:
+        enc = tk.encode_subwords(rows, "media_id", "text", model_file, max_length)
+    else:
+        vocab = tk.build_vocabulary(rows.where(F.col("split") == "train"), "text", vocab_size)
+        enc = tk.encode(rows, "media_id", "text", vocab, max_length)
     return rows.select("media_id", "label_id", "split").join(enc, "media_id")
