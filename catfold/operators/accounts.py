@@ -241,3 +241,13 @@ def latest_profile(profiles: DataFrame, order: list[Column] | None = None) -> Da
     """One profile row per account: latest collected_at, then smallest handle."""
     order = order or [F.desc_nulls_last("collected_at"), F.asc_nulls_last("acnt_nm")]
     return keep_first(profiles.where(F.col("acnt_id").isNotNull()), ["acnt_id"], order)
+
+
+def conform(df: DataFrame, schema, renames: dict[str, str] | None = None) -> DataFrame:
+    """Rename columns, then select exactly the columns of ``schema`` in order, cast to its
+    types; a column the frame lacks becomes NULL of the declared type."""
+    if renames:
+        df = df.withColumnsRenamed(renames)
+    return df.select(*[
+        (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in schema.fields])

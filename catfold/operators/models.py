@@ -152,3 +152,23 @@ class ClassifierBundle:
 
     def predict(self, df: DataFrame) -> DataFrame:
         return predict(self.model, df, self.labels)
+
+
+def score_external(df: DataFrame, text_col: str, make_predict_fn, labels: Sequence[str],
+                   batch_size: int = 16) -> DataFrame:
+    """Score rows with an externally trained model (for example an exported transformer).
+
+    ``make_predict_fn()`` runs once per Python worker and returns ``predict(texts)``, which
+    maps a NumPy array of strings to an array of shape (n, len(labels)) holding logits.
+    Spark's ``predict_batch_udf`` feeds it Arrow batches of ``batch_size`` rows; the
+    probabilities, top index and top label are then computed with JVM expressions.
+    """
+    from pyspark.ml.functions import predict_batch_udf
+    from pyspark.sql.types import ArrayType, DoubleType
+
+    udf = predict_batch_udf(make_predict_fn, return_type=ArrayType(DoubleType()),
+                            batch_size=batch_size)
+    scored = df.withColumn("_logits", udf(F.coalesce(F.col(text_col), F.lit(""))))
+    with_probs = scored.withColumn("probabilities", softmax("_logits")).withColumn(
+        "top_label_idx", top_index("_logits"))
+    return with_probs.withColumn("top_label", decode_label("top_label_idx", labels)).drop("_logits")

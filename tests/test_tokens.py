@@ -34,3 +34,37 @@ def test_sentencepiece_subwords(spark):
     expected = proc.encode("오늘 카페 추천")
     assert rows["a"]["input_ids"][: len(expected) + 2] == [tk.CLS, *expected, tk.SEP]
     assert len(rows["a"]["input_ids"]) == 16 and rows["b"]["n_tokens"] == 2
+
+
+def _keyword_model():
+    """A made-up stand-in for an exported model: logits from keyword hits."""
+    import numpy as np
+
+    def predict(texts):
+        out = np.zeros((len(texts), 3))
+        for i, t in enumerate(texts):
+            out[i, 0] = t.count("game")
+            out[i, 1] = t.count("food")
+            out[i, 2] = 0.5
+        return out
+    return predict
+
+
+def test_score_external_batches(spark):
+    from catfold.operators.models import score_external
+    df = spark.createDataFrame([(str(i), t) for i, t in enumerate(
+        ["game game", "food", "", None, "game food food"] * 7)], "k string, t string")
+    rows = score_external(df.repartition(3), "t", _keyword_model, ["게임", "푸드", "일상"], 4).collect()
+    got = {r["t"]: r["top_label"] for r in rows}
+    assert got == {"game game": "게임", "food": "푸드", "": "일상", None: "일상", "game food food": "푸드"}
+    assert all(abs(sum(r["probabilities"]) - 1) < 1e-12 for r in rows)
+
+
+def test_conform(spark):
+    from catfold.operators.accounts import conform
+    from catfold.sources.schemas import SCHEMAS
+    df = spark.createDataFrame([(7, "x")], "acnt_id bigint, name string")
+    out = conform(df, SCHEMAS["account_categories"], {"name": "acnt_nm"})
+    assert out.columns == [f.name for f in SCHEMAS["account_categories"].fields]
+    r = out.collect()[0]
+    assert r["acnt_id"] == "7" and r["acnt_nm"] == "x" and r["member_uid"] is None
