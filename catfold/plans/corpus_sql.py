@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from catfold.plans.corpus import AUGMENTATION_TEMPLATE, LABELLING_TEMPLATE
 from catfold.plans.sqltext import WS, blank, clean, fold, parse_labels, repair, strip
 
 REVIEWED = f"""
@@ -236,6 +237,35 @@ FROM (
 WHERE NOT {blank('piece')}
 """
 
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+LABELLING_PROMPTS = f"""
+WITH prof AS (
+  SELECT acnt_id, {clean('acnt_sub_nm')} AS n, {clean('intro_txt')} AS b FROM (
+    SELECT *, row_number() OVER (PARTITION BY acnt_id ORDER BY collected_at DESC, acnt_nm NULLS LAST) AS rn
+    FROM ig_profiles WHERE acnt_id IS NOT NULL)
+  WHERE rn = 1),
+cats AS (SELECT string_agg(label, ', ' ORDER BY label_id) AS c FROM categories)
+SELECT q.media_id,
+       printf({{template}}, cats.c, coalesce(prof.n, ''), coalesce(prof.b, ''), q.media_cn_cleaned) AS prompt
+FROM ({ANNOTATION_BACKLOG}) q LEFT JOIN prof ON prof.acnt_id = q.acnt_id CROSS JOIN cats
+"""
+
+LABELLING_PROMPTS = LABELLING_PROMPTS.replace("{template}", _sql_text(LABELLING_TEMPLATE))
+
+AUGMENTATION_PROMPTS = f"""
+WITH ex AS (
+  SELECT label, count(*) AS k, string_agg('- ' || text, chr(10) ORDER BY rank) AS lines
+  FROM ({EXAMPLES_PER_LABEL}) GROUP BY 1)
+SELECT d.label, d.deficit AS n_requested, coalesce(ex.k, 0) AS examples,
+       printf({{template}}, CAST(d.deficit AS INTEGER), d.label, coalesce(ex.lines, '')) AS prompt
+FROM ({CLASS_DEFICITS}) d LEFT JOIN ex ON ex.label = d.label
+"""
+
+AUGMENTATION_PROMPTS = AUGMENTATION_PROMPTS.replace("{template}", _sql_text(AUGMENTATION_TEMPLATE))
+
 SQL = {
     "parsed_label_replies": PARSED_LABEL_REPLIES,
     "repaired_labels": REPAIRED_LABELS,
@@ -257,4 +287,6 @@ SQL = {
     "corpus_csv_export": CORPUS_CSV_EXPORT,
     "annotation_backlog": ANNOTATION_BACKLOG,
     "generated_rows_explode": GENERATED_ROWS_EXPLODE,
+    "labelling_prompts": LABELLING_PROMPTS,
+    "augmentation_prompts": AUGMENTATION_PROMPTS,
 }
