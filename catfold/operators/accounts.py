@@ -75,16 +75,6 @@ def usable_pairs(profiles: DataFrame, posts: DataFrame) -> DataFrame:
                     "intro_txt_cleaned", "media_cn_cleaned"))
 
 
-def scored_posts(posts: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Usable posts with the predicted label of the chosen model (one prediction per post)."""
-    return usable_posts(posts, keep=_period_cols(posts)).join(
-        predictions.select("media_id", F.col("top_label").alias("label")), "media_id")
-
-
-def _period_cols(df: DataFrame) -> list[str]:
-    return [c for c in ("year", "week") if c in df.columns]
-
-
 def handle_factor(profiles: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Usable profile rows with a non-NULL handle, counted per (by, acnt_id, acnt_nm)."""
     return (usable_profiles(profiles, keep=list(by)).where(F.col("acnt_nm").isNotNull())
@@ -133,13 +123,6 @@ def top_categories(votes: DataFrame, k: int = 3, sep: str = LABEL_SEPARATOR,
     )
 
 
-def voted_accounts(votes: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """One row per account with votes: the smallest voting handle's categories."""
-    per_handle = top_categories(votes, by=by)
-    return keep_first(per_handle, [*by, "acnt_id"], [F.asc("acnt_nm")]).select(
-        *by, "acnt_id", "acnt_nm", "main_category", "top_3_category")
-
-
 def fallback_from(posting: DataFrame, handles: DataFrame, voted: DataFrame,
                   by: tuple[str, ...] = (), default: str = DEFAULT_CATEGORY) -> DataFrame:
     """Posting accounts without a vote get the default category, NULL top 3 and the smallest

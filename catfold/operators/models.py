@@ -15,9 +15,10 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, SQLTransformer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import predict_batch_udf, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from catfold.functions.labels import decode_label
 from catfold.functions.scores import softmax, top_index
@@ -163,9 +164,6 @@ def score_external(df: DataFrame, text_col: str, make_predict_fn, labels: Sequen
     Spark's ``predict_batch_udf`` feeds it Arrow batches of ``batch_size`` rows; the
     probabilities, top index and top label are then computed with JVM expressions.
     """
-    from pyspark.ml.functions import predict_batch_udf
-    from pyspark.sql.types import ArrayType, DoubleType
-
     udf = predict_batch_udf(make_predict_fn, return_type=ArrayType(DoubleType()),
                             batch_size=batch_size)
     scored = df.withColumn("_logits", udf(F.coalesce(F.col(text_col), F.lit(""))))

@@ -3,7 +3,7 @@ and exports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catfold.functions.labels import decode_label, encode_label
@@ -15,7 +15,7 @@ from catfold.operators.dedupe import keep_first, top_k
 from catfold.session import run_dir
 from catfold.sources.files import read_corpus_csv, write_corpus_csv
 from catfold.sources.tables import read_table, read_taxonomy
-from catfold.taxonomy import DEFAULT_CATEGORY, OTHER_LABEL
+from catfold.taxonomy import OTHER_LABEL
 
 MIN_CAPTION_CHARS = 7
 EXAMPLES_PER_LABEL = 7

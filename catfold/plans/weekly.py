@@ -6,10 +6,10 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from catfold.functions.text import clean_text, is_blank, model_input
+from catfold.functions.text import is_blank, model_input, normalize_handle
 from catfold.operators import accounts as acc
 from catfold.operators.dedupe import keep_first
 from catfold.operators.members import attach_directory, lookup_members, member_directory
@@ -18,10 +18,10 @@ from catfold.plans.inputs import (
     rollup_weeks,
     three_field_predictions,
     week_inputs,
-    weeks_filter,
 )
 from catfold.session import run_dir
 from catfold.sources.schemas import CATEGORY_COLUMNS
+from catfold.sources.jdbc import merge_into
 from catfold.sources.store import VersionedTable, read_or_seed
 from catfold.sources.tables import (
     iso_week,
@@ -75,7 +75,6 @@ def trial_batch(spark: SparkSession, root: str, as_of: AsOf = None, n: int = 300
     order = [F.asc("media_id"), F.asc("acnt_id"), F.asc_nulls_first("acnt_nm"),
              F.asc("acnt_sub_nm_cleaned"), F.asc("intro_txt_cleaned"), F.asc("media_cn_cleaned")]
     first = pairs.orderBy(*order).limit(n)
-    from pyspark.sql import Window
     return first.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
                         "acnt_id", "acnt_nm", "media_id", "acnt_sub_nm_cleaned",
                         "intro_txt_cleaned", "media_cn_cleaned")
@@ -235,7 +234,6 @@ def refresh_database_table(spark: SparkSession, root: str, url: str, target: str
                            properties: dict[str, str] | None = None) -> DataFrame:
     """The weekly refresh published to a database table instead of a Parquet table: the
     week's rows are merged by acnt_id in one transaction (see ``catfold.sources.jdbc``)."""
-    from catfold.sources.jdbc import merge_into
     day = resolve_as_of(spark, root, as_of)
     rows = category_rows(spark, root, day, run_ts or _default_run_ts(day))
     return merge_into(spark, rows, url, target, "acnt_id", properties)
@@ -303,7 +301,6 @@ def category_trend_by_week(spark: SparkSession, root: str) -> DataFrame:
 
 def account_category_changes(spark: SparkSession, root: str) -> DataFrame:
     """Accounts whose main category differs from their previous roll-up week."""
-    from pyspark.sql import Window
     w = Window.partitionBy("acnt_id").orderBy("year", "week")
     r = _all_week_rollups(spark, root).select(
         "acnt_id", "year", "week", "main_category",
@@ -333,7 +330,6 @@ def member_match_rate(spark: SparkSession, root: str, as_of: AsOf = None) -> Dat
     """How many of the week's rolled-up accounts match a member by raw handle (the rule the
     refresh applies), and how many would match once members' profile-URL handles are
     normalised."""
-    from catfold.functions.text import normalize_handle
     week = iso_week(resolve_as_of(spark, root, as_of))
     rolled = rollup_weeks(spark, root, [week]).select("acnt_id", "acnt_nm")
     members = read_table(spark, root, "members").where(F.col("add1").isNotNull())
@@ -349,7 +345,6 @@ def member_match_rate(spark: SparkSession, root: str, as_of: AsOf = None) -> Dat
 def category_stability(spark: SparkSession, root: str) -> DataFrame:
     """Per main category: how often an account that had it in one roll-up week keeps it in
     its next roll-up week (transitions, kept, share)."""
-    from pyspark.sql import Window
     w = Window.partitionBy("acnt_id").orderBy("year", "week")
     r = _all_week_rollups(spark, root).select(
         "acnt_id", "main_category", F.lag("main_category").over(w).alias("previous_category"))
