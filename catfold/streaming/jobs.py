@@ -111,9 +111,12 @@ def run_account_votes(spark: SparkSession, root: str, source: str, out: str, che
     account has posts. Only one stateful aggregation runs.
     """
     posts = post_stream(spark, source, max_files_per_trigger).where(F.col("acnt_id").isNotNull())
+    # The static sides are computed once per run and checkpointed; a stream-static join
+    # would otherwise re-run their plans (a window over all stored scores) every batch.
     handles = acc.handle_factor(read_table(spark, root, "ig_profiles")
-                                .where(F.col("acnt_id").isNotNull()), ("year", "week"))
-    preds = three_field_predictions(spark, root).select("media_id", F.col("top_label").alias("label"))
+                                .where(F.col("acnt_id").isNotNull()), ("year", "week")).checkpoint(eager=True)
+    preds = (three_field_predictions(spark, root)
+             .select("media_id", F.col("top_label").alias("label")).checkpoint(eager=True))
     votes = (posts.where(has_clean_text("media_cn")).select("year", "week", "acnt_id", "media_id")
              .join(preds, "media_id")
              .join(handles, ["year", "week", "acnt_id"])
