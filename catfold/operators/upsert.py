@@ -10,35 +10,45 @@ from pyspark.sql import functions as F
 ACTION = "action"
 
 
+# Largest number of update keys broadcast to split the target without shuffling it
+# (string ids of ~20 bytes: a few tens of MB); above it the joins shuffle both sides.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
 def merge_rows(target: DataFrame, updates: DataFrame, key: str, columns: list[str],
-               run_ts: dt.datetime, ts_col: str = "updated_at", cumulative: bool = False) -> DataFrame:
-    """Full outer join of target and updates on ``key``.
+               run_ts: dt.datetime, ts_col: str = "updated_at", cumulative: bool = False,
+               n_updates: int | None = None) -> DataFrame:
+    """Merge ``updates`` into ``target`` by ``key``; both hold one row per key.
 
     A key only in ``updates`` is 'inserted'; a key in both takes every column from the
     update, NULLs included, and is 'updated'; a key only in ``target`` keeps its row and is
     'unchanged'. Written rows get ``ts_col = run_ts``.
 
+    The target is split by the update keys: untouched rows pass through a left anti join
+    and the touched ones are found with a left semi join. When the caller has counted the
+    updates (``n_updates``) and they are at most ``MAX_BROADCAST_KEYS``, the keys are
+    broadcast, so the large target is read once and never shuffled; otherwise both joins
+    shuffle.
+
     With ``cumulative`` the target's own ``action`` column (from earlier merges of the same
     sequence, NULL for the starting rows) is carried on, so the result tells what happened
     relative to the start of the sequence rather than to the previous step.
     """
     t_cols = [c for c in columns if c != key]
-    t = target.select(
-        F.col(key), *[F.col(c).alias(f"_t_{c}") for c in t_cols], F.lit(True).alias("_in_t"),
-        (F.col(ACTION) if cumulative and ACTION in target.columns
-         else F.lit(None).cast("string")).alias("_t_action"))
-    u = updates.select(F.col(key), *[F.col(c).alias(f"_u_{c}") for c in t_cols if c != ts_col],
-                       F.lit(True).alias("_in_u"))
-    j = t.join(u, key, "full")
-    in_u = F.col("_in_u").isNotNull()
-    in_t = F.col("_in_t").isNotNull()
-    out = []
-    for c in t_cols:
-        new = F.lit(run_ts).cast("timestamp") if c == ts_col else F.col(f"_u_{c}")
-        out.append(F.when(in_u, new).otherwise(F.col(f"_t_{c}")).alias(c))
-    prior = F.coalesce(F.col("_t_action"), F.lit("unchanged"))
-    action = (F.when(in_u & ~in_t, F.lit("inserted"))
-              .when(in_u & (prior == "inserted"), F.lit("inserted"))
-              .when(in_u, F.lit("updated"))
-              .otherwise(prior))
-    return j.select(F.col(key), *out, action.alias(ACTION)).select(key, *t_cols, ACTION)
+    prior = (F.col(ACTION) if cumulative and ACTION in target.columns
+             else F.lit(None).cast("string"))
+    keys = updates.select(key)
+    if n_updates is not None and n_updates <= MAX_BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    untouched = target.join(keys, key, "left_anti").select(
+        key, *t_cols, F.coalesce(prior, F.lit("unchanged")).alias(ACTION))
+    touched = target.join(keys, key, "left_semi").select(key, prior.alias("_prior"),
+                                                         F.lit(True).alias("_in_t"))
+    new_rows = updates.join(touched, key, "left")
+    action = (F.when(F.col("_in_t").isNull(), F.lit("inserted"))
+              .when(F.col("_prior") == "inserted", F.lit("inserted"))
+              .otherwise(F.lit("updated")))
+    written = new_rows.select(
+        key, *[(F.lit(run_ts).cast("timestamp") if c == ts_col else F.col(c)).alias(c) for c in t_cols],
+        action.alias(ACTION))
+    return untouched.unionByName(written)

@@ -215,8 +215,10 @@ def category_upsert(spark: SparkSession, root: str, as_of: AsOf = None,
     day = resolve_as_of(spark, root, as_of)
     run_ts = run_ts or _default_run_ts(day)
     vt, current = _open_table(spark, root, table)
-    updates = category_rows(spark, root, day, run_ts)
-    merged = merge_rows(current, updates, "acnt_id", CATEGORY_COLUMNS, run_ts)
+    # Materialise the week's rows once: the count decides whether their keys are broadcast.
+    updates = category_rows(spark, root, day, run_ts).checkpoint(eager=True)
+    merged = merge_rows(current, updates, "acnt_id", CATEGORY_COLUMNS, run_ts,
+                        n_updates=updates.count())
     version = vt.write(merged)
     return vt.read(version).select(*CATEGORY_COLUMNS, ACTION)
 
@@ -281,7 +283,7 @@ def category_backfill(spark: SparkSession, root: str, table: str | None = None,
             current = read_or_seed(vt, lambda: read_table(spark, root, "account_categories"))
             updates = staged.where((F.col("year") == year) & (F.col("week") == week)).drop("year", "week")
             merged = merge_rows(current, updates, "acnt_id", CATEGORY_COLUMNS, _default_run_ts(day),
-                                cumulative=True)
+                                cumulative=True, n_updates=updates.count())
             vt.write(merged, tag=f"{year:04d}-{week:02d}")
     result = read_or_seed(vt, lambda: read_table(spark, root, "account_categories"))
     if ACTION not in result.columns:
