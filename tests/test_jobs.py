@@ -170,3 +170,14 @@ def test_partitioned_lake_prunes_weeks(spark, small, scratch):
     assert "PartitionFilters: [isnotnull(year" in plan and f"(week#" in plan
     assert sorted(map(tuple, df.collect()), key=repr) == sorted(
         map(tuple, read_week(spark, small, "ig_media", dt.date.fromisocalendar(y, w, 3)).collect()), key=repr)
+
+
+def test_prediction_invariants(spark, small):
+    from catfold.plans import scores
+    for r in scores.post_predictions(spark, small).collect():
+        p = r["probabilities"]
+        assert len(p) == 26 and abs(sum(p) - 1) < 1e-12
+        assert r["top_prob"] == max(p) and p.index(max(p)) == r["top_label_idx"]
+    for r in scores.ensemble_predictions(spark, small).collect():
+        a = r["avg_logits"]
+        assert a.index(max(a)) == r["top_label_idx"] and 0 < r["top_prob"] <= 1
