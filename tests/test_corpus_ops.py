@@ -63,3 +63,18 @@ def test_reviewed_and_latest_reply(spark):
         "reply_id long, media_id string, reply string, d string").withColumn("requested_at", ts("d"))
     last = cp.latest_reply(replies).collect()[0]
     assert last["repaired_label"] == "기타" and last["label_list"] == ["죄송하지만 모르겠어요"]
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.integers(min_value=1, max_value=60), min_size=1, max_size=6),
+       st.sampled_from([0.1, 0.2, 0.5]))
+def test_stratified_split_property(spark, sizes, share):
+    rows = [(f"id{c}_{i}", c) for c, n in enumerate(sizes) for i in range(n)]
+    df = spark.createDataFrame(rows, "media_id string, label_id int").repartition(5)
+    got = {r["media_id"]: r["split"] for r in
+           cp.stratified_split(df, "label_id", "media_id", share, bucket_digits=1).collect()}
+    assert got == _brute_split(rows, share)
