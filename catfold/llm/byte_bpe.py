@@ -12,12 +12,15 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from catfold.llm import lexer, spans
 from catfold.sources.tables import table_path
@@ -26,6 +29,8 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 NO_RANK = np.iinfo(np.int32).max
 #: Longer words are merged one by one with a queue, whose time grows little faster than the word.
 LONG_WORD = 48
+#: Texts decoded at once.
+DECODED_ROWS = 256
 
 
 class PairRanks:
@@ -176,9 +181,6 @@ class ByteEncoder:
         """The bytes of a run of tokens."""
         return spans.ragged_take(self._text, self._start[tokens], self._length[tokens])
 
-    def lengths(self, tokens: np.ndarray) -> np.ndarray:
-        return self._length[tokens]
-
 
 @cache
 def _encoder(path: str) -> ByteEncoder:
@@ -186,67 +188,66 @@ def _encoder(path: str) -> ByteEncoder:
         return ByteEncoder(f.read())
 
 
-def _lists(values: list[np.ndarray], sizes: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
-    offsets = np.concatenate([[0], np.cumsum(np.concatenate([*sizes, np.zeros(0, np.int64)]))])
-    flat = np.concatenate([*values, np.zeros(0, np.int32)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(flat, kind))
-
-
-def encoded(text: Column, ranks: str) -> Column:
-    """``struct<ids array<int>, ends array<int>>``: a text's tokens, and the byte where each ends.
+def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
+    """``docs`` with ``tokens``, a struct of two equally long lists: the token ``ids`` of the
+    text, and the byte of the text where each token ``ends``.
 
     ``ranks`` is the path of the rank file on every node. No special tokens are added or read.
-    Null or empty text: two empty lists.
+    A null or empty text has two empty lists. An older column ``tokens`` is replaced.
     """
-    @F.arrow_udf("struct<ids: array<int>, ends: array<int>>")
-    def encode(texts: pa.Array) -> pa.Array:
-        ids, ends, sizes = [], [], []
-        for data, offsets in spans.blocks(texts):
-            tokens, token_ends, token_at = _encoder(ranks).encode(data, offsets)
-            ids.append(tokens)
-            ends.append(token_ends)
-            sizes.append(np.diff(token_at))
-        return pa.StructArray.from_arrays([_lists(ids, sizes, pa.int32()), _lists(ends, sizes, pa.int32())],
-                                          ["ids", "ends"])
+    docs = docs.drop("tokens")
 
-    return encode(text)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(ranks)
+        for batch in batches:
+            for rows, data, offsets in spans.batch_blocks(batch, "text"):
+                ids, ends, token_at = encoder.encode(data, offsets)
+                lists = [spans.arrow_lists(values, np.diff(token_at)) for values in (ids, ends)]
+                tokens = pa.StructArray.from_arrays(lists, ["ids", "ends"])
+                yield pa.RecordBatch.from_arrays([*rows.columns, tokens], [*rows.schema.names, "tokens"])
 
+    lists = T.ArrayType(T.IntegerType())
+    tokens = T.StructType([T.StructField("ids", lists), T.StructField("ends", lists)])
+    return docs.mapInArrow(encode, T.StructType([*docs.schema.fields, T.StructField("tokens", tokens)]))
 
-def decoded(tokens: Column, ranks: str) -> Column:
-    """The text's bytes (binary) from what ``encoded`` gives; null tokens give null.
-
-    The stored offsets place each text's bytes in the output, and must agree with the tokens.
-    """
-    @F.arrow_udf("binary")
-    def decode(rows: pa.Array) -> pa.Array:
-        ids, ends = rows.field("ids"), rows.field("ends")
-        known = np.array(rows.is_valid())
-        at, to = (np.asarray(ids.offsets)[s].astype(np.int64) for s in (slice(None, -1), slice(1, None)))
-        tokens, token_ends = ids.values.to_numpy(), ends.values.to_numpy()
-        sizes = np.where(known & (to > at), token_ends[np.maximum(to - 1, 0)] if len(token_ends) else 0, 0)
-        tokens = tokens[at[0]:to[-1]] if len(at) else tokens
-        text = _encoder(ranks).decode(tokens)
-        if len(text) != sizes.sum():
-            raise ValueError("the offsets do not belong to the tokens")
-        offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-        whole = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(text)])
-        return whole if known.all() else pa.compute.if_else(pa.array(known), whole, None)
-
-    return decode(tokens)
 
+def decode_documents(docs: DataFrame, ranks: str) -> DataFrame:
+    """``docs`` with ``decoded``, the text's bytes from its ``tokens`` as encoded above.
 
-def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
-    """The documents with ``tokens`` (see ``encoded``), one row per row of ``docs``."""
-    return docs.withColumn("tokens", encoded(F.col("text"), ranks))
+    The stored ends tell where each text's bytes lie in the output, and must agree with the
+    tokens. Null tokens count as none. An older column ``decoded`` is replaced.
+    """
+    docs = docs.drop("decoded")
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(ranks)
+        for batch in batches:
+            for at in range(0, len(batch), DECODED_ROWS):
+                rows = batch.slice(at, DECODED_ROWS)
+                ids, ends = (rows["tokens"].field(i).slice(0) for i in range(2))
+                sizes = pa.compute.fill_null(pa.compute.list_value_length(ids), 0).to_numpy().astype(np.int64)
+                text = encoder.decode(ids.flatten().to_numpy())
+                filled = np.flatnonzero(sizes)
+                lengths = np.zeros(len(rows), np.int64)
+                lengths[filled] = ends.flatten().to_numpy()[np.cumsum(sizes)[filled] - 1]
+                if len(text) != lengths.sum():
+                    raise ValueError("the ends do not belong to the tokens")
+                offsets = np.append(0, np.cumsum(lengths)).astype(np.int64)
+                decoded = pa.Array.from_buffers(pa.large_binary(), len(rows),
+                                                [None, pa.py_buffer(offsets), pa.py_buffer(text)])
+                yield pa.RecordBatch.from_arrays([*rows.columns, decoded.cast(pa.binary())],
+                                                 [*rows.schema.names, "decoded"])
+
+    return docs.mapInArrow(decode, T.StructType([*docs.schema.fields, T.StructField("decoded", T.BinaryType())]))
 
 
 def encoding_digests(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encodes every document, decodes it again, and returns digests of both, to compare an
     encoding run with another one or with the source text."""
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS)
-    docs = encode_documents(spark.read.parquet(table_path(root, "documents")).select("doc_id", "text"), ranks)
+    docs = spark.read.parquet(table_path(root, "documents")).select("doc_id", "text")
     ids = F.col("tokens.ids")
-    return docs.select(
+    return decode_documents(encode_documents(docs, ranks).drop("text"), ranks).select(
         "doc_id", F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", ids.cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("tokens"), ranks), 256).alias("decoded_sha256"))
+        F.sha2(F.concat_ws(",", ids.cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))

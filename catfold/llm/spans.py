@@ -45,6 +45,21 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarr
         at = to
 
 
+def batch_blocks(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """The rows of a batch in runs that hold one block of text each, with that block."""
+    at = 0
+    for data, offsets in blocks(batch[column]):
+        yield batch.slice(at, len(offsets) - 1), data, offsets
+        at += len(offsets) - 1
+
+
+def arrow_lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """Lists of whole numbers from their values in a row and the length of each list."""
+    offsets = np.zeros(len(sizes) + 1, np.int32)
+    np.cumsum(sizes, out=offsets[1:])
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(np.int32, copy=False)))
+
+
 def from_strings(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The same form for Python strings."""
     coded = [t.encode("utf-8", "surrogatepass") for t in texts]
