@@ -12,8 +12,9 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -182,33 +183,53 @@ class ByteEncoder:
         return spans.ragged_take(self._text, self._start[tokens], self._length[tokens])
 
 
+    @cache
+    def decimals(self) -> list[bytes]:
+        """Every token id in decimal digits."""
+        return [b"%d" % i for i in range(len(self._length))]
+
+
 @cache
 def _encoder(path: str) -> ByteEncoder:
     with open(path, "rb") as f:
         return ByteEncoder(f.read())
 
 
+def map_encoded(docs: DataFrame, ranks: str, schema: T.StructType,
+                use: Callable[[ByteEncoder, pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray], pa.RecordBatch]
+                ) -> DataFrame:
+    """Encodes the texts of ``docs`` block by block and returns what ``use`` makes of each block.
+
+    ``use`` gets the encoder, the block's rows, all token ids, the byte of its text where each
+    token ends, and the token offset of every row. It runs where the tokens are, so a consumer
+    that needs less than the tokens themselves doesn't send them through Spark. ``ranks`` is
+    the path of the rank file on every node. No special tokens are added or read.
+    """
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(ranks)
+        for batch in batches:
+            for rows, data, offsets in spans.batch_blocks(batch, "text"):
+                yield use(encoder, rows, *encoder.encode(data, offsets))
+
+    return docs.mapInArrow(encode, schema)
+
+
 def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
     """``docs`` with ``tokens``, a struct of two equally long lists: the token ``ids`` of the
     text, and the byte of the text where each token ``ends``.
 
-    ``ranks`` is the path of the rank file on every node. No special tokens are added or read.
     A null or empty text has two empty lists. An older column ``tokens`` is replaced.
     """
     docs = docs.drop("tokens")
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(ranks)
-        for batch in batches:
-            for rows, data, offsets in spans.batch_blocks(batch, "text"):
-                ids, ends, token_at = encoder.encode(data, offsets)
-                lists = [spans.arrow_lists(values, np.diff(token_at)) for values in (ids, ends)]
-                tokens = pa.StructArray.from_arrays(lists, ["ids", "ends"])
-                yield pa.RecordBatch.from_arrays([*rows.columns, tokens], [*rows.schema.names, "tokens"])
+    def with_tokens(_, rows, ids, ends, token_at) -> pa.RecordBatch:
+        lists = [spans.arrow_lists(values, np.diff(token_at)) for values in (ids, ends)]
+        tokens = pa.StructArray.from_arrays(lists, ["ids", "ends"])
+        return pa.RecordBatch.from_arrays([*rows.columns, tokens], [*rows.schema.names, "tokens"])
 
     lists = T.ArrayType(T.IntegerType())
     tokens = T.StructType([T.StructField("ids", lists), T.StructField("ends", lists)])
-    return docs.mapInArrow(encode, T.StructType([*docs.schema.fields, T.StructField("tokens", tokens)]))
+    return map_encoded(docs, ranks, T.StructType([*docs.schema.fields, T.StructField("tokens", tokens)]), with_tokens)
 
 
 def decode_documents(docs: DataFrame, ranks: str) -> DataFrame:
@@ -245,9 +266,17 @@ def encoding_digests(spark: SparkSession, root: str, tokenizer_dir: str | None =
     """Encodes every document, decodes it again, and returns digests of both, to compare an
     encoding run with another one or with the source text."""
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS)
+
+    def digests(encoder, rows, ids, ends, token_at) -> pa.RecordBatch:
+        numbers, at = encoder.decimals(), token_at.tolist()
+        text, sizes = encoder.decode(ids).tobytes(), np.diff(token_at)
+        text_at = np.append(0, np.cumsum(np.where(sizes > 0, np.append(ends, 0)[token_at[1:] - 1], 0))).tolist()
+        shown = [b",".join([numbers[i] for i in ids[a:b].tolist()]) for a, b in zip(at, at[1:])]
+        return pa.record_batch(
+            [rows["doc_id"], pa.array(sizes), pa.array([sha256(s).hexdigest() for s in shown]),
+             pa.array([sha256(text[a:b]).hexdigest() for a, b in zip(text_at, text_at[1:])])], schema.names)
+
     docs = spark.read.parquet(table_path(root, "documents")).select("doc_id", "text")
-    ids = F.col("tokens.ids")
-    return decode_documents(encode_documents(docs, ranks).drop("text"), ranks).select(
-        "doc_id", F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", ids.cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("n_tokens", T.LongType()),
+                           T.StructField("ids_sha256", T.StringType()), T.StructField("decoded_sha256", T.StringType())])
+    return map_encoded(docs, ranks, schema, digests)

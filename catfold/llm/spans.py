@@ -76,12 +76,14 @@ def first_flags(n: int, offsets: np.ndarray) -> np.ndarray:
     return first
 
 
-def spaced_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words ``[^\\x20\\x09-\\x0D]+``: byte starts, byte ends, and the word offset of each text."""
+def spaced_words(data: np.ndarray, offsets: np.ndarray,
+                 gap: np.ndarray = ASCII_GAP) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words between ``gap`` bytes, by default ``[^\\x20\\x09-\\x0D]+``: byte starts, byte ends,
+    and the word offset of each text."""
     n = len(data)
     first = first_flags(n, offsets)
     solid = np.zeros(n + 2, bool)
-    solid[1:-1] = ~ASCII_GAP[data]
+    solid[1:-1] = ~gap[data]
     starts = np.flatnonzero(solid[1:-1] & (~solid[:-2] | first[:-1]))
     ends = np.flatnonzero(solid[1:-1] & (~solid[2:] | first[1:])) + 1
     return starts, ends, np.searchsorted(starts, offsets)
@@ -151,6 +153,18 @@ def byte_classes(data: np.ndarray) -> np.ndarray:
     return out
 
 
+def unicode_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pieces between white space of any kind: byte starts, byte ends, and each text's piece offset."""
+    classes = byte_classes(data)
+    wide = np.flatnonzero((classes == SPACE) & (data >= 0xC0))
+    if not len(wide):
+        return spaced_words(data, offsets)
+    lead, data = data[wide], data.copy()  # wide white space turns into spaces, so positions stay
+    data[wide] = data[wide + 1] = 32
+    data[wide[lead >= 0xE0] + 2] = 32
+    return spaced_words(data, offsets)
+
+
 def scanned_states(symbols: np.ndarray, transitions: np.ndarray, width: int = 128) -> np.ndarray:
     """The state of an automaton in front of each symbol, starting in state 0.
 
