@@ -221,8 +221,9 @@ def account_coverage(profiles: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def latest_profile(profiles: DataFrame, order: list[Column] | None = None) -> DataFrame:
-    """One profile row per account: latest collected_at, then smallest handle."""
-    order = order or [F.desc_nulls_last("collected_at"), F.asc_nulls_last("acnt_nm")]
+    """One profile row per account: latest collected_at, then smallest handle, name and bio."""
+    order = order or [F.desc_nulls_last("collected_at"), F.asc_nulls_last("acnt_nm"),
+                      F.asc_nulls_last("acnt_sub_nm"), F.asc_nulls_last("intro_txt")]
     return keep_first(profiles.where(F.col("acnt_id").isNotNull()), ["acnt_id"], order)
 
 

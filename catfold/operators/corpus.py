@@ -35,6 +35,11 @@ def repaired_replies(replies: DataFrame) -> DataFrame:
         "reply_id", "media_id", "primary_label", "clean_label", "repaired_label")
 
 
+def usable_reply() -> Column:
+    """Whether a reply answers its request: no error, and more than white space. 'Unknown' does."""
+    return F.col("error").isNull() & (F.coalesce(strip_whitespace("reply"), F.lit("")) != "")
+
+
 def latest_reply(replies: DataFrame) -> DataFrame:
     """Each post's latest reply (requested_at, then reply_id), parsed and repaired."""
     last = keep_first(replies, ["media_id"], [F.desc("requested_at"), F.desc("reply_id")])
@@ -56,7 +61,7 @@ def latest_posts(posts: DataFrame) -> DataFrame:
     ties go to the largest caption, then the smallest account id, so the pick is total."""
     return keep_first(posts, ["media_id"],
                       [F.desc_nulls_last("collected_at"), F.desc("year"), F.desc("week"),
-                       F.desc_nulls_last("media_cn"), F.asc_nulls_last("acnt_id")])
+                       F.desc_nulls_last("media_cn"), F.asc_nulls_first("acnt_id")])
 
 
 def distinct_captions(posts: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ CORPUS = f"""
 WITH asked AS (SELECT media_id FROM label_replies UNION SELECT media_id FROM label_reviews),
 p1 AS (SELECT * FROM (
   SELECT m.*, row_number() OVER (PARTITION BY media_id ORDER BY collected_at DESC, year DESC,
-         week DESC, media_cn DESC NULLS LAST, acnt_id NULLS LAST) AS rn
+         week DESC, media_cn DESC NULLS LAST, acnt_id NULLS FIRST) AS rn
   FROM ig_media m WHERE media_cn IS NOT NULL AND media_id IN (SELECT media_id FROM asked))
   WHERE rn = 1),
 p2 AS (SELECT * FROM (
@@ -48,7 +48,8 @@ p2 AS (SELECT * FROM (
          row_number() OVER (PARTITION BY media_cn ORDER BY media_id) AS rn FROM p1)
   WHERE rn = 1),
 prof AS (SELECT acnt_id, acnt_nm, {clean('acnt_sub_nm')} AS n, {clean('intro_txt')} AS b FROM (
-  SELECT *, row_number() OVER (PARTITION BY acnt_id ORDER BY collected_at DESC, acnt_nm NULLS LAST) AS rn
+  SELECT *, row_number() OVER (PARTITION BY acnt_id ORDER BY collected_at DESC, acnt_nm NULLS LAST,
+         acnt_sub_nm NULLS LAST, intro_txt NULLS LAST) AS rn
   FROM ig_profiles WHERE acnt_id IS NOT NULL)
   WHERE rn = 1),
 rv AS ({REVIEWED}),
@@ -211,7 +212,7 @@ FROM ({MULTILABEL_TRAINING_SET})
 ANNOTATION_BACKLOG = f"""
 WITH p1 AS (SELECT * FROM (
   SELECT m.*, row_number() OVER (PARTITION BY media_id ORDER BY collected_at DESC, year DESC,
-         week DESC, media_cn DESC NULLS LAST, acnt_id NULLS LAST) AS rn
+         week DESC, media_cn DESC NULLS LAST, acnt_id NULLS FIRST) AS rn
   FROM ig_media m WHERE media_cn IS NOT NULL)
   WHERE rn = 1),
 p2 AS (SELECT * FROM (
@@ -244,7 +245,8 @@ def _sql_text(text: str) -> str:
 LABELLING_PROMPTS = f"""
 WITH prof AS (
   SELECT acnt_id, {clean('acnt_sub_nm')} AS n, {clean('intro_txt')} AS b FROM (
-    SELECT *, row_number() OVER (PARTITION BY acnt_id ORDER BY collected_at DESC, acnt_nm NULLS LAST) AS rn
+    SELECT *, row_number() OVER (PARTITION BY acnt_id ORDER BY collected_at DESC, acnt_nm NULLS LAST,
+         acnt_sub_nm NULLS LAST, intro_txt NULLS LAST) AS rn
     FROM ig_profiles WHERE acnt_id IS NOT NULL)
   WHERE rn = 1),
 cats AS (SELECT string_agg(label, ', ' ORDER BY label_id) AS c FROM categories)

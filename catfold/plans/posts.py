@@ -96,7 +96,7 @@ def data_profile_report(spark: SparkSession, root: str, as_of: dt.date | str | N
             aggs.append(F.count_if(c.rlike(f"^[{WHITESPACE}]*$")).alias(f"{f.name}__blank"))
         else:
             aggs.append(F.lit(None).cast("bigint").alias(f"{f.name}__blank"))
-        has_null = F.max(c.isNull().cast("int"))
+        has_null = F.coalesce(F.max(c.isNull().cast("int")), F.lit(0))
         aggs.append((F.count_distinct(c) + has_null).alias(f"{f.name}__dv"))
     wide = df.agg(*aggs)
     parts = ", ".join(

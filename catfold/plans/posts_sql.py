@@ -37,8 +37,8 @@ def _profile_part(name: str, is_string: bool) -> str:
     blank = (f"count(*) FILTER (WHERE regexp_full_match(\"{name}\", '[{WS}]*'))"
              if is_string else "CAST(NULL AS BIGINT)")
     return (f"SELECT '{name}' AS column_name, count(*) AS rows, count(\"{name}\") AS non_null, "
-            f"{blank} AS blank, count(DISTINCT \"{name}\") + max(CASE WHEN \"{name}\" IS NULL "
-            f"THEN 1 ELSE 0 END) AS distinct_values FROM w")
+            f"{blank} AS blank, count(DISTINCT \"{name}\") + coalesce(max(CASE WHEN \"{name}\" IS NULL "
+            f"THEN 1 ELSE 0 END), 0) AS distinct_values FROM w")
 
 
 DATA_PROFILE_REPORT = (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from catfold.plans import corpus_sql, members_sql, posts_sql, scores_sql, weekly_sql
+from catfold.plans import corpus_sql, insights_sql, members_sql, posts_sql, scores_sql, weekly_sql
 from catfold.streaming import jobs_sql as streaming_sql
 
 ALL: dict[str, str] = {
@@ -11,5 +11,6 @@ ALL: dict[str, str] = {
     **scores_sql.SQL,
     **members_sql.SQL,
     **corpus_sql.SQL,
+    **insights_sql.SQL,
     **streaming_sql.SQL,
 }

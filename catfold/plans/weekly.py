@@ -36,7 +36,7 @@ AsOf = dt.date | str | None
 
 DEDUPE_TIE_BREAK = ["acnt_id", "media_type_nm", "reels_feed_type_nm", "media_url_addr",
                     "media_unq_url_addr", "tmnl_url_addr", "acnt_conn_yn", "feed_share_yn",
-                    "cmnt_actvtn_yn"]
+                    "cmnt_actvtn_yn", "year", "week"]
 
 
 def week_partition_read(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
@@ -113,8 +113,8 @@ def dedupe_posts(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFram
     order = [F.asc(F.when(F.col("source") == "lake", 0).otherwise(1)),
              F.desc_nulls_last("collected_at"), F.desc_nulls_last("media_cn"),
              F.desc_nulls_last("reg_dt")]
-    # Rows still tied should be full repeats; the remaining columns make the pick total anyway.
-    order += [F.asc_nulls_last(c) for c in DEDUPE_TIE_BREAK]
+    # Rows still tied may differ: the remaining columns, smallest first, make the pick total.
+    order += [F.asc_nulls_first(c) for c in DEDUPE_TIE_BREAK]
     return keep_first(posts, ["media_id"], order)
 
 

@@ -98,9 +98,10 @@ DEDUPE_POSTS = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY media_id ORDER BY
          CASE WHEN source = 'lake' THEN 0 ELSE 1 END, collected_at DESC NULLS LAST,
-         media_cn DESC NULLS LAST, reg_dt DESC NULLS LAST, acnt_id, media_type_nm,
-         reels_feed_type_nm, media_url_addr, media_unq_url_addr, tmnl_url_addr, acnt_conn_yn,
-         feed_share_yn, cmnt_actvtn_yn) AS rn
+         media_cn DESC NULLS LAST, reg_dt DESC NULLS LAST, acnt_id NULLS FIRST,
+         media_type_nm NULLS FIRST, reels_feed_type_nm NULLS FIRST, media_url_addr NULLS FIRST,
+         media_unq_url_addr NULLS FIRST, tmnl_url_addr NULLS FIRST, acnt_conn_yn NULLS FIRST,
+         feed_share_yn NULLS FIRST, cmnt_actvtn_yn NULLS FIRST, year NULLS FIRST, week NULLS FIRST) AS rn
   FROM ({UNIFIED_POSTS}) WHERE media_id IS NOT NULL)
 WHERE rn = 1
 """

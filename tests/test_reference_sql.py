@@ -2,12 +2,12 @@
 
 import pytest
 
-from catfold.plans import corpus, members, models, posts, reference_sql, scores, weekly
+from catfold.plans import corpus, insights, members, models, posts, reference_sql, scores, weekly
 from catfold.streaming import jobs as streaming
 from tests.compare import diff, duck
 
 JOBS = {}
-for module in (weekly, posts, scores, members, corpus, models, streaming):
+for module in (weekly, posts, scores, members, corpus, insights, models, streaming):
     for name in reference_sql.ALL:
         if hasattr(module, name) and getattr(module, name).__module__ == module.__name__:
             JOBS[name] = getattr(module, name)
