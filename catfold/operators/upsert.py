@@ -1,54 +1,41 @@
-"""Keyed merge of a run's rows into a table, reporting what happened to every key."""
+"""Keyed merge of a run's rows into a table, and what happened to every key."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ACTION = "action"
+INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
 
-# Largest number of update keys broadcast to split the target without shuffling it
-# (string ids of ~20 bytes: a few tens of MB); above it the joins shuffle both sides.
-MAX_BROADCAST_KEYS = 2_000_000
-
+def merge_rows(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+    """``target`` with the rows of ``updates`` put in by ``key``; both hold one row per key.
 
-def merge_rows(target: DataFrame, updates: DataFrame, key: str, columns: list[str],
-               run_ts: dt.datetime, ts_col: str = "updated_at", cumulative: bool = False,
-               n_updates: int | None = None) -> DataFrame:
-    """Merge ``updates`` into ``target`` by ``key``; both hold one row per key.
+    A key in both takes every column from the update, NULLs included. Updates read from
+    written files have a known size, so Spark broadcasts their keys if they are small and the
+    target is then read once without a shuffle.
+    """
+    untouched = target.join(updates.select(key), key, "left_anti")
+    return untouched.select(*target.columns).unionByName(updates.select(*target.columns))
 
-    A key only in ``updates`` is 'inserted'; a key in both takes every column from the
-    update, NULLs included, and is 'updated'; a key only in ``target`` keeps its row and is
-    'unchanged'. Written rows get ``ts_col = run_ts``.
 
-    The target is split by the update keys: untouched rows pass through a left anti join
-    and the touched ones are found with a left semi join. When the caller has counted the
-    updates (``n_updates``) and they are at most ``MAX_BROADCAST_KEYS``, the keys are
-    broadcast, so the large target is read once and never shuffled; otherwise both joins
-    shuffle.
+def merge_actions(target: DataFrame, updates: DataFrame, key: str, earlier: DataFrame | None = None) -> DataFrame:
+    """``key`` and ``action`` of every touched key: 'inserted' if ``target`` lacks it, else 'updated'.
 
-    With ``cumulative`` the target's own ``action`` column (from earlier merges of the same
-    sequence, NULL for the starting rows) is carried on, so the result tells what happened
-    relative to the start of the sequence rather than to the previous step.
+    With the actions of ``earlier`` merges of the same sequence, the result tells what happened
+    since the start of the sequence.
     """
-    t_cols = [c for c in columns if c != key]
-    prior = (F.col(ACTION) if cumulative and ACTION in target.columns
-             else F.lit(None).cast("string"))
-    keys = updates.select(key)
-    if n_updates is not None and n_updates <= MAX_BROADCAST_KEYS:
-        keys = F.broadcast(keys)
-    untouched = target.join(keys, key, "left_anti").select(
-        key, *t_cols, F.coalesce(prior, F.lit("unchanged")).alias(ACTION))
-    touched = target.join(keys, key, "left_semi").select(key, prior.alias("_prior"),
-                                                         F.lit(True).alias("_in_t"))
-    new_rows = updates.join(touched, key, "left")
-    action = (F.when(F.col("_in_t").isNull(), F.lit("inserted"))
-              .when(F.col("_prior") == "inserted", F.lit("inserted"))
-              .otherwise(F.lit("updated")))
-    written = new_rows.select(
-        key, *[(F.lit(run_ts).cast("timestamp") if c == ts_col else F.col(c)).alias(c) for c in t_cols],
-        action.alias(ACTION))
-    return untouched.unionByName(written)
+    known = target.join(updates.select(key), key, "left_semi").select(key, F.lit(UPDATED).alias(ACTION))
+    new = updates.select(key).join(known, key, "left").select(key, F.coalesce(ACTION, F.lit(INSERTED)).alias(ACTION))
+    if earlier is None:
+        return new
+    return (earlier.select(key, ACTION).unionByName(new).groupBy(key)
+            .agg(F.min(ACTION).alias(ACTION)))  # 'inserted' comes before 'updated'
+
+
+def with_actions(table: DataFrame, actions: DataFrame | None, key: str) -> DataFrame:
+    """The table's rows with their ``action``; untouched rows are 'unchanged'."""
+    if actions is None:
+        return table.withColumn(ACTION, F.lit(UNCHANGED))
+    return table.join(actions, key, "left").withColumn(ACTION, F.coalesce(ACTION, F.lit(UNCHANGED)))

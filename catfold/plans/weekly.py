@@ -4,7 +4,6 @@ roll up per account, attach members and upsert the category table."""
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from catfold.functions.text import is_blank, model_input, normalize_handle
 from catfold.operators import accounts as acc
 from catfold.operators.dedupe import keep_first
 from catfold.operators.members import attach_directory, lookup_members, member_directory
-from catfold.operators.upsert import ACTION, merge_rows
+from catfold.operators.upsert import ACTION, merge_actions, merge_rows, with_actions
 from catfold.plans.inputs import (
     rollup_weeks,
     three_field_predictions,
@@ -120,9 +119,10 @@ def dedupe_posts(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFram
 
 def _week_predictions(spark: SparkSession, root: str, as_of: AsOf) -> DataFrame:
     profiles, posts = week_inputs(spark, root, as_of)
-    preds = three_field_predictions(spark, root, posts=posts)
-    pairs = acc.usable_pairs(profiles, posts)
-    return pairs.join(preds.drop("acnt_id", "model_nm"), "media_id").select(
+    # Predictions join the posts before profiles multiply them, so they are shuffled once per post.
+    scored = acc.usable_posts(posts).join(
+        three_field_predictions(spark, root, posts=posts).drop("acnt_id", "model_nm"), "media_id")
+    return acc.usable_profiles(profiles).join(scored, "acnt_id").select(
         "acnt_id", "acnt_nm", "media_id", "acnt_sub_nm_cleaned", "intro_txt_cleaned",
         "media_cn_cleaned", "probabilities", "top_label_idx", "top_label", "top_prob")
 
@@ -204,6 +204,26 @@ def _open_table(spark: SparkSession, root: str, table: str | None) -> tuple[Vers
     return vt, current
 
 
+def publish_rows(spark: SparkSession, vt: VersionedTable, current: DataFrame, updates: DataFrame,
+                 tag: str | None = None, earlier: DataFrame | None = None) -> DataFrame:
+    """Merges ``updates`` into the category table as its next version, all or nothing, and
+    returns the new table with each row's action. The published rows have the table's own
+    columns only; the actions of touched keys are kept beside them."""
+    version = vt.next_version()
+    actions = vt.side_path("actions", version)
+    merge_actions(current, updates, "acnt_id", earlier).write.parquet(actions)
+    vt.write(merge_rows(current.select(*CATEGORY_COLUMNS), updates, "acnt_id"), tag=tag)
+    return with_actions(vt.read(version), spark.read.parquet(actions), "acnt_id")
+
+
+def upsert_categories(spark: SparkSession, root: str, rows: DataFrame, table: str | None = None) -> DataFrame:
+    """Upserts refresh rows into the category table (see ``category_upsert``)."""
+    vt, current = _open_table(spark, root, table)
+    staged = run_dir(spark, "category_updates")
+    rows.write.parquet(staged)
+    return publish_rows(spark, vt, current, spark.read.parquet(staged))
+
+
 def category_upsert(spark: SparkSession, root: str, as_of: AsOf = None,
                     run_ts: dt.datetime | None = None, table: str | None = None) -> DataFrame:
     """Merge the week's refresh rows into the category table by acnt_id.
@@ -213,14 +233,7 @@ def category_upsert(spark: SparkSession, root: str, as_of: AsOf = None,
     new version (all or nothing) and returned with an ``action`` column per row.
     """
     day = resolve_as_of(spark, root, as_of)
-    run_ts = run_ts or _default_run_ts(day)
-    vt, current = _open_table(spark, root, table)
-    # Materialise the week's rows once: the count decides whether their keys are broadcast.
-    updates = category_rows(spark, root, day, run_ts).checkpoint(eager=True)
-    merged = merge_rows(current, updates, "acnt_id", CATEGORY_COLUMNS, run_ts,
-                        n_updates=updates.count())
-    version = vt.write(merged)
-    return vt.read(version).select(*CATEGORY_COLUMNS, ACTION)
+    return upsert_categories(spark, root, category_rows(spark, root, day, run_ts or _default_run_ts(day)), table)
 
 
 def weekly_category_refresh(spark: SparkSession, root: str, as_of: AsOf = None,
@@ -264,31 +277,26 @@ def category_backfill(spark: SparkSession, root: str, table: str | None = None,
                       stop_after: int | None = None) -> DataFrame:
     """Replay the weekly refresh over every snapshot week, oldest first.
 
-    The refresh rows of all pending weeks are computed in one plan and staged as a table;
-    then each week is one upsert, published as one table version tagged with its week. A
-    rerun on the same ``table`` skips the weeks already published and goes on from there;
-    ``stop_after`` ends the run after that many new weeks (to resume later).
+    All pending weeks are computed in one plan and written as one layer per week. Since a later
+    week replaces an account's whole row, applying the layers in order leaves each account's
+    newest row, so the table itself is rewritten once. The version is tagged with the last
+    week it holds; a rerun on the same ``table`` goes on behind it. ``stop_after`` ends the
+    run after that many new weeks (to resume later).
     """
     vt = VersionedTable(spark, table or run_dir(spark, "account_categories_backfill"))
-    done = set(vt.tags())
-    pending = [(y, w) for y, w in snapshot_weeks(spark, root) if f"{y:04d}-{w:02d}" not in done]
-    if stop_after is not None:
-        pending = pending[:stop_after]
-    if pending:
-        staged_path = f"{vt.path}/_staged/{uuid.uuid4().hex}"
-        weekly_category_rows(spark, root, pending).write.partitionBy("year", "week").parquet(staged_path)
-        staged = spark.read.parquet(staged_path)
-        for year, week in pending:
-            day = week_monday(year, week)
-            current = read_or_seed(vt, lambda: read_table(spark, root, "account_categories"))
-            updates = staged.where((F.col("year") == year) & (F.col("week") == week)).drop("year", "week")
-            merged = merge_rows(current, updates, "acnt_id", CATEGORY_COLUMNS, _default_run_ts(day),
-                                cumulative=True, n_updates=updates.count())
-            vt.write(merged, tag=f"{year:04d}-{week:02d}")
-    result = read_or_seed(vt, lambda: read_table(spark, root, "account_categories"))
-    if ACTION not in result.columns:
-        result = result.withColumn(ACTION, F.lit("unchanged"))
-    return result.select(*CATEGORY_COLUMNS, ACTION)
+    done = vt.tag() or ""
+    pending = [(y, w) for y, w in snapshot_weeks(spark, root) if f"{y:04d}-{w:02d}" > done][:stop_after]
+    version = vt.current_version()
+    earlier = spark.read.parquet(vt.side_path("actions", version)) if version else None
+    current = read_or_seed(vt, lambda: read_table(spark, root, "account_categories"))
+    if not pending:
+        return with_actions(current, earlier, "acnt_id").select(*CATEGORY_COLUMNS, ACTION)
+    layers = run_dir(spark, "category_layers")
+    weekly_category_rows(spark, root, pending).write.partitionBy("year", "week").parquet(f"{layers}/weeks")
+    newest = keep_first(spark.read.parquet(f"{layers}/weeks"), ["acnt_id"], [F.desc("year"), F.desc("week")])
+    newest.select(*CATEGORY_COLUMNS).write.parquet(f"{layers}/newest")
+    year, week = pending[-1]
+    return publish_rows(spark, vt, current, spark.read.parquet(f"{layers}/newest"), f"{year:04d}-{week:02d}", earlier)
 
 
 def _all_week_rollups(spark: SparkSession, root: str) -> DataFrame:

@@ -50,6 +50,14 @@ class VersionedTable:
         v = self.current_version() if version is None else version
         return None if v is None else self.spark.read.parquet(self._dir(v))
 
+    def side_path(self, name: str, version: int) -> str:
+        """Where a table about ``version`` is kept; it is no part of the published rows."""
+        return f"{self.path}/_{name}/v-{version:06d}"
+
+    def next_version(self) -> int:
+        """Past every existing folder, committed or not, so no failed write is ever reused."""
+        return max((n for n, _ in self._versions()), default=0) + 1
+
     def tag(self, version: int | None = None) -> str | None:
         v = self.current_version() if version is None else version
         if v is None:
@@ -73,12 +81,10 @@ class VersionedTable:
               partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the next version and return its number.
 
-        The version number is past every existing folder, committed or not, so a failed
-        earlier write is never overwritten or reused. The tag is written inside the version
-        folder before the data, so a published version always carries it.
+        The tag is written inside the version folder before the data, so a published version
+        always carries it.
         """
-        existing = [n for n, _ in self._versions()]
-        n = (existing[-1] if existing else 0) + 1
+        n = self.next_version()
         target = self._dir(n)
         if tag is not None:
             out = self._fs.create(self._Path(f"{target}/_TAG"), False)

@@ -6,8 +6,11 @@ import json
 from pyspark.sql import functions as F
 
 from catfold.operators.requests import ReplyStore, run_requests
+from catfold.operators.upsert import merge_actions, merge_rows
 from catfold.plans import corpus, models, posts, weekly
-from catfold.sources.tables import read_table
+from catfold.sources.schemas import CATEGORY_COLUMNS
+from catfold.sources.store import VersionedTable
+from catfold.sources.tables import read_table, snapshot_weeks
 from catfold.streaming import jobs as streaming
 
 
@@ -18,11 +21,30 @@ def _sorted(df):
 def test_backfill_resumes_without_redoing_weeks(spark, small, scratch):
     full = _sorted(weekly.category_backfill(spark, small, table=f"{scratch}/a"))
     weekly.category_backfill(spark, small, table=f"{scratch}/b", stop_after=3)
-    from catfold.sources.store import VersionedTable
-    assert len(VersionedTable(spark, f"{scratch}/b").tags()) == 3
-    resumed = _sorted(weekly.category_backfill(spark, small, table=f"{scratch}/b"))
-    assert resumed == full
-    assert len(VersionedTable(spark, f"{scratch}/b").tags()) == len(set(VersionedTable(spark, f"{scratch}/b").tags()))
+    weeks = [f"{y}-{w:02d}" for y, w in snapshot_weeks(spark, small)]
+    table = VersionedTable(spark, f"{scratch}/b")
+    assert table.tags() == [weeks[2]]
+    assert _sorted(weekly.category_backfill(spark, small, table=f"{scratch}/b")) == full
+    assert table.tags() == [weeks[2], weeks[-1]]
+    assert _sorted(weekly.category_backfill(spark, small, table=f"{scratch}/b")) == full
+    assert table.current_version() == 2
+
+
+def test_published_table_has_no_action(spark, small, scratch):
+    merged = weekly.category_upsert(spark, small, table=scratch)
+    published = VersionedTable(spark, scratch).read()
+    assert published.columns == CATEGORY_COLUMNS
+    assert _sorted(published) == _sorted(merged.select(*CATEGORY_COLUMNS))
+
+
+def test_merge_of_made_up_rows(spark):
+    table = lambda rows: spark.createDataFrame(rows, "k string, v string")
+    target, updates = table([("a", "1"), ("b", "2"), ("d", "4")]), table([("b", None), ("c", "3")])
+    assert _sorted(merge_rows(target, updates, "k")) == [("a", "1"), ("b", None), ("c", "3"), ("d", "4")]
+    first = merge_actions(target, updates, "k")
+    assert _sorted(first) == [("b", "updated"), ("c", "inserted")]
+    again = merge_actions(merge_rows(target, updates, "k"), table([("c", "5"), ("d", "5")]), "k", first)
+    assert _sorted(again) == [("b", "updated"), ("c", "inserted"), ("d", "updated")]
 
 
 def test_weekly_refresh_rerun_is_idempotent(spark, small, scratch):
