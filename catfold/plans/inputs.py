@@ -18,8 +18,9 @@ BY_WEEK = ("year", "week")
 
 
 def weeks_filter(weeks: Sequence[Week]) -> Column:
-    """Predicate selecting the given (year, week) partitions; pushed down to the scan."""
-    return reduce(lambda a, b: a | b, [(F.col("year") == y) & (F.col("week") == w) for y, w in weeks])
+    """Predicate selecting the given (year, week) partitions; pushed down to the scan. No week
+    selects nothing."""
+    return reduce(lambda a, b: a | b, [(F.col("year") == y) & (F.col("week") == w) for y, w in weeks], F.lit(False))
 
 
 def week_inputs(spark: SparkSession, root: str, as_of: dt.date | str | None = None

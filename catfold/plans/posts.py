@@ -7,13 +7,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from catfold.functions.text import WHITESPACE, clean_text, has_clean_text
+from catfold.operators.accounts import conform
 from catfold.plans.inputs import weeks_filter
 from catfold.session import run_dir
 from catfold.sources.fs import write_text
 from catfold.sources.schemas import SCHEMAS
+from catfold.sources.snapshots import read_snapshots, write_readable
 from catfold.sources.tables import read_table, read_week, resolve_as_of, table_path
 
 
@@ -108,67 +110,50 @@ def data_profile_report(spark: SparkSession, root: str, as_of: dt.date | str | N
              F.col("blank").cast("bigint"), F.col("distinct_values").cast("bigint"))
 
 
-def snapshot_ingest(spark: SparkSession, root: str,
+def snapshot_ingest(spark: SparkSession, root: str | Sequence[str],
                     weeks: Sequence[tuple[int, int]] | None = None, out: str | None = None) -> DataFrame:
     """Copy chosen ISO weeks of the lake snapshots into week-partitioned tables.
 
-    ``out`` becomes a table root (``<out>/<name>.parquet/year=Y/week=W``) that every job can
-    read, with week reads pruned to their partition.
-
-    Reads use the declared schema and skip unreadable files (listed in a side file
-    ``<out>/_unreadable.txt``); requested weeks without rows are skipped. Returns the rows
-    written per source and week, read back from the written tables.
+    ``root`` may be several folders, whose snapshots are read as one. ``out`` becomes a table
+    root (``<out>/<name>.parquet/year=Y/week=W``) that every job can read, with week reads
+    pruned to their partition. All weeks of both tables are copied by default; weeks without
+    rows are skipped. Damaged files are left out whole and listed in ``<out>/_unreadable.txt``.
+    Returns the rows written per source and week, read back from the written tables.
     """
     out = out or run_dir(spark, "snapshot_ingest")
-    if weeks is None:
-        rows = read_table(spark, root, "ig_media").select("year", "week").distinct().collect()
-        weeks = sorted((r["year"], r["week"]) for r in rows)
-    weeks = list(weeks)
-    unreadable = []
-    results = []
+    roots = [root] if isinstance(root, str) else list(root)
+    wanted = F.lit(True) if weeks is None else weeks_filter(weeks)
+    counts = spark.createDataFrame([], "source string, year int, week int, rows bigint")
+    damaged: list[str] = []
     for name in ("ig_profiles", "ig_media"):
-        path = table_path(root, name)
-        ok = _readable_files(spark, path, unreadable)
-        df = (spark.read.schema(SCHEMAS[name]).option("ignoreCorruptFiles", "true")
-              .parquet(*ok).where(weeks_filter(weeks))) if ok else None
         target = table_path(out, name)
-        if df is not None:
-            df.write.mode("errorifexists").partitionBy("year", "week").parquet(target)
-            written = spark.read.schema(SCHEMAS[name]).parquet(target)
-            results.append(written.groupBy("year", "week").agg(F.count(F.lit(1)).alias("rows"))
-                           .select(F.lit(name).alias("source"), "year", "week", "rows"))
-    write_text(spark, f"{out}/_unreadable.txt", "\n".join(unreadable))
-    if not results:
-        return spark.createDataFrame([], "source string, year int, week int, rows bigint")
-    res = results[0]
-    for r in results[1:]:
-        res = res.unionByName(r)
-    return res
-
-
-def _readable_files(spark: SparkSession, path: str, unreadable: list[str]) -> list[str]:
-    """Parquet files under ``path`` whose footer can be read; others go to ``unreadable``."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    files = []
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        st = it.next()
-        name = st.getPath().getName()
-        if name.startswith(("_", ".")):
-            continue
-        files.append(st)
-    ok = []
-    for st in files:
-        fp = st.getPath().toString()
-        try:
-            jvm.org.apache.parquet.hadoop.ParquetFileReader.open(
-                jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromStatus(
-                    st, spark.sparkContext._jsc.hadoopConfiguration())).close()
-            ok.append(fp)
-        except Exception:
-            unreadable.append(fp)
-    return ok
+        for folder in roots:
+            damaged += write_readable(
+                spark, table_path(folder, name), SCHEMAS[name],
+                lambda rows, to=target: rows.where(wanted).write.mode("append").partitionBy("year", "week").parquet(to))
+        written = read_snapshots(spark, target, SCHEMAS[name])
+        if written is not None:
+            counts = counts.unionByName(written.groupBy("year", "week").agg(F.count("*").alias("rows"))
+                                        .withColumn("source", F.lit(name)))
+    write_text(spark, f"{out}/_unreadable.txt", "\n".join(damaged))
+    return counts
+
+
+def merge_crawl_sources(spark: SparkSession, sources: dict[str, str], out: str | None = None) -> DataFrame:
+    """Post snapshots of several crawl sources, given as name and folder, as one table.
+
+    Columns match by name and take the declared types; a source may lack some, hold more, or
+    have no file at all. Every row stays, with its ``source``. Damaged files are left out whole
+    and listed in ``<out>/_unreadable.txt``.
+    """
+    out = out or run_dir(spark, "merged_snapshots")
+    schema, damaged = SCHEMAS["ig_media"], []
+    for name, folder in sources.items():
+        damaged += write_readable(
+            spark, folder, None,
+            lambda rows, name=name: conform(rows, schema).select(F.lit(name).alias("source"), "*")
+            .write.mode("append").parquet(f"{out}/posts"))
+    write_text(spark, f"{out}/_unreadable.txt", "\n".join(damaged))
+    columns = StructType([StructField("source", StringType()), *schema.fields])
+    merged = read_snapshots(spark, f"{out}/posts", columns)
+    return spark.createDataFrame([], columns) if merged is None else merged

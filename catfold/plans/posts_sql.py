@@ -48,9 +48,7 @@ DATA_PROFILE_REPORT = (
 )
 
 SNAPSHOT_INGEST = """
-WITH weeks AS (SELECT DISTINCT year, week FROM ig_media)
-SELECT 'ig_profiles' AS source, p.year, p.week, count(*) AS rows
-FROM ig_profiles p JOIN weeks w ON w.year = p.year AND w.week = p.week GROUP BY 1, 2, 3
+SELECT 'ig_profiles' AS source, year, week, count(*) AS rows FROM ig_profiles GROUP BY 1, 2, 3
 UNION ALL
 SELECT 'ig_media', year, week, count(*) FROM ig_media GROUP BY 1, 2, 3
 """
