@@ -115,7 +115,7 @@ def text_quality(text: Column, model: TextModel | None) -> Column:
         parts = [model.probabilities(text_features(data, offsets, model.grams)) for data, offsets in spans.blocks(texts)]
         return pa.array(np.concatenate([*parts, np.zeros(0)]))
 
-    return F.lit(1 - MARGIN) if model is None else quality(text)
+    return F.lit(1 - MARGIN) if model is None else F.coalesce(quality(text), F.lit(0.5))
 
 
 def _odds(p: Column) -> Column:

@@ -77,7 +77,8 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
         found = [fingerprints(data, offsets, shingle_words) for data, offsets in spans.blocks(texts)]
         return pa.array(np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64))
 
-    return simhash(text)
+    # Never null, and Spark can tell: else a join on it would run the function once more to check.
+    return F.coalesce(simhash(text), F.lit(0).cast("long"))
 
 
 # --- anchors ---------------------------------------------------------------------------------
