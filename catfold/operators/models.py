@@ -106,13 +106,31 @@ class TextClassifier:
 
 def fit_classifier(train: DataFrame, text_col: str, label_col: str, n_classes: int,
                    learner: Learner = DEFAULT_LEARNER) -> TextClassifier:
+    return fit_candidates(train, text_col, label_col, n_classes, [learner])[0]
+
+
+def fit_candidates(train: DataFrame, text_col: str, label_col: str, n_classes: int,
+                   learners: Sequence[Learner]) -> list[TextClassifier]:
+    """One classifier per learner; learners with equal features share them."""
     data = train.where(F.col(label_col).isNotNull())
     # One row per class present: bounded by the number of classes.
     present = sorted(r[0] for r in data.select(label_col).distinct().collect())
     index = (F.array_position(F.array(*[F.lit(c) for c in present]), F.col(label_col)) - 1)
     data = with_class_count(data.withColumn("_class_index", index), "_class_index", len(present))
-    pipe = Pipeline(stages=[*feature_stages(text_col, learner), learner.estimator("_class_index")])
-    return TextClassifier(pipe.fit(data), present, n_classes)
+    shared: dict[tuple, tuple[PipelineModel, DataFrame]] = {}
+    fitted = []
+    for learner in learners:
+        kind = (learner.kind, learner.num_features, learner.bigrams)
+        if kind not in shared:
+            features = Pipeline(stages=feature_stages(text_col, learner)).fit(data)
+            rows = features.transform(data).select("_class_index", FEATURES)
+            alone = sum((o.kind, o.num_features, o.bigrams) == kind for o in learners) == 1
+            shared[kind] = features, rows if alone else rows.checkpoint(eager=True)
+        features, rows = shared[kind]
+        rows = with_class_count(rows, "_class_index", len(present))
+        model = PipelineModel(stages=[*features.stages, learner.estimator("_class_index").fit(rows)])
+        fitted.append(TextClassifier(model, present, n_classes))
+    return fitted
 
 
 def logits(model: TextClassifier, df: DataFrame, out: str = "logits") -> DataFrame:

@@ -21,6 +21,17 @@ def latest_scores(model_scores: DataFrame) -> DataFrame:
                       [F.desc("scored_at"), F.asc("top_label_idx"), F.asc("logits")])
 
 
+def post_labels(model_scores: DataFrame, taxonomy: Taxonomy, model_nm: str) -> DataFrame:
+    """Per post the top label (media_id, top_label) of the same score row that
+    ``post_predictions`` picks. The label is found where the scores are read, so no logits are
+    shuffled and each task sends one small row per post."""
+    best = F.max(F.struct("scored_at", "_place"))
+    return (model_scores.where((F.col("model_nm") == model_nm) & F.col("logits").isNotNull())
+            .select("media_id", "scored_at", (-top_index("logits")).alias("_place"))
+            .groupBy("media_id").agg((-best["_place"]).alias("_index"))
+            .select("media_id", decode_label("_index", taxonomy.labels).alias("top_label")))
+
+
 def post_predictions(model_scores: DataFrame, taxonomy: Taxonomy,
                      model_nm: str | None = None) -> DataFrame:
     """Per post and model: probabilities, top index, top label and its probability."""

@@ -1,105 +1,131 @@
 """Calling an external service (annotator, corrector, generator) from Spark.
 
-Requests are rows ``(key, prompt)``. A reply store keeps every answer keyed by the request;
-a run first drops requests the store already answered, freezes the rest with a checkpoint,
-and sends them in chunks. Each chunk is one Spark job whose replies are committed to the
-store before the next chunk starts, so a stopped run loses at most one chunk of work and a
-rerun asks only for what is missing. Failed calls are stored with an error and asked again
-on the next run. The number of partitions per chunk bounds the concurrent calls.
+Requests are rows (key, prompt), and a key is asked until it has a usable answer, whatever
+its prompt turns into meanwhile. One Spark job sends all open requests. Each reply is written to
+the store's journal before the task makes its next call, so a killed run keeps what it has
+paid for: a repeated task, or the next run, takes those replies from the journal. A finished job
+leaves its replies as one table. Failed calls are kept with their error and asked again next time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import math
+import json
 import uuid
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
+from pyarrow import fs as arrow_fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catfold.functions.text import strip_whitespace
+from catfold.operators.corpus import usable_reply
 from catfold.operators.dedupe import keep_first
 
-REPLY_SCHEMA = "key string, request_id string, reply string, error string, requested_at timestamp"
+REPLY_SCHEMA = "key string, reply string, error string, requested_at timestamp"
+_ARROW_SCHEMA = pa.schema([("key", pa.string()), ("reply", pa.string()), ("error", pa.string()),
+                           ("requested_at", pa.timestamp("us", "UTC"))])
 
 Client = Callable[[str], str]
 
 
-def request_id(prompt: F.Column | str) -> F.Column:
-    """Stable id of a request: SHA-256 of its prompt text."""
-    return F.sha2(F.col(prompt) if isinstance(prompt, str) else prompt, 256)
+class _Journal:
+    """One small file per reply, in a folder that any executor can reach."""
+
+    def __init__(self, folder: str):
+        folder = folder.replace("file:/", "file:///", 1) if folder.startswith("file:/") and "://" not in folder else folder
+        self._fs, self._path = arrow_fs.FileSystem.from_uri(folder)
+
+    def read(self) -> dict[str, dict]:
+        """Replies by key; a file cut off by a crash counts as none."""
+        found = {}
+        for file in self._fs.get_file_info(arrow_fs.FileSelector(self._path, allow_not_found=True)):
+            with self._fs.open_input_stream(file.path) as stream:
+                try:
+                    reply = json.loads(stream.read())
+                except ValueError:
+                    continue
+            found[reply["key"]] = reply | {"requested_at": dt.datetime.fromisoformat(reply["requested_at"])}
+        return found
+
+    def write(self, reply: dict) -> None:
+        self._fs.create_dir(self._path)
+        with self._fs.open_output_stream(f"{self._path}/{uuid.uuid4().hex}.json") as stream:
+            stream.write(json.dumps(reply | {"requested_at": reply["requested_at"].isoformat()}).encode())
 
 
 class ReplyStore:
-    """Append-only reply table: one committed folder per chunk of requests."""
+    """All replies of a service: a table per finished run, and the journals of broken ones."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(f"{self.path}/chunks")
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p) and any(fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-                                    for st in fs.listStatus(p))
+    def _runs(self, kind: str) -> set[str]:
+        folder = self._Path(f"{self.path}/{kind}")
+        names = [s.getPath().getName() for s in self._fs.listStatus(folder)] if self._fs.exists(folder) else []
+        return {n for n in names if kind == "journal" or self._fs.exists(self._Path(f"{self.path}/{kind}/{n}/_SUCCESS"))}
 
     def read(self) -> DataFrame:
-        if not self._exists():
-            return self.spark.createDataFrame([], REPLY_SCHEMA)
-        return (self.spark.read.schema(REPLY_SCHEMA + ", chunk string")
-                .option("basePath", f"{self.path}/chunks").parquet(f"{self.path}/chunks/chunk=*"))
+        done = self._runs("runs")
+        found = self.spark.createDataFrame([], REPLY_SCHEMA)
+        if done:
+            found = found.unionByName(self.spark.read.schema(REPLY_SCHEMA).parquet(*(f"{self.path}/runs/{r}" for r in sorted(done))))
+        broken = sorted(self._runs("journal") - done)
+        if broken:
+            journal = (self.spark.read.schema(REPLY_SCHEMA).option("recursiveFileLookup", "true")
+                       .json([f"{self.path}/journal/{r}" for r in broken]))
+            found = found.unionByName(journal.where("key is not null"))
+        return found
 
     def answered(self) -> DataFrame:
-        """Requests with a usable reply: no error and a non-blank reply."""
-        return (self.read().where(F.col("error").isNull() & F.col("reply").isNotNull()
-                                  & (strip_whitespace("reply") != ""))
-                .select("key", "request_id").distinct())
-
-    def append(self, replies: DataFrame, chunk_id: str) -> None:
-        replies.write.mode("errorifexists").parquet(f"{self.path}/chunks/chunk={chunk_id}")
-
-
-def _caller(client: Client) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            replies, errors, times = [], [], []
-            for prompt in b["prompt"]:
-                times.append(pd.Timestamp.now(tz="UTC"))
-                try:
-                    replies.append(client(prompt))
-                    errors.append(None)
-                except Exception as exc:
-                    replies.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}"[:500])
-            yield pd.DataFrame({"key": b["key"], "request_id": b["request_id"], "reply": replies,
-                                "error": errors, "requested_at": times})
-    return call
+        """Keys with a usable reply."""
+        return self.read().where(usable_reply()).select("key").distinct()
 
 
 def run_requests(spark: SparkSession, requests: DataFrame, key: str, prompt: str, client: Client,
-                 store: ReplyStore, chunk_size: int = 5000, parallelism: int = 8,
-                 max_chunks: int | None = None) -> DataFrame:
-    """Send every request the store has not answered yet and return the store's contents."""
-    reqs = requests.select(F.col(key).cast("string").alias("key"), F.col(prompt).alias("prompt"),
-                           request_id(prompt).alias("request_id"))
-    pending = reqs.join(store.answered(), ["key", "request_id"], "left_anti").checkpoint(eager=True)
-    n = pending.count()
-    chunks = max(1, math.ceil(n / chunk_size))
-    pending = pending.withColumn("_chunk", F.pmod(F.xxhash64("key", "request_id"), F.lit(chunks)))
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    for c in range(chunks if max_chunks is None else min(chunks, max_chunks)):
-        part = pending.where(F.col("_chunk") == c).drop("_chunk").repartition(parallelism)
-        replies = part.mapInPandas(_caller(client), REPLY_SCHEMA)
-        store.append(replies, f"{stamp}-{c:05d}-{uuid.uuid4().hex[:8]}")
+                 store: ReplyStore, parallelism: int = 8) -> DataFrame:
+    """Send every request whose key has no usable answer yet and return the store's contents.
+
+    ``parallelism`` bounds the number of calls at a time.
+    """
+    run = uuid.uuid4().hex
+    open_requests = f"{store.path}/requests/{run}"
+    (requests.select(F.col(key).cast("string").alias("key"), F.col(prompt).alias("prompt"))
+     .join(store.answered(), "key", "left_anti").write.parquet(open_requests))
+    journal_path = f"{store.path}/journal/{run}"
+
+    def ask(prompt: str) -> dict:
+        try:
+            return {"reply": client(prompt), "error": None}
+        except Exception as problem:
+            return {"reply": None, "error": f"{type(problem).__name__}: {problem}"}
+
+    def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        journal = _Journal(f"{journal_path}/{TaskContext.get().partitionId()}")
+        known = journal.read()  # of an earlier attempt at this task
+        for batch in batches:
+            replies = []
+            for request in batch.to_pylist():
+                if request["key"] not in known:
+                    now = dt.datetime.now(dt.timezone.utc)
+                    reply = {"key": request["key"], **ask(request["prompt"]), "requested_at": now}
+                    journal.write(reply)
+                    known[request["key"]] = reply
+                replies.append(known[request["key"]])
+            yield pa.RecordBatch.from_pylist(replies, _ARROW_SCHEMA)
+
+    pending = spark.read.parquet(open_requests)
+    if not pending.isEmpty():
+        # Keys are dealt out by hash, so a repeated task gets the same requests as before.
+        pending.repartition(parallelism, "key").mapInArrow(call, REPLY_SCHEMA).write.parquet(f"{store.path}/runs/{run}")
     return store.read()
 
 
 def latest_replies(replies: DataFrame) -> DataFrame:
     """Per request key, the latest usable reply if any, else the latest attempt."""
-    usable = (F.col("error").isNull() & F.col("reply").isNotNull()
-              & (strip_whitespace("reply") != "")).cast("int")
-    return keep_first(replies.withColumn("_ok", usable), ["key"],
-                      [F.desc("_ok"), F.desc("requested_at"), F.asc("request_id")]).drop("_ok")
+    return keep_first(replies.withColumn("_ok", usable_reply()), ["key"],
+                      [F.desc("_ok"), F.desc("requested_at"), F.asc("reply")]).drop("_ok")

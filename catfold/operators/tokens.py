@@ -1,23 +1,18 @@
-"""Token ids and attention masks for transformer-style models, built with Spark.
+"""Token ids and attention masks for neural models, built with Spark expressions.
 
-The vocabulary is learned from the training texts with one aggregation (word counts,
-partially aggregated map-side) and capped at ``vocab_size`` entries, so the table that is
-broadcast to map words to ids has a fixed size bound whatever the corpus size.
+A word's id is a hash of the word, so ids need no vocabulary, no pass over the corpus and no
+shuffle, a rare word keeps an id of its own, and a later run gives the same ids.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from catfold.functions.text import WHITESPACE, strip_whitespace
 
-PAD, UNK, CLS, SEP = 0, 1, 2, 3
-SPECIAL_TOKENS = ("[PAD]", "[UNK]", "[CLS]", "[SEP]")
+PAD, CLS, SEP = 0, 2, 3
+FIRST_WORD_ID = 4
 
 
 def words(c: str) -> F.Column:
@@ -25,74 +20,14 @@ def words(c: str) -> F.Column:
     return F.when(x == "", F.array().cast("array<string>")).otherwise(F.split(x, f"[{WHITESPACE}]+"))
 
 
-def build_vocabulary(texts: DataFrame, text_col: str, vocab_size: int = 30000) -> DataFrame:
-    """(token, token_id): special tokens first, then words by frequency, then by word."""
-    counts = (texts.select(F.explode(words(text_col)).alias("token"))
-              .groupBy("token").agg(F.count(F.lit(1)).alias("n")))
-    top = counts.orderBy(F.desc("n"), F.asc("token")).limit(vocab_size - len(SPECIAL_TOKENS))
-    ranked = top.select("token", (F.row_number().over(Window.orderBy(F.desc("n"), F.asc("token")))
-                                  + F.lit(len(SPECIAL_TOKENS) - 1)).cast("int").alias("token_id"))
-    special = texts.sparkSession.createDataFrame(
-        [(t, i) for i, t in enumerate(SPECIAL_TOKENS)], "token string, token_id int")
-    return special.unionByName(ranked)
-
-
-def encode(df: DataFrame, key: str, text_col: str, vocabulary: DataFrame,
-           max_length: int = 128) -> DataFrame:
-    """Per row: [CLS] word ids [SEP], truncated to ``max_length``, padded with [PAD], and the
-    matching attention mask. Unknown words map to [UNK]."""
-    body = max_length - 2
-    pieces = df.select(key, F.posexplode(F.slice(words(text_col), 1, body)).alias("pos", "token"))
-    ids = (pieces.join(F.broadcast(vocabulary), "token", "left")
-           .groupBy(key)
-           .agg(F.array_sort(F.collect_list(F.struct("pos", F.coalesce("token_id", F.lit(UNK)).alias("id"))))
-                .alias("_ids")))
-    base = df.select(key).join(ids, key, "left")
-    seq = F.concat(F.array(F.lit(CLS)),
-                   F.coalesce(F.transform("_ids", lambda s: s["id"]), F.array().cast("array<int>")),
-                   F.array(F.lit(SEP)))
-    n = F.size(seq)
-    return base.select(
-        key,
-        F.concat(seq, F.array_repeat(F.lit(PAD), F.lit(max_length) - n)).alias("input_ids"),
-        F.concat(F.array_repeat(F.lit(1), n), F.array_repeat(F.lit(0), F.lit(max_length) - n))
-        .alias("attention_mask"),
-        n.cast("int").alias("n_tokens"),
-    )
-
-
-def sentencepiece_ids(text: F.Column | str, model_file: str, max_pieces: int) -> F.Column:
-    """Subword ids of a text from a SentencePiece model file readable on every executor.
-
-    An iterator Pandas UDF loads the model once per task and encodes whole Arrow batches;
-    the ids are cut to ``max_pieces``.
-    """
-    @pandas_udf("array<int>")
-    def encode_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        import sentencepiece as spm
-        proc = spm.SentencePieceProcessor(model_file=model_file)
-        for texts in batches:
-            ids = proc.encode(texts.fillna("").tolist())
-            yield pd.Series([row[:max_pieces] for row in ids])
-
-    return encode_batches(F.col(text) if isinstance(text, str) else text)
-
-
-def pad_ids(ids: F.Column | str, max_length: int, bos: int, eos: int, pad: int = PAD
-            ) -> tuple[F.Column, F.Column]:
-    """[bos] ids [eos] padded with ``pad`` to ``max_length``, and the attention mask."""
-    body = F.slice(F.col(ids) if isinstance(ids, str) else ids, 1, max_length - 2)
-    seq = F.concat(F.array(F.lit(bos)), body, F.array(F.lit(eos)))
-    n = F.size(seq)
-    return (F.concat(seq, F.array_repeat(F.lit(pad), F.lit(max_length) - n)),
-            F.concat(F.array_repeat(F.lit(1), n), F.array_repeat(F.lit(0), F.lit(max_length) - n)))
-
-
-def encode_subwords(df: DataFrame, key: str, text_col: str, model_file: str,
-                    max_length: int = 128, bos: int = CLS, eos: int = SEP) -> DataFrame:
-    """Per row: subword ids framed by ``bos``/``eos``, padded to ``max_length``, and the mask."""
-    ids = sentencepiece_ids(text_col, model_file, max_length - 2)
-    staged = df.select(key, ids.alias("_ids"))
-    input_ids, mask = pad_ids("_ids", max_length, bos, eos)
-    return staged.select(key, input_ids.alias("input_ids"), mask.alias("attention_mask"),
-                         (F.size("_ids") + 2).cast("int").alias("n_tokens"))
+def encode(df: DataFrame, text_col: str, max_length: int = 128, word_ids: int = 1 << 20) -> DataFrame:
+    """``df`` with ``input_ids``, ``attention_mask`` and ``n_tokens``: start marker, one of
+    ``word_ids`` ids per word, end marker, cut to ``max_length`` and padded to it."""
+    ids = F.transform(F.slice(words(text_col), 1, max_length - 2),
+                      lambda w: (F.pmod(F.xxhash64(w), F.lit(word_ids)) + FIRST_WORD_ID).cast("int"))
+    marked = df.withColumn("_ids", F.concat(F.array(F.lit(CLS)), ids, F.array(F.lit(SEP))))
+    padding = F.lit(max_length) - F.size("_ids")
+    return marked.select(
+        *df.columns, F.concat("_ids", F.array_repeat(F.lit(PAD), padding)).alias("input_ids"),
+        F.concat(F.transform("_ids", lambda _: F.lit(1)), F.array_repeat(F.lit(0), padding)).alias("attention_mask"),
+        F.size("_ids").alias("n_tokens"))

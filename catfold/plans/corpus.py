@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from catfold.functions.labels import decode_label, encode_label
 from catfold.functions.scores import multi_hot
-from catfold.functions.text import clean_text, strip_whitespace
+from catfold.functions.text import clean_text
 from catfold.operators import corpus as cp
 from catfold.operators.accounts import latest_profile
 from catfold.operators.dedupe import keep_first, top_k
+from catfold.operators.requests import ReplyStore
 from catfold.session import run_dir
 from catfold.sources.files import read_corpus_csv, write_corpus_csv
 from catfold.sources.tables import read_table, read_taxonomy
@@ -64,12 +65,44 @@ def label_source_agreement(spark: SparkSession, root: str) -> DataFrame:
         .withColumn("share", F.col("agree") / F.col("n")))
 
 
+# ------------------------------------------------------------------ stored answers
+
+def _after(table: DataFrame, column: str) -> F.Column:
+    """``requested_at`` of a stored answer, made later than every time in the table."""
+    last = table.agg(F.max(column)).first()[0]
+    asked = F.col("requested_at")
+    return asked if last is None else F.greatest(asked, F.lit(last) + F.expr("interval 1 microsecond"))
+
+
+def label_replies(spark: SparkSession, root: str, annotations: str | None = None) -> DataFrame:
+    """Annotator replies, with those of the reply store ``annotations`` as the latest ones."""
+    table = read_table(spark, root, "label_replies")
+    if annotations is None:
+        return table
+    stored = ReplyStore(spark, annotations).read().select(
+        F.shiftrightunsigned(F.xxhash64("key", "requested_at"), 1).alias("reply_id"), F.col("key").alias("media_id"),
+        F.lit(None).cast("string").alias("acnt_id"), "reply", "error", F.lit("reply store").alias("model_nm"),
+        _after(table, "requested_at").alias("requested_at"))
+    return table.unionByName(stored)
+
+
+def spell_corrections(spark: SparkSession, root: str, corrections: str | None = None) -> DataFrame:
+    """Spell corrections, with the usable ones of the reply store ``corrections`` as the latest."""
+    table = read_table(spark, root, "spell_corrections")
+    if corrections is None:
+        return table
+    stored = ReplyStore(spark, corrections).read().where(cp.usable_reply()).select(
+        F.col("key").alias("media_id"), F.col("reply").alias("corrected_text"),
+        _after(table, "checked_at").alias("checked_at"))
+    return table.unionByName(stored)
+
+
 # ------------------------------------------------------------------ labelled corpus
 
-def corpus_frame(spark: SparkSession, root: str) -> DataFrame:
+def corpus_frame(spark: SparkSession, root: str, annotations: str | None = None) -> DataFrame:
     """The labelled corpus as a plan (see ``build_label_corpus``)."""
     tax = read_taxonomy(spark, root)
-    replies = read_table(spark, root, "label_replies")
+    replies = label_replies(spark, root, annotations)
     reviews = read_table(spark, root, "label_reviews")
     asked = replies.select("media_id").unionByName(reviews.select("media_id")).distinct()
     posts = (read_table(spark, root, "ig_media").where(F.col("media_cn").isNotNull())
@@ -151,9 +184,9 @@ def _post_captions(spark: SparkSession, root: str) -> DataFrame:
     return posts.select("media_id", clean_text("media_cn").alias("media_cn_cleaned"))
 
 
-def corrected_captions(spark: SparkSession, root: str) -> DataFrame:
+def corrected_captions(spark: SparkSession, root: str, corrections: str | None = None) -> DataFrame:
     """Per corrected post: the correction unless missing or empty, else the cleaned caption."""
-    corr = read_table(spark, root, "spell_corrections")
+    corr = spell_corrections(spark, root, corrections)
     last = keep_first(corr, ["media_id"], [F.desc("checked_at"), F.desc_nulls_last("corrected_text")])
     j = last.join(_post_captions(spark, root), "media_id")
     used = F.col("corrected_text").isNotNull() & (F.col("corrected_text") != "")
@@ -173,13 +206,14 @@ def corrected_caption_join(spark: SparkSession, root: str) -> DataFrame:
         "media_cn_cleaned", "media_id", "corrected_text")
 
 
-def training_frame(spark: SparkSession, root: str, materialize: bool = False) -> DataFrame:
+def training_frame(spark: SparkSession, root: str, materialize: bool = False,
+                   annotations: str | None = None, corrections: str | None = None) -> DataFrame:
     """The corpus with each post's preferred text: the non-empty spell correction, else the
     cleaned caption. Every training set is a projection of this frame. With
     ``materialize`` it is checkpointed, so jobs that read it several times compute it once."""
-    corr = corrected_captions(spark, root).where("used_correction").select(
+    corr = corrected_captions(spark, root, corrections).where("used_correction").select(
         "media_id", F.col("text").alias("_corrected"))
-    frame = corpus_frame(spark, root).join(corr, "media_id", "left").withColumn(
+    frame = corpus_frame(spark, root, annotations).join(corr, "media_id", "left").withColumn(
         "text", F.coalesce("_corrected", "media_cn_cleaned")).drop("_corrected")
     return frame.checkpoint(eager=True) if materialize else frame
 
@@ -194,9 +228,11 @@ def multilabel_training_set(spark: SparkSession, root: str) -> DataFrame:
     return _multilabel(training_frame(spark, root), read_taxonomy(spark, root).labels)
 
 
-def three_field_training_set(spark: SparkSession, root: str) -> DataFrame:
-    """Three-field training rows: cleaned name and bio, preferred caption text, labels."""
-    return training_frame(spark, root).select(
+def three_field_training_set(spark: SparkSession, root: str, annotations: str | None = None,
+                             corrections: str | None = None) -> DataFrame:
+    """Three-field training rows: cleaned name and bio, preferred caption text, labels. Answers
+    in the given reply stores count with those of the tables."""
+    return training_frame(spark, root, annotations=annotations, corrections=corrections).select(
         "media_id", "acnt_sub_nm_cleaned", "intro_txt_cleaned", "text",
         F.col("revised_label").alias("single_label"), "label_id", "label_list")
 
@@ -250,18 +286,18 @@ def corpus_csv_export(spark: SparkSession, root: str, out: str | None = None) ->
 
 # ------------------------------------------------------------------ annotation requests
 
-def annotation_backlog(spark: SparkSession, root: str) -> DataFrame:
+def annotation_backlog(spark: SparkSession, root: str, annotations: str | None = None) -> DataFrame:
     """Distinct-caption posts without a usable annotator reply, with the number of attempts.
 
     A reply is usable when it has no error and is not blank; 'Unknown' counts as done.
-    Rerunning after new replies arrive removes exactly the answered posts.
+    New replies, in the table or in the reply store ``annotations``, remove exactly the
+    answered posts.
     """
-    replies = read_table(spark, root, "label_replies")
+    replies = label_replies(spark, root, annotations)
     posts = (read_table(spark, root, "ig_media").where(F.col("media_cn").isNotNull())
              .select("media_id", "acnt_id", "media_cn", "collected_at", "year", "week"))
     cand = cp.distinct_captions(cp.latest_posts(posts))
-    done = replies.where(F.col("error").isNull() & F.col("reply").isNotNull()
-                         & (strip_whitespace("reply") != "")).select("media_id")
+    done = replies.where(cp.usable_reply()).select("media_id")
     attempts = replies.groupBy("media_id").agg(F.count(F.lit(1)).alias("attempts"))
     return (cand.join(done, "media_id", "left_anti").join(attempts, "media_id", "left")
             .select("media_id", "acnt_id", clean_text("media_cn").alias("media_cn_cleaned"),
@@ -280,21 +316,19 @@ AUGMENTATION_TEMPLATE = (
 )
 
 
-def labelling_prompts(spark: SparkSession, root: str) -> DataFrame:
+def labelling_prompts(spark: SparkSession, root: str, annotations: str | None = None) -> DataFrame:
     """One annotation request per backlog post with its cleaned name, bio and caption and the
     allowed categories."""
     tax = read_taxonomy(spark, root)
     prof = latest_profile(read_table(spark, root, "ig_profiles")).select(
         "acnt_id", clean_text("acnt_sub_nm").alias("_name"), clean_text("intro_txt").alias("_bio"))
-    b = annotation_backlog(spark, root).join(prof, "acnt_id", "left")
+    b = annotation_backlog(spark, root, annotations).join(prof, "acnt_id", "left")
     prompt = F.format_string(LABELLING_TEMPLATE, F.lit(", ".join(tax.labels)),
                              F.coalesce("_name", F.lit("")), F.coalesce("_bio", F.lit("")),
                              F.col("media_cn_cleaned"))
     return b.select("media_id", prompt.alias("prompt"))
 
 
-
-
 def augmentation_prompts(spark: SparkSession, root: str) -> DataFrame:
     """One generation request per short class: its deficit and example captions as lines."""
     deficits = class_deficits(spark, root)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catfold.operators import accounts as acc
-from catfold.operators.predictions import post_predictions
+from catfold.operators.predictions import post_labels, post_predictions
 from catfold.sources.tables import iso_week, read_table, read_taxonomy, resolve_as_of
 
 Week = tuple[int, int]
@@ -39,14 +39,18 @@ def week_inputs(spark: SparkSession, root: str, as_of: dt.date | str | None = No
 def three_field_predictions(spark: SparkSession, root: str, model_nm: str = "three_field",
                             posts: DataFrame | None = None) -> DataFrame:
     """One prediction per post of the chosen stored model. With ``posts``, score rows are
-    first cut to those posts (a semi join on media_id), so a weekly job shuffles only its
-    week's scores instead of the whole score history; the choice per post is unchanged."""
+    first cut to those posts (a semi join on media_id); the choice per post is unchanged."""
     scores = read_table(spark, root, "model_scores")
     if posts is not None:
         scores = scores.join(posts.select("media_id"), "media_id", "left_semi")
     return post_predictions(scores, read_taxonomy(spark, root), model_nm)
 
 
+def three_field_labels(spark: SparkSession, root: str, model_nm: str = "three_field") -> DataFrame:
+    """Each post's predicted label, which is all that votes need."""
+    return post_labels(read_table(spark, root, "model_scores"), read_taxonomy(spark, root), model_nm)
+
+
 def _spread(df: DataFrame, weeks: Sequence[Week], keys: list[str], agg: Column) -> DataFrame:
     """Rows with a NULL week (database rows, which join every week) are repeated for each
     requested week, then rows are combined per (year, week, keys). Only pre-aggregated
@@ -59,8 +63,7 @@ def _spread(df: DataFrame, weeks: Sequence[Week], keys: list[str], agg: Column)
             .groupBy(*BY_WEEK, *keys).agg(agg))
 
 
-def rollup_weeks(spark: SparkSession, root: str, weeks: Sequence[Week],
-                 predictions: DataFrame | None = None) -> DataFrame:
+def rollup_weeks(spark: SparkSession, root: str, weeks: Sequence[Week]) -> DataFrame:
     """Account roll-up for several ISO weeks in one plan, keyed by (year, week, acnt_id).
 
     Each week's lake rows combine with the whole database tables. Lake and database rows
@@ -80,7 +83,7 @@ def rollup_weeks(spark: SparkSession, root: str, weeks: Sequence[Week],
             .unionByName(read_table(spark, root, "conn_media").select(
                 *no_week, F.col("acnt_id").cast("string").alias("acnt_id"), "media_id", "media_cn"))
             .where(F.col("acnt_id").isNotNull()))
-    preds = predictions if predictions is not None else three_field_predictions(spark, root, posts=post)
+    preds = three_field_labels(spark, root)
 
     handles = _spread(acc.handle_factor(prof, BY_WEEK), weeks, ["acnt_id", "acnt_nm"],
                       F.sum("profile_rows").alias("profile_rows"))

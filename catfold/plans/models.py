@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catfold.functions.labels import decode_label
-from catfold.functions.scores import average_logits, multi_hot, top_index
+from catfold.functions.scores import average_logits, multi_hot, softmax, top_index
 from catfold.functions.text import model_input
 from catfold.operators import corpus as cp
 from catfold.operators import models as ml
 from catfold.operators import tokens as tk
-from catfold.operators.accounts import usable_pairs
+from catfold.operators.accounts import rollup_from_votes, usable_pairs
+from catfold.plans import weekly
 from catfold.plans.corpus import split_frame, training_frame
 from catfold.plans.inputs import week_inputs
 from catfold.session import run_dir
@@ -45,19 +47,25 @@ def caption_rows(spark: SparkSession, root: str) -> DataFrame:
         "media_id", "label_id", "text", "split").checkpoint(eager=True)
 
 
+def fit_and_save(rows: DataFrame, text_col: str, labels: Sequence[str], out: str,
+                 learner: ml.Learner = ml.DEFAULT_LEARNER) -> ml.TextClassifier:
+    """Fit a classifier on the train rows and save it with the taxonomy under ``out``."""
+    model = ml.fit_classifier(rows.where("split = 'train'"), text_col, "label_id", len(labels), learner)
+    ml.ClassifierBundle(model, labels, text_col).save(rows.sparkSession, out)
+    return model
+
+
 def train_and_evaluate(spark: SparkSession, root: str, out: str | None = None,
                        learner: ml.Learner = ml.DEFAULT_LEARNER) -> DataFrame:
     """Train the three-field and caption-only classifiers on the train split, save both with
     the taxonomy under ``out``, and report held-out accuracy of each and of the ensemble
     that averages their logits."""
     out = out or run_dir(spark, "models")
-    tax = read_taxonomy(spark, root)
+    labels = read_taxonomy(spark, root).labels
     rows = three_field_rows(spark, root)
-    train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
-    m3 = ml.fit_classifier(train, "model_input", "label_id", len(tax), learner)
-    mc = ml.fit_classifier(train, "text", "label_id", len(tax), learner)
-    ml.ClassifierBundle(m3, tax.labels, "model_input").save(spark, f"{out}/{THREE_FIELD}")
-    ml.ClassifierBundle(mc, tax.labels, "text").save(spark, f"{out}/{CAPTION_ONLY}")
+    test = rows.where("split = 'test'")
+    m3 = fit_and_save(rows, "model_input", labels, f"{out}/{THREE_FIELD}", learner)
+    mc = fit_and_save(rows, "text", labels, f"{out}/{CAPTION_ONLY}", learner)
     scored = ml.logits(mc, ml.logits(m3, test, "_l3"), "_lc").withColumn(
         "_avg", average_logits("_l3", "_lc"))
     per_model = scored.select("label_id", F.explode(F.array(
@@ -70,30 +78,19 @@ def train_and_evaluate(spark: SparkSession, root: str, out: str | None = None,
         F.avg((F.col("m.idx") == F.col("label_id")).cast("double")).alias("accuracy"))
 
 
-def _majority(train: DataFrame, test: DataFrame, label_col: str = "label_id") -> DataFrame:
-    """Share of test rows carrying the train split's most frequent label (ties: smallest)."""
-    top = (train.groupBy(label_col).agg(F.count(F.lit(1)).alias("n"))
-           .orderBy(F.desc("n"), F.asc(label_col)).limit(1).select(F.col(label_col).alias("_major")))
-    return test.join(F.broadcast(top), how="left").agg(
-        F.avg((F.col(label_col) == F.col("_major")).cast("double")).alias("majority_accuracy"))
-
-
 def train_caption_classifier(spark: SparkSession, root: str, out: str | None = None,
                              learner: ml.Learner = ml.DEFAULT_LEARNER) -> DataFrame:
     """Train a caption classifier on the train split, save it, and compare its held-out
-    accuracy with the majority-class baseline."""
-    out = out or run_dir(spark, "caption_model")
-    tax = read_taxonomy(spark, root)
+    accuracy with always answering the train split's most frequent label (ties: the smallest)."""
     rows = caption_rows(spark, root)
-    train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
-    model = ml.fit_classifier(train, "text", "label_id", len(tax), learner)
-    ml.ClassifierBundle(model, tax.labels, "text").save(spark, out)
-    pred = ml.logits(model, test, "_l").select("label_id", top_index("_l").alias("idx"))
-    acc = pred.agg(F.count(F.lit(1)).alias("n_test"),
-                   F.avg((F.col("idx") == F.col("label_id")).cast("double")).alias("accuracy"))
-    n_train = train.agg(F.count(F.lit(1)).alias("n_train"))
-    return (n_train.join(acc, how="inner").join(_majority(train, test), how="inner")
-            .select("n_train", "n_test", "accuracy", "majority_accuracy"))
+    model = fit_and_save(rows, "text", read_taxonomy(spark, root).labels, out or run_dir(spark, "caption_model"), learner)
+    counts = rows.where("split = 'train'").groupBy("label_id").count().collect()  # a row per class
+    most = min(counts, key=lambda r: (-r["count"], r["label_id"]), default={"label_id": None})["label_id"]
+    share = lambda hit: F.avg(hit.cast("double"))
+    return ml.logits(model, rows.where("split = 'test'"), "_l").agg(
+        F.lit(sum(r["count"] for r in counts)).cast("long").alias("n_train"), F.count("*").alias("n_test"),
+        share(top_index("_l") == F.col("label_id")).alias("accuracy"),
+        share(F.col("label_id") == F.lit(most)).alias("majority_accuracy"))
 
 
 def model_selection(spark: SparkSession, root: str, out: str | None = None,
@@ -107,8 +104,7 @@ def model_selection(spark: SparkSession, root: str, out: str | None = None,
     fit_rows, valid = parts.where(F.col("split") == "train"), parts.where(F.col("split") == "test")
     results = []
     models = []
-    for learner in candidates:
-        m = ml.fit_classifier(fit_rows, "text", "label_id", len(tax), learner)
+    for learner, m in zip(candidates, ml.fit_candidates(fit_rows, "text", "label_id", len(tax), candidates)):
         acc = (ml.logits(m, valid, "_l").select(
             F.avg((top_index("_l") == F.col("label_id")).cast("double")).alias("a")).collect()[0]["a"])
         results.append((learner.name, float(acc or 0.0)))
@@ -197,41 +193,62 @@ def model_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> D
     ).withColumn("labels", F.lit(len(loaded.labels)).cast("int"))
 
 
-def batch_scoring(spark: SparkSession, root: str, as_of: dt.date | str | None = None,
-                  model: str | None = None, out: str | None = None) -> DataFrame:
-    """Score every usable pair of one week with a saved three-field classifier and write
-    the scores as a table. Without ``model``, the classifier is trained first
-    (``train_and_evaluate``) and saved under a fresh folder; it is loaded once per run."""
+def saved_model(spark: SparkSession, root: str, model: str | None = None) -> ml.ClassifierBundle:
+    """The three-field classifier saved at ``model``. Without a path it is trained and saved
+    first, as a first run has to."""
     if model is None:
-        models = run_dir(spark, "models")
-        train_and_evaluate(spark, root, out=models).collect()
-        model = f"{models}/{THREE_FIELD}"
-    bundle = ml.ClassifierBundle.load(spark, model)
-    profiles, posts = week_inputs(spark, root, as_of)
-    pairs = usable_pairs(profiles, posts).select(
-        "acnt_id", "media_id",
+        model = run_dir(spark, THREE_FIELD)
+        fit_and_save(three_field_rows(spark, root), "model_input", read_taxonomy(spark, root).labels, model)
+    return ml.ClassifierBundle.load(spark, model)
+
+
+def write_week_scores(spark: SparkSession, root: str, bundle: ml.ClassifierBundle, as_of: dt.date | str | None,
+                      out: str) -> DataFrame:
+    """Score every usable pair of the week and write the scores in the layout of
+    ``model_scores``, with the handle of each pair's profile beside it."""
+    pairs = usable_pairs(*week_inputs(spark, root, as_of)).select(
+        "acnt_id", "acnt_nm", "media_id",
         model_input("acnt_sub_nm_cleaned", "intro_txt_cleaned", "media_cn_cleaned").alias(bundle.text_col))
-    scored = bundle.predict(pairs)
-    idx = top_index("probabilities")
-    result = scored.select("acnt_id", "media_id", "probabilities", idx.alias("top_label_idx"),
-                           decode_label(idx, bundle.labels).alias("top_label"))
-    out = out or run_dir(spark, "batch_scores")
-    result.write.mode("errorifexists").parquet(out)
+    ml.logits(bundle.model, pairs).select(
+        "media_id", "acnt_id", F.lit(THREE_FIELD).alias("model_nm"), "logits",
+        F.current_timestamp().alias("scored_at"), "acnt_nm").write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
-def tokenize_corpus(spark: SparkSession, root: str, max_length: int = 128,
-                    vocab_size: int = 30000, model_file: str | None = None) -> DataFrame:
+def batch_scoring(spark: SparkSession, root: str, as_of: dt.date | str | None = None,
+                  model: str | None = None, out: str | None = None) -> DataFrame:
+    """Score every usable pair of one week with a saved three-field classifier (see
+    ``saved_model``) and write the scores as a table; returns their probabilities and top label."""
+    bundle = saved_model(spark, root, model)
+    scores = write_week_scores(spark, root, bundle, as_of, out or run_dir(spark, "batch_scores"))
+    found = scores.select("acnt_id", "media_id", softmax("logits").alias("probabilities"))
+    return found.withColumn("top_label_idx", top_index("probabilities")).withColumn(
+        "top_label", decode_label("top_label_idx", bundle.labels))
+
+
+def fresh_score_refresh(spark: SparkSession, root: str, as_of: dt.date | str | None = None,
+                        run_ts: dt.datetime | None = None, model: str | None = None,
+                        table: str | None = None) -> DataFrame:
+    """The weekly refresh with fresh scores: every usable pair of the week is scored with the
+    saved classifier and votes for its top label, so posts without a stored score count too.
+    Ranking, defaults, member fields and the upsert are those of the weekly refresh."""
+    day = weekly.resolve_as_of(spark, root, as_of)
+    bundle = saved_model(spark, root, model)
+    scores = write_week_scores(spark, root, bundle, day, run_dir(spark, "week_scores"))
+    votes = (scores.where("acnt_nm is not null")
+             .groupBy("acnt_id", "acnt_nm", decode_label(top_index("logits"), bundle.labels).alias("label"))
+             .agg(F.count("*").alias("votes")))
+    profiles, posts = week_inputs(spark, root, day)
+    rolled = rollup_from_votes(votes, posts.select("acnt_id").distinct(),
+                               profiles.groupBy("acnt_id").agg(F.min("acnt_nm").alias("acnt_nm")))
+    rows = weekly.member_rows(spark, root, rolled, run_ts or weekly.default_run_ts(day))
+    return weekly.upsert_categories(spark, root, rows, table).where("action != 'unchanged'")
+
+
+def tokenize_corpus(spark: SparkSession, root: str, max_length: int = 128) -> DataFrame:
     """Token ids and attention masks of every training text, padded to ``max_length``
-    (128 or 512). By default the vocabulary is learned from the train split with Spark;
-    with ``model_file`` (a SentencePiece model readable by every executor) the texts are
-    split into that model's subwords instead."""
+    (128 or 512)."""
     if max_length not in (128, 512):
         raise ValueError("max_length must be 128 or 512")
-    rows = three_field_rows(spark, root)
-    if model_file is not None:
-        enc = tk.encode_subwords(rows, "media_id", "text", model_file, max_length)
-    else:
-        vocab = tk.build_vocabulary(rows.where(F.col("split") == "train"), "text", vocab_size)
-        enc = tk.encode(rows, "media_id", "text", vocab, max_length)
-    return rows.select("media_id", "label_id", "split").join(enc, "media_id")
+    rows = split_frame(training_frame(spark, root)).select("media_id", "label_id", "split", "text")
+    return tk.encode(rows, "text", max_length).drop("text")

@@ -15,6 +15,7 @@ from catfold.operators.members import attach_directory, lookup_members, member_d
 from catfold.operators.upsert import ACTION, merge_actions, merge_rows, with_actions
 from catfold.plans.inputs import (
     rollup_weeks,
+    three_field_labels,
     three_field_predictions,
     week_inputs,
 )
@@ -140,7 +141,7 @@ def classify_week_posts(spark: SparkSession, root: str, as_of: AsOf = None,
 def account_label_votes(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Votes per (acnt_id, acnt_nm, label) from the week's usable scored pairs."""
     profiles, posts = week_inputs(spark, root, as_of)
-    return acc.label_votes(profiles, posts, three_field_predictions(spark, root, posts=posts))
+    return acc.label_votes(profiles, posts, three_field_labels(spark, root))
 
 
 def main_category(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
@@ -165,14 +166,14 @@ def account_category_rollup(spark: SparkSession, root: str, as_of: AsOf = None)
 def unlabelled_accounts(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Accounts of the week without a vote and why ('no_post' or 'no_vote')."""
     profiles, posts = week_inputs(spark, root, as_of)
-    voted = acc.label_votes(profiles, posts, three_field_predictions(spark, root, posts=posts)).select("acnt_id")
+    voted = acc.label_votes(profiles, posts, three_field_labels(spark, root)).select("acnt_id")
     return acc.unlabelled_accounts(profiles, posts, voted.distinct())
 
 
 def fallback_accounts(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Accounts with posts but no vote, given the default category."""
     profiles, posts = week_inputs(spark, root, as_of)
-    voted = acc.label_votes(profiles, posts, three_field_predictions(spark, root, posts=posts)).select("acnt_id")
+    voted = acc.label_votes(profiles, posts, three_field_labels(spark, root)).select("acnt_id")
     return acc.fallback_accounts(profiles, posts, voted.distinct())
 
 
@@ -187,14 +188,18 @@ def predictions_with_members(spark: SparkSession, root: str, as_of: AsOf = None)
 
 # ---------------------------------------------------------------- category table upserts
 
+def member_rows(spark: SparkSession, root: str, rolled: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Rows of the category table: a roll-up with member fields, stamped with ``run_ts``."""
+    return lookup_members(rolled, read_table(spark, root, "members")).select(
+        *CATEGORY_COLUMNS[:-1], F.lit(run_ts).cast("timestamp").alias("updated_at"))
+
+
 def category_rows(spark: SparkSession, root: str, day: dt.date, run_ts: dt.datetime) -> DataFrame:
-    """The refresh rows of one week: roll-up plus member fields, stamped with ``run_ts``."""
-    rolled = rollup_weeks(spark, root, [iso_week(day)]).drop("year", "week")
-    with_members = lookup_members(rolled, read_table(spark, root, "members"))
-    return with_members.select(*CATEGORY_COLUMNS[:-1], F.lit(run_ts).cast("timestamp").alias("updated_at"))
+    """The refresh rows of one week, voted by the stored scores."""
+    return member_rows(spark, root, rollup_weeks(spark, root, [iso_week(day)]).drop("year", "week"), run_ts)
 
 
-def _default_run_ts(day: dt.date) -> dt.datetime:
+def default_run_ts(day: dt.date) -> dt.datetime:
     return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
 
 
@@ -233,7 +238,7 @@ def category_upsert(spark: SparkSession, root: str, as_of: AsOf = None,
     new version (all or nothing) and returned with an ``action`` column per row.
     """
     day = resolve_as_of(spark, root, as_of)
-    return upsert_categories(spark, root, category_rows(spark, root, day, run_ts or _default_run_ts(day)), table)
+    return upsert_categories(spark, root, category_rows(spark, root, day, run_ts or default_run_ts(day)), table)
 
 
 def weekly_category_refresh(spark: SparkSession, root: str, as_of: AsOf = None,
@@ -250,7 +255,7 @@ def refresh_database_table(spark: SparkSession, root: str, url: str, target: str
     """The weekly refresh published to a database table instead of a Parquet table: the
     week's rows are merged by acnt_id in one transaction (see ``catfold.sources.jdbc``)."""
     day = resolve_as_of(spark, root, as_of)
-    rows = category_rows(spark, root, day, run_ts or _default_run_ts(day))
+    rows = category_rows(spark, root, day, run_ts or default_run_ts(day))
     return merge_into(spark, rows, url, target, "acnt_id", properties)
 
 
@@ -258,7 +263,7 @@ def connection_category_mix(spark: SparkSession, root: str, as_of: AsOf = None,
                             run_ts: dt.datetime | None = None) -> DataFrame:
     """Refreshed accounts per (is_connected, main_category)."""
     day = resolve_as_of(spark, root, as_of)
-    rows = category_rows(spark, root, day, run_ts or _default_run_ts(day))
+    rows = category_rows(spark, root, day, run_ts or default_run_ts(day))
     return rows.groupBy("is_connected", "main_category").agg(F.count(F.lit(1)).alias("accounts"))
 
 
@@ -268,7 +273,7 @@ def weekly_category_rows(spark: SparkSession, root: str, weeks: list[tuple[int,
     rolled = rollup_weeks(spark, root, weeks)
     with_members = lookup_members(rolled, read_table(spark, root, "members"))
     stamps = F.create_map(*[v for y, w in weeks for v in (
-        F.lit(y * 100 + w), F.lit(_default_run_ts(week_monday(y, w))).cast("timestamp"))])
+        F.lit(y * 100 + w), F.lit(default_run_ts(week_monday(y, w))).cast("timestamp"))])
     return with_members.select("year", "week", *CATEGORY_COLUMNS[:-1],
                                F.element_at(stamps, F.col("year") * 100 + F.col("week")).alias("updated_at"))
 

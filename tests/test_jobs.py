@@ -2,15 +2,17 @@
 
 import datetime as dt
 import json
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from catfold.operators.requests import ReplyStore, run_requests
 from catfold.operators.upsert import merge_actions, merge_rows
-from catfold.plans import corpus, models, posts, weekly
+from catfold.plans import corpus, external, models, posts, weekly
 from catfold.sources.schemas import CATEGORY_COLUMNS
 from catfold.sources.store import VersionedTable
-from catfold.sources.tables import read_table, snapshot_weeks
+from catfold.sources.tables import read_table, read_taxonomy, snapshot_weeks
 from catfold.streaming import jobs as streaming
 
 
@@ -125,25 +127,93 @@ def test_approximate_quantiles_rank_error(spark, small):
         assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
 
 
-def _flaky(prompt: str) -> str:
-    if prompt.endswith("7"):
-        raise RuntimeError("made-up service failure")
-    return prompt.upper()
+def _requests(spark, prompts):
+    return spark.createDataFrame([(f"k{i}", p) for i, p in enumerate(prompts)], "key string, prompt string")
 
 
-def _always(prompt: str) -> str:
-    return prompt.upper()
+def test_requests_ask_each_key_until_it_is_answered(spark, scratch):
+    """Prompts and the failing service are made up for the test."""
+    def flaky(prompt):
+        if prompt.endswith("7"):
+            raise RuntimeError("x" * 2000)
+        return " " if prompt.endswith("8") else prompt.upper()
 
+    store = ReplyStore(spark, scratch)
+    first = run_requests(spark, _requests(spark, [f"prompt {i}" for i in range(40)]), "key", "prompt", flaky, store)
+    assert first.count() == 40
+    errors = [r["error"] for r in first.where("error is not null").collect()]
+    assert len(errors) == 4 and all(len(e) > 2000 for e in errors)
+    # Other prompts for the same keys: only the eight without an answer are asked.
+    second = run_requests(spark, _requests(spark, [f"changed {i}" for i in range(40)]), "key", "prompt", str.upper, store)
+    assert second.count() == 48 and store.answered().count() == 40
+    assert run_requests(spark, _requests(spark, ["x"] * 40), "key", "prompt", str.upper, store).count() == 48
+
+
+def test_killed_run_keeps_its_replies(spark, scratch):
+    """A made-up service that takes its whole process down at one prompt."""
+    def deadly(prompt):
+        if prompt == "stop":
+            os._exit(1)
+        return prompt.upper()
 
-def test_request_runner_resumes_only_missing(spark, scratch):
-    # Prompts and the failing service are made up for the test.
-    reqs = spark.createDataFrame([(f"k{i}", f"prompt {i}") for i in range(40)], "key string, prompt string")
     store = ReplyStore(spark, scratch)
-    first = run_requests(spark, reqs, "key", "prompt", _flaky, store, chunk_size=10)
-    assert first.count() == 40 and first.where("error IS NOT NULL").count() == 4
-    second = run_requests(spark, reqs, "key", "prompt", _always, store, chunk_size=10)
-    assert second.count() == 44
-    assert store.answered().count() == 40
+    requests = _requests(spark, [f"prompt {i}" for i in range(20)] + ["stop"])
+    with pytest.raises(Exception):
+        run_requests(spark, requests, "key", "prompt", deadly, store, parallelism=1)
+    kept = store.answered().count()
+    assert store.read().count() == kept
+    after = run_requests(spark, requests, "key", "prompt", str.upper, store, parallelism=1)
+    assert after.count() == 21 and store.answered().count() == 21
+
+
+def test_short_replies_are_made_up_for(spark, small, scratch):
+    """Generators made up for the test: one line at a time, too many lines, and none at all."""
+    want = {r["label_id"]: r["deficit"] for r in corpus.class_deficits(spark, small).collect()}
+    counts = lambda df: {r["label_id"]: r["count"] for r in df.groupBy("label_id").count().collect()}
+    sparse = lambda prompt: "- line\n\n-\n" if "0 new" in prompt else "\n".join(["- line"] * 30)
+    assert counts(external.synthetic_topup(spark, small, sparse, f"{scratch}/a")) == want
+    assert counts(external.synthetic_topup(spark, small, lambda p: "- x\n" * 700, f"{scratch}/b")) == want
+    none = external.synthetic_topup(spark, small, lambda p: " ", f"{scratch}/c")
+    short = external.topup_shortfall(corpus.class_deficits(spark, small), none)
+    assert none.count() == 0 and {r["label_id"]: r["deficit"] for r in short.collect()} == want
+
+
+def _majority_share(spark, root):
+    """Share of test rows with the train rows' most common label."""
+    rows = corpus.split_frame(corpus.training_frame(spark, root)).select("split", "label_id").collect()
+    train = [r["label_id"] for r in rows if r["split"] == "train"]
+    test = [r["label_id"] for r in rows if r["split"] == "test"]
+    most = min(set(train), key=lambda label: (-train.count(label), label))
+    return len(test), test.count(most) / len(test)
+
+
+def test_each_trained_model_beats_the_majority(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    n, share = _majority_share(spark, root)
+    results = {r["model"]: r for r in models.train_and_evaluate(spark, root).collect()}
+    assert set(results) == {"three_field", "caption_only", "ensemble"}
+    assert all(r["n"] == n and r["accuracy"] > share for r in results.values())
+    multi = models.train_multilabel_classifier(spark, root).first()
+    assert multi["n_test"] > 0 and 0 <= multi["exact_match"] <= 1 and multi["first_choice_hit"] > share
+
+
+def test_fresh_scores_let_new_posts_vote(spark, small, scratch):
+    """With no stored score at all, accounts are still categorised, and twice the same."""
+    model = f"{scratch}/model"
+    models.fit_and_save(models.three_field_rows(spark, small), "model_input", read_taxonomy(spark, small).labels, model)
+    first = models.fresh_score_refresh(spark, small, model=model, table=f"{scratch}/t")
+    voting = {r["acnt_id"] for r in weekly.usable_post_pairs(spark, small).where("acnt_nm is not null").collect()}
+    assert {r["acnt_id"] for r in first.where("top_3_category is not null").collect()} == voting
+    stored = {r["acnt_id"] for r in weekly.account_label_votes(spark, small).collect()}
+    assert stored < voting
+    again = models.fresh_score_refresh(spark, small, model=model, table=f"{scratch}/t")
+    assert _sorted(first.drop("action")) == _sorted(again.drop("action"))
+
+
+def test_roll_up_shuffles_no_logits(spark, small):
+    plan = weekly.account_category_rollup(spark, small)._jdf.queryExecution().executedPlan().toString()
+    logits = [line for line in plan.splitlines() if "logits" in line]
+    assert logits and all(any(step in line for step in ("FileScan", "Filter", "Project")) for line in logits)
 
 
 def test_models_beat_majority_and_round_trip(spark, data_dir):

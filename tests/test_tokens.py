@@ -1,39 +1,16 @@
-import os
-import tempfile
-
 from catfold.operators import tokens as tk
 
 
-def test_vocabulary_encoding(spark):
-    # Short made-up texts for the test.
-    df = spark.createDataFrame([("a", "b a a c"), ("b", ""), ("c", "z " * 200)], "k string, t string")
-    vocab = tk.build_vocabulary(df, "t", vocab_size=6)
-    ids = {r["token"]: r["token_id"] for r in vocab.collect()}
-    # Most frequent first: z (200), then a (2); b and c fall outside the cap and become [UNK].
-    assert ids == {"[PAD]": 0, "[UNK]": 1, "[CLS]": 2, "[SEP]": 3, "z": 4, "a": 5}
-    rows = {r["k"]: r for r in tk.encode(df, "k", "t", vocab, 8).collect()}
-    assert rows["a"]["input_ids"] == [2, 1, 5, 5, 1, 3, 0, 0]
-    assert rows["b"]["input_ids"] == [2, 3, 0, 0, 0, 0, 0, 0] and rows["b"]["n_tokens"] == 2
-    assert rows["c"]["input_ids"][-1] == 3 and sum(rows["c"]["attention_mask"]) == 8
-
-
-def test_sentencepiece_subwords(spark):
-    import sentencepiece as spm
-    folder = tempfile.mkdtemp(prefix="catfold-sp-")
-    corpus = os.path.join(folder, "corpus.txt")
-    # Made-up training sentences for a tiny subword model.
-    with open(corpus, "w", encoding="utf-8") as fh:
-        for i in range(300):
-            fh.write(f"오늘 카페 추천 {i} coffee latte 여행 사진 맛집 데이트\n")
-    spm.SentencePieceTrainer.train(input=corpus, model_prefix=os.path.join(folder, "m"),
-                                   vocab_size=40, bos_id=-1, eos_id=-1)
-    model = os.path.join(folder, "m.model")
-    df = spark.createDataFrame([("a", "오늘 카페 추천"), ("b", None)], "k string, t string")
-    rows = {r["k"]: r for r in tk.encode_subwords(df, "k", "t", model, 16).collect()}
-    proc = spm.SentencePieceProcessor(model_file=model)
-    expected = proc.encode("오늘 카페 추천")
-    assert rows["a"]["input_ids"][: len(expected) + 2] == [tk.CLS, *expected, tk.SEP]
-    assert len(rows["a"]["input_ids"]) == 16 and rows["b"]["n_tokens"] == 2
+def test_encoding(spark):
+    """Short made-up texts."""
+    df = spark.createDataFrame([("a", "b A a c"), ("b", None), ("c", "z " * 200)], "k string, t string")
+    rows = {r["k"]: r for r in tk.encode(df, "t", 8).collect()}
+    start, b, a, again, c, end, *padding = rows["a"]["input_ids"]
+    assert (start, end, padding) == (tk.CLS, tk.SEP, [tk.PAD] * 2) and a == again
+    assert len({a, b, c}) == 3 and min(a, b, c) >= tk.FIRST_WORD_ID
+    assert rows["a"]["attention_mask"] == [1] * 6 + [0] * 2
+    assert rows["b"]["input_ids"] == [tk.CLS, tk.SEP] + [tk.PAD] * 6 and rows["b"]["n_tokens"] == 2
+    assert rows["c"]["input_ids"][-1] == tk.SEP and sum(rows["c"]["attention_mask"]) == 8
 
 
 def _keyword_model():
