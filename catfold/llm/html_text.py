@@ -76,7 +76,7 @@ def _beside(tag: str, attributes: str, parent: _Element) -> bool:
     for name, value in NAMED.findall(attributes):
         value = value.strip("\"'")
         name = name.lower()
-        if name in ("class", "id") and BESIDE.search(value) and tag not in ARTICLE \
+        if name in ("class", "id") and BESIDE.search(value) and (tag not in ARTICLE or "comment" in value.lower()) \
                 or name == "role" and value.lower() in ("navigation", "banner", "complementary", "contentinfo") \
                 or name == "aria-hidden" and value.lower() == "true":
             return True
@@ -167,7 +167,7 @@ def main_text(page: str | None) -> str:
                 break
             outer.points += points * share
             outer = outer.parent
-    seen = {id(n): n for box, _ in found for n in box.ancestors() if n.tag != "#page" or n is box}
+    seen = {id(n): n for box, _ in found for n in box.ancestors()}
     best = max(seen.values(), key=_Element.score, default=None)
     if best is None or best.score() <= 0:
         return ""
