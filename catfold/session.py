@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,20 +10,11 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def workspace_dir(spark: SparkSession) -> str:
-    """The shared folder for tables this library writes and for checkpoints.
-
-    It is the folder the cluster names in ``spark.checkpoint.dir``. Only a local session
-    without that setting gets a fresh temporary folder; a cluster session must name one,
-    because a machine-local folder is not visible to every executor.
-    """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        path = spark.sparkContext._conf.get(CHECKPOINT_CONF, None)
+    """The shared folder for tables this library writes and for checkpoints, which the session
+    names in ``spark.checkpoint.dir``. All executors must see it."""
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF)
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
-        path = tempfile.mkdtemp(prefix="catfold-")
-        spark.conf.set(CHECKPOINT_CONF, path)
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
@@ -36,12 +25,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{workspace_dir(spark)}/catfold/{job}/{uuid.uuid4().hex}"
 
 
-def local_session(cores: int | None = None, app: str = "catfold") -> SparkSession:
-    """A local session tuned for small inputs: few shuffle partitions, AQE on, UI off."""
-    cores = cores or int(os.environ.get("BENCH_CPUS", "8"))
+def local_session(work_dir: str, cores: int = 8, app: str = "catfold") -> SparkSession:
+    """A local session tuned for small inputs: few shuffle partitions, AQE on, UI off. Jobs
+    write below ``work_dir``."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config(CHECKPOINT_CONF, work_dir)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(cores))

@@ -2,7 +2,7 @@
 
 Spark's JDBC writer commits each partition on its own, so it cannot make a keyed upsert
 atomic. ``merge_into`` therefore writes the rows to a fresh staging table in parallel and
-then runs one MERGE statement in one database transaction, so the target changes entirely
+then runs one merge statement in one database transaction, so the target changes entirely
 or not at all; the staging table is dropped afterwards.
 """
 
@@ -10,10 +10,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catfold.session import run_dir
+
 
 def read_database(spark: SparkSession, url: str, table: str | None = None, query: str | None = None,
                   partition_column: str | None = None, lower_bound: int | None = None,
@@ -66,46 +69,82 @@ def execute(spark: SparkSession, url: str, statements: Sequence[str],
         conn.close()
 
 
-def merge_statement(target: str, staging: str, key: str, columns: Sequence[str],
-                    string_columns: Sequence[str] = (), string_type: str = "VARCHAR(4000)",
-                    quote: str = '"') -> str:
-    """ANSI MERGE of ``staging`` into ``target`` on ``key``: matched rows take every column
-    from the staging row (NULLs included), new keys are inserted. Staging columns are quoted
-    as Spark's JDBC writer created them; string columns are cast from the writer's text type."""
-    def src(c: str) -> str:
-        ref = f"s.{quote}{c}{quote}"
-        return f"CAST({ref} AS {string_type})" if c in string_columns else ref
-    sets = ", ".join(f"{c} = {src(c)}" for c in columns if c != key)
-    cols = ", ".join(columns)
-    vals = ", ".join(src(c) for c in columns)
-    return (f"MERGE INTO {target} t USING {staging} s ON t.{key} = {src(key)} "
-            f"WHEN MATCHED THEN UPDATE SET {sets} "
-            f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({vals})")
+def _is_mysql(url: str) -> bool:
+    return url.startswith(("jdbc:mysql:", "jdbc:mariadb:"))
+
+
+def _staged(url: str, column: str, lengths: dict[str, int]) -> str:
+    """A column of the staging table, text with the length it has in the target."""
+    if _is_mysql(url):
+        return f"s.`{column}`"
+    length = lengths.get(column.lower())
+    return f'CAST(s."{column}" AS VARCHAR({length}))' if length else f's."{column}"'
+
+
+def merge_statement(url: str, target: str, staging: str, key: str, columns: Sequence[str],
+                    text_types: dict[str, int] | None = None) -> str:
+    """One statement that puts the rows of ``staging`` into ``target`` by ``key``: rows in both
+    take every column from staging (NULLs included), new keys are inserted.
+
+    MySQL and MariaDB have no MERGE and quote names with backticks; ``key`` must be a unique
+    key there. Other databases get the standard MERGE, with the staging columns quoted as
+    Spark's writer created them, and text cast to the length it has in the target
+    (``text_types``, by lower-case name).
+    """
+    if _is_mysql(url):
+        name = lambda table: ".".join(f"`{part}`" for part in table.split("."))
+        sets = ", ".join(f"{name(target)}.`{c}` = s.`{c}`" for c in columns if c != key)
+        return (f"INSERT INTO {name(target)} ({', '.join(f'`{c}`' for c in columns)}) "
+                f"SELECT {', '.join(f's.`{c}`' for c in columns)} FROM {name(staging)} s ON DUPLICATE KEY UPDATE {sets}")
+    values = {c: _staged(url, c, text_types or {}) for c in columns}
+    sets = ", ".join(f"{c} = {v}" for c, v in values.items() if c != key)
+    return (f"MERGE INTO {target} t USING {staging} s ON t.{key} = {values[key]} "
+            f"WHEN MATCHED THEN UPDATE SET {sets} WHEN NOT MATCHED THEN INSERT ({', '.join(columns)}) "
+            f"VALUES ({', '.join(values.values())})")
+
+
+def _text_types(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None) -> dict[str, int]:
+    """Lengths of the table's bounded text columns, by lower-case name."""
+    conn = _connection(spark, url, properties)
+    try:
+        about = conn.createStatement().executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+        types = spark.sparkContext._jvm.java.sql.Types
+        return {about.getColumnName(i).lower(): about.getPrecision(i)
+                for i in range(1, about.getColumnCount() + 1)
+                if about.getColumnType(i) in (types.CHAR, types.VARCHAR, types.NVARCHAR)}
+    finally:
+        conn.close()
 
 
 def merge_into(spark: SparkSession, df: DataFrame, url: str, target: str, key: str,
-               properties: dict[str, str] | None = None, num_partitions: int = 8,
-               quote: str = '"') -> DataFrame:
+               properties: dict[str, str] | None = None, num_partitions: int = 8) -> DataFrame:
     """Upsert ``df`` into the database table ``target`` by ``key``, all or nothing.
 
-    Returns ``df`` with an ``action`` column ('inserted' or 'updated') computed against the
-    target's keys before the merge. ``df`` must hold one row per key.
+    Returns ``df`` with an ``action`` column ('inserted' or 'updated'). ``df`` must hold one row
+    per key. A text longer than its column in the target fails the run instead of being cut.
+    The database itself finds the keys that exist already.
     """
-    keys = read_database(spark, url, query=f"SELECT {key} FROM {target}", properties=properties)
-    rows = (df.join(keys.select(F.col(key).cast("string").alias("_k"), F.lit(True).alias("_hit")),
-                    F.col(key).cast("string") == F.col("_k"), "left")
-            .withColumn("action", F.when(F.col("_hit"), F.lit("updated")).otherwise(F.lit("inserted")))
-            .drop("_k", "_hit")).checkpoint(eager=True)
+    work = run_dir(spark, "database_merge")
+    df.write.parquet(f"{work}/rows")
+    rows = spark.read.parquet(f"{work}/rows")
     staging = f"{target}_stage_{uuid.uuid4().hex[:12]}"
-    writer = rows.drop("action").coalesce(num_partitions).write.format("jdbc") \
-        .option("url", url).option("dbtable", staging).mode("errorifexists")
+    lengths = _text_types(spark, url, target, properties)
+    too_long = [F.char_length(f.name) > lengths[f.name.lower()] for f in df.schema.fields
+                if f.dataType.simpleString() == "string" and f.name.lower() in lengths]
+    if too_long and not rows.where(reduce(Column.__or__, too_long)).isEmpty():
+        raise ValueError(f"a text is too long for its column in {target}")
+    writer = rows.coalesce(num_partitions).write.format("jdbc").option("url", url).option("dbtable", staging)
     for k, v in (properties or {}).items():
         writer = writer.option(k, v)
-    writer.save()
-    strings = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    writer.mode("errorifexists").save()
     try:
-        execute(spark, url, [merge_statement(target, staging, key, df.columns, strings, quote=quote)],
-                properties)
+        column = _staged(url, key, lengths)
+        known = read_database(spark, url, properties=properties,
+                              query=f"SELECT {column} AS known FROM {staging} s JOIN {target} t ON t.{key} = {column}")
+        known.toDF("_known").write.parquet(f"{work}/known")
+        execute(spark, url, [merge_statement(url, target, staging, key, df.columns, lengths)], properties)
     finally:
         execute(spark, url, [f"DROP TABLE {staging}"], properties)
-    return rows
+    known = spark.read.parquet(f"{work}/known")
+    return rows.join(known, rows[key] == known["_known"], "left").select(
+        *df.columns, F.when(F.col("_known").isNull(), "inserted").otherwise("updated").alias("action"))

@@ -1,26 +1,23 @@
 """Streaming post deduplication and account roll-up, restartable from a checkpoint.
 
-Both jobs keep their running result in a streaming aggregation's state store (one row per
-key, held by executors, checkpointed with the stream) and emit only the keys a micro-batch
-changed. ``foreachBatch`` writes those rows to ``<out>/updates/batch_id=<n>/attempt=<id>``;
-a batch replayed after a failure writes the same rows to a new attempt folder, and nothing
-is deleted. Reading the result keeps one row per key from its latest batch, which is its
-current state, so replays never count twice.
-
-Large state should use the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``), set on the cluster.
+Each micro-batch of new snapshot files is summed up as a batch query, where adaptive execution
+splits large accounts, and written to ``<out>/updates/batch_id=<n>/attempt=<id>``. A batch replayed
+after a failure writes another attempt, and readers take one finished attempt of each batch, so
+nothing counts twice. At the end of a run all updates are merged into one state table under
+``<out>/state/upto=<n>``; later reads start from there. The stream needs no state store.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catfold.functions.text import has_clean_text
 from catfold.operators import accounts as acc
-from catfold.plans.inputs import three_field_predictions
+from catfold.operators.dedupe import keep_first
+from catfold.plans.inputs import three_field_labels
 from catfold.session import run_dir
 from catfold.sources.schemas import SCHEMAS
 from catfold.sources.tables import read_table, table_path
@@ -46,49 +43,73 @@ def post_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
 
 
-def _run(agg: DataFrame, out: str, checkpoint: str) -> None:
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Each attempt gets its own folder and nothing is deleted. A replayed batch emits the
-        # same rows again, and readers keep one row per key, so repeats do not count twice.
-        attempt = uuid.uuid4().hex
-        batch.write.mode("errorifexists").parquet(f"{out}/updates/batch_id={batch_id}/attempt={attempt}")
+Combine = Callable[[DataFrame], DataFrame]
+
+
+def _finished(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Names and paths of the completely written tables in a folder, in order of their names."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path
+    fs = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [s.getPath() for s in fs.listStatus(path(folder))] if fs.exists(path(folder)) else []
+    return {p.getName(): p.toString() for p in sorted(found, key=lambda p: p.getName())
+            if fs.exists(path(p, "_SUCCESS"))}
 
-    query = (agg.writeStream.outputMode("update").foreachBatch(write_batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
 
+def _batches(spark: SparkSession, out: str) -> dict[int, str]:
+    """One finished attempt of every batch."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{out}/updates")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    attempts = {int(n.split("=")[1]): _finished(spark, f"{out}/updates/{n}") for n in names if n.startswith("batch_id=")}
+    return {n: next(iter(found.values())) for n, found in attempts.items() if found}
+
+
+def _current(spark: SparkSession, out: str, combine: Combine) -> tuple[DataFrame | None, int, int]:
+    """The combined result so far, the last batch in the state table, and the last batch of all."""
+    states = {int(n.split("=")[1]): p for n, p in _finished(spark, f"{out}/state").items()}
+    upto, batches = max(states, default=-1), _batches(spark, out)
+    paths = [states[upto]] if states else []
+    newer = [p for n, p in sorted(batches.items()) if n > upto]
+    if not paths + newer:
+        return None, upto, upto
+    tables = [spark.read.parquet(p) for p in paths] + ([spark.read.parquet(*newer)] if newer else [])
+    rows = tables[0] if len(tables) == 1 else tables[0].unionByName(tables[1])
+    return combine(rows), upto, max([upto, *batches])
+
+
+def _run(stream: DataFrame, out: str, checkpoint: str, summarise: Combine, combine: Combine) -> None:
+    """Process all new input, then merge the updates into the state table."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        summarise(batch).write.parquet(f"{out}/updates/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
-def _current(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """Each key's row from its latest batch."""
-    updates = spark.read.parquet(f"{out}/updates")
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"), F.asc("attempt"))
-    return (updates.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-            .drop("_rn", "batch_id", "attempt"))
+    (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+    spark = stream.sparkSession
+    rows, upto, last = _current(spark, out, combine)
+    if last > upto:
+        rows.write.parquet(f"{out}/state/upto={last}")
 
 
 # ------------------------------------------------------------------ latest post versions
 
-def _best_version() -> F.Column:
-    """Running maximum over a post's versions: latest collected_at, then (year, week), then
-    the larger caption (NULL lowest), then the remaining columns."""
-    return F.max(F.struct(
-        F.col("collected_at").alias("_k1"), F.col("year").alias("_k2"), F.col("week").alias("_k3"),
-        F.col("media_cn").alias("_k4"),
-        *[F.col(c).alias(f"_t{i}") for i, c in enumerate(_TIE_COLUMNS)],
-        F.struct(*POST_COLUMNS).alias("row")))
+def _latest_versions(posts: DataFrame) -> DataFrame:
+    """Each post's version with the latest collected_at, then (year, week), then the larger
+    caption (NULL lowest), then the larger remaining columns."""
+    order = ["collected_at", "year", "week", "media_cn", *_TIE_COLUMNS]
+    return keep_first(posts.where("media_id is not null"), ["media_id"], [F.desc_nulls_last(c) for c in order])
 
 
 def run_post_dedupe(spark: SparkSession, source: str, out: str, checkpoint: str,
                     max_files_per_trigger: int | None = None) -> None:
     """Process every new snapshot file under ``source`` and stop (restartable)."""
-    stream = post_stream(spark, source, max_files_per_trigger).where(F.col("media_id").isNotNull())
-    agg = stream.groupBy("media_id").agg(_best_version().alias("best")).select(
-        "media_id", F.col("best.row").alias("row"), F.col("best").alias("best"))
-    _run(agg.select("media_id", "best"), out, checkpoint)
+    _run(post_stream(spark, source, max_files_per_trigger), out, checkpoint, _latest_versions, _latest_versions)
 
 
 def read_post_dedupe(spark: SparkSession, out: str) -> DataFrame:
-    return _current(spark, out, ["media_id"]).select("best.row.*")
+    rows = _current(spark, out, _latest_versions)[0]
+    return spark.createDataFrame([], SCHEMAS["ig_media"]) if rows is None else rows.select(*POST_COLUMNS)
 
 
 def streaming_post_dedupe(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -101,40 +122,46 @@ def streaming_post_dedupe(spark: SparkSession, root: str, out: str | None = None
 
 # ------------------------------------------------------------------ account roll-up
 
+VOTE_SCHEMA = "acnt_id string, acnt_nm string, label string, votes bigint"
+
+
+def _vote_totals(votes: DataFrame) -> DataFrame:
+    return votes.groupBy("acnt_id", "acnt_nm", "label").agg(F.sum("votes").alias("votes"))
+
+
 def run_account_votes(spark: SparkSession, root: str, source: str, out: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> None:
     """Stream post snapshots into per-(acnt_id, acnt_nm, label) vote totals.
 
-    Each usable, scored post row contributes the number of usable profile rows with a
-    handle of the same account and week (a stream-static join on pre-counted profiles).
-    Every post row also adds a zero-vote marker for its account, which records that the
-    account has posts. Only one stateful aggregation runs.
+    A batch's posts are counted per account, week and label before they meet the account's
+    profiles of that week, so an account with most of the posts is down to a few rows by then.
+    A row without a label and with no vote tells that the account has posts.
     """
-    posts = post_stream(spark, source, max_files_per_trigger).where(F.col("acnt_id").isNotNull())
-    # The static sides are computed once per run and checkpointed; a stream-static join
-    # would otherwise re-run their plans (a window over all stored scores) every batch.
-    handles = acc.handle_factor(read_table(spark, root, "ig_profiles")
-                                .where(F.col("acnt_id").isNotNull()), ("year", "week")).checkpoint(eager=True)
-    preds = (three_field_predictions(spark, root)
-             .select("media_id", F.col("top_label").alias("label")).checkpoint(eager=True))
-    votes = (posts.where(has_clean_text("media_cn")).select("year", "week", "acnt_id", "media_id")
-             .join(preds, "media_id")
-             .join(handles, ["year", "week", "acnt_id"])
-             .select("acnt_id", "acnt_nm", "label", F.col("profile_rows").alias("votes")))
-    markers = posts.select("acnt_id", F.lit(None).cast("string").alias("acnt_nm"),
-                           F.lit(None).cast("string").alias("label"), F.lit(0).cast("bigint").alias("votes"))
-    agg = (votes.unionByName(markers).groupBy("acnt_id", "acnt_nm", "label")
-           .agg(F.sum("votes").alias("votes")))
-    _run(agg, out, checkpoint)
+    static = run_dir(spark, "stream_static_tables")
+    week = ("year", "week")
+    (acc.handle_factor(read_table(spark, root, "ig_profiles").where("acnt_id is not null"), week)
+     .write.parquet(f"{static}/handles"))
+    three_field_labels(spark, root).write.parquet(f"{static}/labels")
+
+    def votes(batch: DataFrame) -> DataFrame:
+        session = batch.sparkSession
+        posts = batch.where("acnt_id is not null")
+        labels = acc.label_factor(posts, session.read.parquet(f"{static}/labels"), week)
+        cast = acc.votes_from_factors(session.read.parquet(f"{static}/handles"), labels, week)
+        seen = posts.select("acnt_id").distinct().selectExpr(
+            "acnt_id", "cast(null as string) as acnt_nm", "cast(null as string) as label", "0L as votes")
+        return _vote_totals(cast.select("acnt_id", "acnt_nm", "label", "votes").unionByName(seen))
+
+    _run(post_stream(spark, source, max_files_per_trigger), out, checkpoint, votes, _vote_totals)
 
 
 def read_account_rollup(spark: SparkSession, root: str, out: str) -> DataFrame:
-    totals = _current(spark, out, ["acnt_id", "acnt_nm", "label"])
-    votes = totals.where(F.col("label").isNotNull() & (F.col("votes") > 0))
-    posting = totals.select("acnt_id").distinct()
-    smallest = (read_table(spark, root, "ig_profiles").where(F.col("acnt_id").isNotNull())
+    totals = _current(spark, out, _vote_totals)[0]
+    if totals is None:
+        totals = spark.createDataFrame([], VOTE_SCHEMA)
+    smallest = (read_table(spark, root, "ig_profiles").where("acnt_id is not null")
                 .groupBy("acnt_id").agg(F.min("acnt_nm").alias("acnt_nm")))
-    return acc.rollup_from_votes(votes, posting, smallest)
+    return acc.rollup_from_votes(totals.where("label is not null"), totals.select("acnt_id").distinct(), smallest)
 
 
 def streaming_account_rollup(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 import os
 import sys
+import tempfile
 from pathlib import Path
 
 import pytest
@@ -18,10 +19,9 @@ def spark():
          .config("spark.ui.showConsoleProgress", "false")
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.driver.memory", "4g")
+         .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="catfold-tests-"))
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
-    from catfold.session import workspace_dir
-    workspace_dir(s)
     yield s
 
 

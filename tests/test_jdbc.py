@@ -3,9 +3,10 @@
 import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
-from catfold.sources.jdbc import execute, merge_into, read_database
+from catfold.sources.jdbc import execute, merge_into, merge_statement, read_database
 
 DDL = ("CREATE TABLE {t} (acnt_id VARCHAR(64) PRIMARY KEY, acnt_nm VARCHAR(200), "
        "main_category VARCHAR(100), top_3_category VARCHAR(400), member_uid BIGINT, "
@@ -46,6 +47,24 @@ def test_partitioned_read_and_atomic_merge(spark):
     assert after == {k: tuple(v) for k, v in got.items()}
 
 
+def test_text_too_long_for_the_table_fails(spark):
+    url = f"jdbc:derby:memory:catfold{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    execute(spark, url, ["CREATE TABLE t (k VARCHAR(8) PRIMARY KEY, v VARCHAR(5000))"], props)
+    rows = lambda n: spark.createDataFrame([("a", "x" * n)], "k string, v string")
+    merge_into(spark, rows(4500), url, "t", "k", props)
+    with pytest.raises(Exception):
+        merge_into(spark, rows(5001), url, "t", "k", props)
+    assert len(read_database(spark, url, table="t", properties=props).first()["V"]) == 4500
+
+
+def test_mysql_statement():
+    assert merge_statement("jdbc:mysql://host/db", "db.cats", "db.stage", "id", ["id", "name", "n"]) == (
+        "INSERT INTO `db`.`cats` (`id`, `name`, `n`) SELECT s.`id`, s.`name`, s.`n` FROM `db`.`stage` s "
+        "ON DUPLICATE KEY UPDATE `db`.`cats`.`name` = s.`name`, `db`.`cats`.`n` = s.`n`")
+    assert merge_statement("jdbc:postgresql://host/db", "cats", "stage", "id", ["id", "n"]).startswith("MERGE INTO cats t")
+
+
 def test_weekly_refresh_into_database(spark, small):
     from catfold.plans import weekly
     url = f"jdbc:derby:memory:catfold{uuid.uuid4().hex[:8]};create=true"

@@ -89,6 +89,19 @@ def test_streaming_rollup_restart(spark, small, scratch):
     assert _sorted(streaming.read_account_rollup(spark, small, out)) == _sorted(once)
 
 
+def test_replayed_batch_counts_once(spark, small, scratch):
+    """A second attempt at a batch, as after a crash, changes nothing; neither does merging."""
+    media = read_table(spark, small, "ig_media")
+    media.write.parquet(f"{scratch}/src")
+    streaming.run_account_votes(spark, small, f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck")
+    once = _sorted(streaming.read_account_rollup(spark, small, f"{scratch}/out"))
+    attempt = spark.read.parquet(f"{scratch}/out/updates/batch_id=0").drop("attempt")
+    attempt.write.parquet(f"{scratch}/out/updates/batch_id=0/attempt=again")
+    assert _sorted(streaming.read_account_rollup(spark, small, f"{scratch}/out")) == once
+    streaming.run_account_votes(spark, small, f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck")
+    assert _sorted(streaming.read_account_rollup(spark, small, f"{scratch}/out")) == once
+
+
 def test_csv_export_round_trip(spark, small):
     back = corpus.corpus_csv_export(spark, small).orderBy("row_id").collect()
     src = sorted(corpus.multilabel_training_set(spark, small).collect(), key=lambda r: r["media_id"])
