@@ -18,9 +18,8 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from catfold.llm import lexer, spans
@@ -246,7 +245,7 @@ def decode_documents(docs: DataFrame, ranks: str) -> DataFrame:
             for at in range(0, len(batch), DECODED_ROWS):
                 rows = batch.slice(at, DECODED_ROWS)
                 ids, ends = (rows["tokens"].field(i).slice(0) for i in range(2))
-                sizes = pa.compute.fill_null(pa.compute.list_value_length(ids), 0).to_numpy().astype(np.int64)
+                sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy().astype(np.int64)
                 text = encoder.decode(ids.flatten().to_numpy())
                 filled = np.flatnonzero(sizes)
                 lengths = np.zeros(len(rows), np.int64)

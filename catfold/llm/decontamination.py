@@ -26,8 +26,9 @@ from catfold.sources.tables import table_path
 
 SEED_WORDS = 3
 #: Share of an item's length that the alignment must score, where a word in common gives 1 and
-#: a changed, added or missing word costs 1; short items must score at least ``MIN_SCORE``.
-MIN_SIMILARITY, MIN_SCORE = 0.5, 6
+#: a changed, added or missing word costs 1. Short items must score at least ``MIN_SCORE``, and
+#: ``PASSAGE_SCORE`` is enough for a part of a long item.
+MIN_SIMILARITY, MIN_SCORE, PASSAGE_SCORE = 0.5, 6, 12
 #: Bytes of benchmark text handed to the tasks at once.
 PORTION_BYTES = 16 << 20
 #: Cells that are aligned together.
@@ -160,7 +161,8 @@ class Portion:
                 text, item, begin, end = self.stretches(words, word_at, lookup, first)
                 score = self.scores(words, item, begin, end)
                 length = np.diff(self.at)[item]
-                good = score >= np.maximum(min_similarity * length, np.minimum(length, MIN_SCORE))
+                enough = np.maximum(min_similarity * length, np.minimum(length, MIN_SCORE))
+                good = score >= np.minimum(enough, PASSAGE_SCORE)
                 yield rows, text[good], item[good], score[good]
 
 

@@ -64,6 +64,12 @@ def test_exact_and_edited_copies(spark):
     assert found(spark, docs, items, portion_bytes=1000) == planted
 
 
+def test_part_of_a_long_item(spark):
+    item = text(120)
+    part = " ".join(item.split()[30:55])
+    assert found(spark, [(1, text(60) + " " + part), (2, text(200))], [(5, item)]) == {(1, 5)}
+
+
 def test_odd_rows(spark):
     words = text(30)
     docs = [(1, None), (2, ""), (None, words), (3, words), (3, words), (4, words + " " + words)]
