@@ -44,3 +44,17 @@ def odd(data_dir) -> str:
 def scratch(spark):
     from catfold.session import run_dir
     return run_dir(spark, "tests")
+
+
+@pytest.fixture()
+def tables(spark, scratch):
+    """Writes made-up rows (dicts; missing columns are NULL) as tables of one root folder."""
+    from catfold.sources.schemas import SCHEMAS
+
+    def write(**named):
+        for name, rows in named.items():
+            schema = SCHEMAS[name]
+            data = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
+            spark.createDataFrame(data, schema).write.parquet(f"{scratch}/{name}.parquet")
+        return scratch
+    return write

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from catfold.operators import accounts as acc
 from catfold.operators.members import lookup_members
-from catfold.operators.upsert import merge_rows
+from catfold.plans.weekly import publish_rows
 from catfold.sources.schemas import CATEGORY_COLUMNS
 from catfold.sources.store import VersionedTable
 
@@ -109,16 +109,14 @@ def test_upsert_literal_and_idempotent(spark, scratch):
         "acnt_id string, acnt_nm string, main_category string, top_3_category string, member_uid bigint, "
         "is_connected string, updated_at timestamp")
     table = VersionedTable(spark, scratch)
-    first = merge_rows(target, _updates(spark, run_ts), "acnt_id", CATEGORY_COLUMNS, run_ts)
-    table.write(first)
-    got = {r["acnt_id"]: r for r in table.read().collect()}
+    publish = lambda current: {r["acnt_id"]: r for r in publish_rows(
+        spark, table, current, _updates(spark, run_ts)).collect()}
+    got = publish(target)
     assert got["3"]["action"] == "updated" and got["3"]["top_3_category"] is None
     assert got["99"]["action"] == "unchanged" and got["99"]["updated_at"].year == 2025
     assert sorted(k for k, r in got.items() if r["action"] == "inserted") == ["1", "2", "4", "6", "7", "8"]
-    second = merge_rows(table.read(), _updates(spark, run_ts), "acnt_id", CATEGORY_COLUMNS, run_ts)
-    table.write(second)
-    again = {r["acnt_id"]: r for r in table.read().collect()}
-    assert {k: tuple(r)[:-1] for k, r in again.items()} == {k: tuple(r)[:-1] for k, r in got.items()}
+    again = publish(table.read())
+    assert {k: r.asDict() | {"action": ""} for k, r in again.items()} == {k: r.asDict() | {"action": ""} for k, r in got.items()}
     assert {r["action"] for k, r in again.items() if k != "99"} == {"updated"}
 
 
