@@ -28,7 +28,7 @@ SEED_WORDS = 3
 #: Share of an item's length that the alignment must score, where a word in common gives 1 and
 #: a changed, added or missing word costs 1. Short items must score at least ``MIN_SCORE``, and
 #: ``PASSAGE_SCORE`` is enough for a part of a long item.
-MIN_SIMILARITY, MIN_SCORE, PASSAGE_SCORE = 0.5, 6, 12
+MIN_SIMILARITY, MIN_SCORE, PASSAGE_SCORE = 0.5, 8, 20
 #: Bytes of benchmark text handed to the tasks at once.
 PORTION_BYTES = 16 << 20
 #: Cells that are aligned together.
