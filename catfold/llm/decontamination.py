@@ -1,11 +1,11 @@
 """Finds copies of benchmark items in training documents, edited ones included.
 
-An item is a short text, and a copy may have words changed, added or left out. Runs of three
-words of an item serve as seeds, but only the rarest half of them by how many documents hold
-them: common phrases would lead to every document. Where a document has a seed, the words
-around it are aligned with the item (Smith-Waterman), and the score decides.
+An item is a short text, and a copy may have words changed, added or left out. All runs of
+three words of an item serve as seeds, common phrases too, since an edited copy may share no
+others. Where a document has a seed, the words around it are aligned with the item
+(Smith-Waterman), and the score decides.
 
-The documents are read twice and never shuffled. The items go to every task, in portions of
+The documents are read once and never shuffled. The items go to every task, in portions of
 bounded size, so a benchmark of any size is covered by more passes.
 """
 
@@ -33,6 +33,8 @@ MIN_SIMILARITY, MIN_SCORE, PASSAGE_SCORE = 0.5, 8, 20
 PORTION_BYTES = 16 << 20
 #: Cells that are aligned together.
 CELLS = 1 << 20
+#: Seeds in common that are looked at together; a text with more of them goes alone.
+MATCHES = 1 << 20
 #: Everything but ASCII letters and digits parts words; other scripts' letters stay together.
 GAP = np.ones(256, bool)
 GAP[[*range(ord("0"), ord("9") + 1), *range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(128, 256)]] = False
@@ -95,30 +97,30 @@ class Portion:
     def __init__(self, ids: list, texts: list[str]):
         self.ids = ids
         self.words, self.at = _words(*spans.from_strings(texts))
-        self.seed, self.begin, self.item = _seeds(self.words, self.at)
-        self.begin = self.begin - self.at[self.item]
-
-    def keep_rarest(self, documents: dict[int, int]) -> None:
-        """Keeps the rarest half of each item's seeds, by the number of documents with them."""
-        count = np.array([documents.get(int(s), 0) for s in self.seed.view(np.int64)], np.int64)
-        order = np.lexsort((self.begin, count, self.item))
-        sizes = np.bincount(self.item, minlength=len(self.ids))
-        rank = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        kept = order[rank * 2 < np.repeat(sizes, sizes)]
-        kept = kept[np.argsort(self.seed[kept], kind="stable")]
-        self.seed, self.begin, self.item = self.seed[kept], self.begin[kept], self.item[kept]
+        seed, begin, item = _seeds(self.words, self.at)
+        order = np.argsort(seed, kind="stable")
+        self.seed, self.item = seed[order], item[order]
+        self.begin = begin[order] - self.at[self.item]
 
     def stretches(self, words: np.ndarray, word_at: np.ndarray, lookup: _Lookup, first: np.ndarray):
-        """Where to align: text, item, and the stretch of words around seeds in common. Seeds of
-        the same item that lie about as far apart as in the item share a stretch."""
+        """Where to align, some texts at a time: text, item, and the stretch of words around
+        seeds in common."""
         hashes, begin, text = _seeds(words, word_at)
         at, place = lookup(hashes)
-        sizes = first[place + 1] - first[place]
-        seed = spans.ragged_take(np.arange(len(self.seed)), first[place], sizes)
-        at = np.repeat(at, sizes)
-        item, text = self.item[seed], text[at]
+        sizes, text = first[place + 1] - first[place], text[at]
+        before = np.cumsum(sizes) - sizes
+        piece = before[np.searchsorted(text, text)] // MATCHES
+        cuts = np.flatnonzero(np.diff(piece)) + 1
+        for a, b in zip([0, *cuts], [*cuts, len(at)]):
+            seed = spans.ragged_take(np.arange(len(self.seed)), first[place[a:b]], sizes[a:b])
+            yield self._joined(np.repeat(text[a:b], sizes[a:b]), seed, np.repeat(begin[at[a:b]], sizes[a:b]), word_at)
+
+    def _joined(self, text: np.ndarray, seed: np.ndarray, begin: np.ndarray, word_at: np.ndarray):
+        """Stretches around the seeds that begin at these words. Seeds of the same item that lie
+        about as far apart as in the item share a stretch."""
+        item = self.item[seed]
         length = np.diff(self.at)[item]
-        start = begin[at] - self.begin[seed]
+        start = begin - self.begin[seed]
         order = np.lexsort((start, item, text))
         item, text, length, start = item[order], text[order], length[order], start[order]
         slack = length // 4 + 2
@@ -158,31 +160,14 @@ class Portion:
         for batch in batches:
             for rows, data, offsets in spans.batch_blocks(batch, "text"):
                 words, word_at = _words(data, offsets)
-                text, item, begin, end = self.stretches(words, word_at, lookup, first)
-                score = self.scores(words, item, begin, end)
-                length = np.diff(self.at)[item]
-                enough = np.maximum(min_similarity * length, np.minimum(length, MIN_SCORE))
-                good = score >= np.minimum(enough, PASSAGE_SCORE)
-                yield rows, text[good], item[good], score[good]
-
-
-def _seed_documents(docs: DataFrame, portion: Portion) -> dict[int, int]:
-    """How many documents hold each seed of the portion, over all documents."""
-    keys = np.unique(portion.seed)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup, total = _Lookup(keys), np.zeros(len(keys), np.int64)
-        for batch in batches:
-            for _, data, offsets in spans.batch_blocks(batch, "text"):
-                hashes, _, text = _seeds(*_words(data, offsets))
-                at, place = lookup(hashes)
-                once = np.unique(text[at] * len(keys) + place)
-                total += np.bincount(once % max(1, len(keys)), minlength=len(keys))
-        found = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(keys[found].view(np.int64)), pa.array(total[found])], ["seed", "n"])
-
-    rows = docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-    return {r["seed"]: r["n"] for r in rows.toLocalIterator()}
+                found = []
+                for text, item, begin, end in self.stretches(words, word_at, lookup, first):
+                    score = self.scores(words, item, begin, end)
+                    length = np.diff(self.at)[item]
+                    enough = np.maximum(min_similarity * length, np.minimum(length, MIN_SCORE))
+                    good = score >= np.minimum(enough, PASSAGE_SCORE)
+                    found.append((text[good], item[good], score[good]))
+                yield rows, *(np.concatenate(part) for part in zip(*found))
 
 
 def _portions(benchmark: DataFrame, portion_bytes: int) -> Iterator[Portion]:
@@ -216,10 +201,7 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame, min_similarity: floa
         return docs.select("doc_id", "text").mapInArrow(find, schema)
 
     item_type = to_arrow_type(benchmark.schema["item_id"].dataType)
-    found = []
-    for portion in _portions(benchmark, portion_bytes):
-        portion.keep_rarest(_seed_documents(docs, portion))
-        found.append(search(portion))
+    found = [search(portion) for portion in _portions(benchmark, portion_bytes)]
     if not found:
         return docs.sparkSession.createDataFrame([], schema)
     return (reduce(DataFrame.union, found).groupBy("doc_id", "item_id")
@@ -237,7 +219,6 @@ def without_benchmark_copies(docs: DataFrame, benchmark: DataFrame, min_similari
         if i:  # one portion's pass at a time
             docs.write.parquet(path := run_dir(spark, "decontaminated"))
             docs = spark.read.parquet(path)
-        portion.keep_rarest(_seed_documents(docs, portion))
 
         def clean(batches: Iterator[pa.RecordBatch], portion: Portion = portion) -> Iterator[pa.RecordBatch]:
             for rows, text, _, _ in portion.copies(batches, min_similarity):

@@ -70,6 +70,22 @@ def test_part_of_a_long_item(spark):
     assert found(spark, [(1, text(60) + " " + part), (2, text(200))], [(5, item)]) == {(1, 5)}
 
 
+def test_densely_edited_copies(spark):
+    """Only one short run in five is left of each item, and no other document holds the rest."""
+    rng = random.Random(3)
+    items = [(i, " ".join(rng.sample(WORDS, 40))) for i in range(20)]
+    docs = [(i, text(60, rng) + " " + " ".join("changed" if k % 5 == 4 else w for k, w in enumerate(item.split())) + " " + text(60, rng))
+            for i, item in items]
+    assert found(spark, docs, items) == {(i, i) for i in range(20)}
+
+
+def test_short_parts_of_long_items(spark):
+    rng = random.Random(4)
+    items = [(i, " ".join(rng.sample(WORDS, 50))) for i in range(20)]
+    docs = [(i, text(60, rng) + " " + " ".join(item.split()[-22:]) + " changed") for i, item in items]
+    assert found(spark, docs, items) == {(i, i) for i in range(20)}
+
+
 def test_odd_rows(spark):
     words = text(30)
     docs = [(1, None), (2, ""), (None, words), (3, words), (3, words), (4, words + " " + words)]
