@@ -250,13 +250,14 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def group_of_fingerprint(documents: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Per distinct ``fingerprint`` of ``documents`` (doc_id, fingerprint) the group's
-    ``component_id``, the smallest id in it, and ``first_id``, the smallest with that fingerprint."""
+    """Per distinct ``fingerprint`` of ``documents`` (doc_id, fingerprint) the group's ``root``,
+    a fingerprint that no other group has, its ``component_id``, the smallest id in it, and
+    ``first_id``, the smallest with that fingerprint."""
     distinct = documents.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = components(links(distinct.select("fingerprint"), max_bits))
     known = (distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
              .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
-    return known.join(known.groupBy("root").agg(F.min("first_id").alias("component_id")), "root").drop("root")
+    return known.join(known.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -276,12 +277,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                             max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each group, the one with the smallest id, columns unchanged."""
+    """``docs`` with one document of each group, the one with the smallest id, columns unchanged.
+
+    Only texts make a group, so ids may be missing or repeated.
+    """
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "fingerprints")
     mark = fingerprint(F.col("text"), shingle_words)
     docs.select("doc_id", mark.alias("fingerprint")).write.parquet(path)
     groups = group_of_fingerprint(spark.read.parquet(path), max_bits)
-    chosen = groups.groupBy("component_id").agg(F.min(F.struct("first_id", "fingerprint")).alias("kept"))
+    smallest = F.struct(F.isnull("first_id").alias("last"), "first_id", "fingerprint")
+    chosen = groups.groupBy("root").agg(F.min(smallest).alias("kept"))
     columns = [F.col(f"row.{name}") for name in docs.columns]
     first = Window.partitionBy("_fingerprint").orderBy(F.col("row.doc_id").asc_nulls_last())
     return (docs.select(F.struct(*docs.columns).alias("row"), mark.alias("_fingerprint"))

@@ -87,10 +87,20 @@ def test_documents(spark, odd_docs):
     assert empty == [1] * len(empty) and len(empty) == 4
     kept = simhash.without_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert kept.count() == len({r.component_id if r.component_id is not None else r.fingerprint for r in rows})
+    prints = [int(r.fingerprint, 16) for r in rows]
+    assert kept.count() == len(set(plain_groups(prints, lambda a, b: (a ^ b).bit_count() <= 4)))
     assert simhash.near_duplicate_groups(odd_docs.limit(0)).count() == 0
 
 
+def test_survivors_do_not_depend_on_ids(spark):
+    """Texts that have nothing in common stay, whether their ids are missing, repeated or unique."""
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in ("oak", "river", "lamp", "stone", "cloud", "bread")]
+    docs = list(zip([None, None, None, 7, 7, 8], texts)) + [(None, texts[0]), (9, texts[1]), (7, texts[3])]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
+    assert {r.text: r.doc_id for r in kept} == dict(zip(texts, [None, 9, None, 7, 7, 8]))
+
+
 def test_small_table(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text")
     rows = docs.orderBy("doc_id").collect()
