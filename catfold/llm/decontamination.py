@@ -3,7 +3,7 @@
 An item is a short text, and a copy may have words changed, added or left out. All runs of
 three words of an item serve as seeds, common phrases too, since an edited copy may share no
 others. Where a document has a seed, the words around it are aligned with the item
-(Smith-Waterman), and the score decides.
+(Smith-Waterman), and the score decides. In scripts without spaces each character is a word.
 
 The documents are read once and never shuffled. The items go to every task, in portions of
 bounded size, so a benchmark of any size is covered by more passes.
@@ -11,8 +11,9 @@ bounded size, so a benchmark of any size is covered by more passes.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,18 +36,46 @@ PORTION_BYTES = 16 << 20
 CELLS = 1 << 20
 #: Seeds in common that are looked at together; a text with more of them goes alone.
 MATCHES = 1 << 20
-#: Everything but ASCII letters and digits parts words; other scripts' letters stay together.
+#: Scripts written without spaces: Thai and Lao, Burmese, Khmer, Tai, Chinese and Japanese.
+UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF),
+            (0x2E80, 0x2FDF), (0x3005, 0x3007), (0x3021, 0x3029), (0x3040, 0x30FF), (0x31F0, 0x31FF),
+            (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xA9E0, 0xA9FF), (0xAA60, 0xAADF), (0xF900, 0xFAFF),
+            (0xFF66, 0xFF9F), (0x1B000, 0x1B16F), (0x20000, 0x3FFFF)]
+#: A character of such a script counts as half a word where a score must reach a number of words.
+CHARACTERS_PER_WORD = 2
+#: Kinds of code points beyond ASCII: part of a word, between words, or a word of its own.
+INSIDE, BETWEEN, ALONE = range(3)
+#: Of ASCII, everything but letters and digits parts words.
 GAP = np.ones(256, bool)
 GAP[[*range(ord("0"), ord("9") + 1), *range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(128, 256)]] = False
 
 
+@cache
+def _kinds() -> np.ndarray:
+    """The kind of every code point. Punctuation, symbols, white space and control characters
+    part words."""
+    kinds = np.full(0x110000, INSIDE, np.uint8)
+    for first, last in UNSPACED:
+        kinds[first:last + 1] = ALONE
+    between = [i for i in range(0x110000) if (c := unicodedata.category(chr(i)))[0] in "PSZ" or c in ("Cc", "Cf")]
+    kinds[between] = BETWEEN
+    return kinds
+
+
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the lower-cased words of a block, and each text's word offset."""
     raw = data.tobytes()
     lowered = [raw[a:b].decode("utf-8", "replace").lower() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
     data, offsets = spans.from_strings(lowered)
-    starts, ends, word_at = spans.spaced_words(data, offsets, GAP)
-    return spans.span_hashes(data, starts, ends), word_at
+    wide, points = spans.wide_points(data)
+    kind, size = _kinds()[points], 2 + (points > 0x7FF) + (points > 0xFFFF)
+    between, alone = kind == BETWEEN, kind == ALONE
+    data = data.copy()
+    for i in range(4):  # turned into spaces, so positions stay
+        data[wide[between & (size > i)] + i] = 32
+    cuts = np.concatenate([offsets, wide[alone], (wide + size)[alone]])
+    starts, ends, word_at = spans.spaced_words(data, cuts, GAP)
+    return spans.span_hashes(data, starts, ends), word_at[:len(offsets)]
 
 
 def _seeds(words: np.ndarray, word_at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -101,6 +130,9 @@ class Portion:
         order = np.argsort(seed, kind="stable")
         self.seed, self.item = seed[order], item[order]
         self.begin = begin[order] - self.at[self.item]
+        alone = [np.count_nonzero(_kinds()[np.frombuffer(t.encode("utf-32-le", "replace"), np.uint32)] == ALONE) for t in texts]
+        share = np.array(alone, np.int64) / np.maximum(np.diff(self.at), 1)
+        self.per_word = 1 + (CHARACTERS_PER_WORD - 1) * share
 
     def stretches(self, words: np.ndarray, word_at: np.ndarray, lookup: _Lookup, first: np.ndarray):
         """Where to align, some texts at a time: text, item, and the stretch of words around
@@ -163,9 +195,9 @@ class Portion:
                 found = []
                 for text, item, begin, end in self.stretches(words, word_at, lookup, first):
                     score = self.scores(words, item, begin, end)
-                    length = np.diff(self.at)[item]
-                    enough = np.maximum(min_similarity * length, np.minimum(length, MIN_SCORE))
-                    good = score >= np.minimum(enough, PASSAGE_SCORE)
+                    length, per_word = np.diff(self.at)[item], self.per_word[item]
+                    enough = np.maximum(min_similarity * length, np.minimum(length, MIN_SCORE * per_word))
+                    good = score >= np.minimum(enough, PASSAGE_SCORE * per_word)
                     found.append((text[good], item[good], score[good]))
                 yield rows, *(np.concatenate(part) for part in zip(*found))
 

@@ -135,21 +135,26 @@ def _code_point_classes() -> np.ndarray:
     return table
 
 
+def wide_points(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where code points of more than one byte begin, and the code points."""
+    wide = np.flatnonzero(data >= 0xC0)
+    padded = np.concatenate([data, np.zeros(3, np.uint8)])
+    b0, b1, b2, b3 = (padded[wide + i].astype(np.int64) for i in range(4))
+    b1, b2, b3 = b1 & 63, b2 & 63, b3 & 63
+    points = np.where(b0 < 0xE0, (b0 & 31) << 6 | b1,
+                      np.where(b0 < 0xF0, (b0 & 15) << 12 | b1 << 6 | b2,
+                               (b0 & 7) << 18 | b1 << 12 | b2 << 6 | b3))
+    return wide, np.minimum(points, 0x10FFFF)
+
+
 def byte_classes(data: np.ndarray) -> np.ndarray:
     """The class of each code point at its first byte, ``INNER`` at its other bytes."""
     table = _code_point_classes()
     lead = np.full(256, INNER, np.uint8)
     lead[:128] = table[:128]
     out = lead[data]
-    wide = np.flatnonzero(data >= 0xC0)
-    if len(wide):
-        padded = np.concatenate([data, np.zeros(3, np.uint8)])
-        b0, b1, b2, b3 = (padded[wide + i].astype(np.int64) for i in range(4))
-        b1, b2, b3 = b1 & 63, b2 & 63, b3 & 63
-        points = np.where(b0 < 0xE0, (b0 & 31) << 6 | b1,
-                          np.where(b0 < 0xF0, (b0 & 15) << 12 | b1 << 6 | b2,
-                                   (b0 & 7) << 18 | b1 << 12 | b2 << 6 | b3))
-        out[wide] = table[np.minimum(points, 0x10FFFF)]
+    wide, points = wide_points(data)
+    out[wide] = table[points]
     return out
 
 

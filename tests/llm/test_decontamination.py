@@ -86,6 +86,24 @@ def test_short_parts_of_long_items(spark):
     assert found(spark, docs, items) == {(i, i) for i in range(20)}
 
 
+def test_scripts_without_spaces(spark):
+    """Exact and edited copies of made-up lines of Chinese, Japanese, Thai and Khmer characters."""
+    rng = random.Random(5)
+    items, docs = [], []
+    for i, (first, last) in enumerate([(0x4E00, 0x9000), (0x3041, 0x3096), (0x0E01, 0x0E2E), (0x1780, 0x17A2)]):
+        line = lambda n: "".join(chr(rng.randint(first, last)) for _ in range(n))
+        a, b = line(20), line(20)
+        items.append((i, f"{a}，{b}。"))
+        docs += [(i, f"{line(60)}{a}，{b}。{line(60)}"), (10 + i, f"{line(60)}“{a[:9]}{line(1)}{a[10:]}, {b}”"), (20 + i, line(300))]
+    assert found(spark, docs, items) == {(i + k, i) for i in range(4) for k in (0, 10)}
+
+
+def test_punctuation_beyond_ascii(spark):
+    words = text(30).split()
+    docs = [(1, "\u00a0".join(words)), (2, "—".join(words)), (3, "“" + "”, “".join(words) + "”"), (4, "\u3000".join(words))]
+    assert found(spark, docs, [(1, " ".join(words))]) == {(d, 1) for d, _ in docs}
+
+
 def test_odd_rows(spark):
     words = text(30)
     docs = [(1, None), (2, ""), (None, words), (3, words), (3, words), (4, words + " " + words)]
