@@ -22,7 +22,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements whose content is not markup.
 RAW = frozenset("script style textarea title noscript iframe noframes xmp template".split())
 #: Elements that never hold the article's text.
-DROPPED = frozenset("nav footer aside form script style head title noscript iframe template textarea "
+DROPPED = frozenset("nav footer aside script style head title noscript iframe template textarea "
                     "select button object svg canvas audio video dialog menu".split())
 #: Elements that end the block of text in front of them and begin a new one.
 BLOCK = frozenset("address article aside blockquote body caption center dd details dialog dir div dl dt "
@@ -33,12 +33,21 @@ CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "option": ({"option"}, {"select"
           "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
           "tr": ({"tr"}, {"table"})}
-#: Names that mark an element as something beside the article, as whole words of class or id.
+#: Names that mark an element as something beside the article, as whole words of class or id,
+#: unless it turns out to be a wrapper around the article.
 BESIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adslot|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|disqus|"
     r"footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|"
     r"related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Of these, names of what may well be longer than the article.
+LENGTHY = re.compile(r"comment|disqus|replies|cookie|consent|gdpr", re.I)
+#: Share of the page's running text that makes an element a wrapper, and the same for lengthy ones.
+WRAPPER_SHARE, LENGTHY_SHARE = 0.5, 0.9
 ARTICLE = frozenset(("article", "main"))
+#: Text is running text with this many characters and at most this share in links, or without
+#: links if it has a whole sentence.
+PROSE_CHARS, PROSE_LINKS = 80, 0.25
+SENTENCE = re.compile(r"[.!?…][\"'”’»)]*(?:\s|$)|[。！？]")
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^\"'>]++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?][^>]*+>", re.S)
@@ -51,12 +60,22 @@ SIBLING_SHARE = 0.2
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "dropped", "linked", "points", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "dropped", "linked", "points", "chars", "link_chars",
+                 "gate", "article", "share", "kept", "holds", "told", "prose")
 
-    def __init__(self, tag: str, parent: _Element | None, dropped: bool = False):
+    def __init__(self, tag: str, parent: _Element | None, dropped: bool = False, share: float = 0.0):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.linked = tag == "a" or parent is not None and parent.linked
         self.points, self.chars, self.link_chars = 0.0, 0, 0
+        # The nearest element around this one that may be beside the article, or else the page,
+        # and the nearest article or main element inside of that.
+        self.gate = self if share or parent is None else parent.gate
+        self.article = self if tag in ARTICLE and not share else None if self.gate is self else parent.article
+        if self.gate is self:
+            self.share, self.kept, self.holds, self.told, self.prose = share, parent is None, set(), False, 0
+        if tag in ARTICLE and not dropped:
+            for gate in self.gates():
+                gate.holds.add(tag if gate is not self or tag == "main" else "")
 
     def ancestors(self):
         node = self
@@ -64,11 +83,19 @@ class _Element:
             yield node
             node = node.parent
 
+    def gates(self):
+        gate = self.gate
+        while True:
+            yield gate
+            if gate.parent is None:
+                return
+            gate = gate.parent.gate
+
     def score(self) -> float:
         return self.points * (1 - self.link_chars / self.chars) if self.chars else 0.0
 
 
-def _beside(tag: str, attributes: str, parent: _Element) -> bool:
+def _never_text(tag: str, attributes: str, parent: _Element) -> bool:
     if tag in DROPPED or tag == "header" and not any(n.tag in ARTICLE for n in parent.ancestors()):
         return True
     if not attributes or tag in ("html", "body"):
@@ -76,31 +103,60 @@ def _beside(tag: str, attributes: str, parent: _Element) -> bool:
     for name, value in NAMED.findall(attributes):
         value = value.strip("\"'")
         name = name.lower()
-        if name in ("class", "id") and BESIDE.search(value) and (tag not in ARTICLE or "comment" in value.lower()) \
-                or name == "role" and value.lower() in ("navigation", "banner", "complementary", "contentinfo") \
+        if name == "role" and value.lower() in ("navigation", "banner", "complementary", "contentinfo") \
                 or name == "aria-hidden" and value.lower() == "true":
             return True
     return False
 
 
+def _beside(tag: str, attributes: str) -> float:
+    """0, or for an element that looks like something beside the article, the share of the
+    page's running text that it must hold to be a wrapper instead."""
+    if attributes and tag not in ("html", "body"):
+        for name, value in NAMED.findall(attributes):
+            if name.lower() in ("class", "id") and BESIDE.search(value := value.strip("\"'")) \
+                    and (tag not in ARTICLE or "comment" in value.lower()):
+                return LENGTHY_SHARE if tag not in ARTICLE and LENGTHY.search(value) else WRAPPER_SHARE
+    return WRAPPER_SHARE if tag == "form" else 0.0
+
+
+def _is_prose(chars: int, linked: int, sentence: bool) -> bool:
+    return chars >= PROSE_CHARS and linked <= PROSE_LINKS * chars or sentence and not linked
+
+
+def _open_wrappers(gates: list[_Element], blocks: list[list[tuple[_Element, str]]]) -> None:
+    """Keeps those elements that are wrappers around the article, outer ones first; what is
+    inside them is judged by itself."""
+    total = 0
+    for pieces in blocks:
+        node, text = pieces[0][0], SPACES.sub(" ", "".join(t for _, t in pieces)).strip()
+        if text and node.article is not None:
+            node.gate.told = True
+        if _is_prose(len(text), sum(len(t) for n, t in pieces if n.linked), SENTENCE.search(text) is not None):
+            total += len(text)
+            for gate in node.gates():
+                gate.prose += len(text)
+    for gate in gates:
+        outer = gate.parent.gate
+        if not outer.kept:
+            continue
+        if "main" in gate.holds or "article" in gate.holds and not outer.told:
+            gate.kept = True
+        elif "article" in gate.holds or not outer.told or gate.parent.article is not None:
+            gate.kept = gate.prose > gate.share * total
+
+
 def _text_blocks(page: str) -> list[tuple[_Element, str]]:
     """The page's blocks of text outside dropped elements, each with the container it stands in."""
     root = _Element("#page", None)
     node, found, at, size = root, [], 0, len(page)
     pieces: list[tuple[_Element, str]] = []
+    blocks: list[list[tuple[_Element, str]]] = []
+    gates: list[_Element] = []
 
     def end_block() -> None:
         if pieces:
-            text = SPACES.sub(" ", "".join(t for _, t in pieces)).strip()
-            if text:
-                box = pieces[0][0]
-                while box.tag not in BLOCK and box.parent is not None:
-                    box = box.parent
-                linked = sum(len(t) for n, t in pieces if n.linked)
-                for outer in box.ancestors():
-                    outer.chars += len(text)
-                    outer.link_chars += min(linked, len(text))
-                found.append((box, text))
+            blocks.append(pieces.copy())
             pieces.clear()
 
     def take(a: int, b: int) -> None:
@@ -145,8 +201,25 @@ def _text_blocks(page: str) -> list[tuple[_Element, str]]:
             at = size if end is None else page.find(">", end.end() - 1) + 1 or size
             continue
         if not attributes.endswith("/") or tag in BLOCK:
-            node = _Element(tag, node, node.dropped or _beside(tag, attributes, node))
+            dropped = node.dropped or _never_text(tag, attributes, node)
+            node = _Element(tag, node, dropped, 0.0 if dropped else _beside(tag, attributes))
+            if node.gate is node:
+                gates.append(node)
     end_block()
+    if gates:
+        _open_wrappers(gates, blocks)
+    for block in blocks:
+        block = [(n, t) for n, t in block if n.gate.kept]
+        text = SPACES.sub(" ", "".join(t for _, t in block)).strip()
+        if text:
+            box = block[0][0]
+            while box.tag not in BLOCK and box.parent is not None:
+                box = box.parent
+            linked = sum(len(t) for n, t in block if n.linked)
+            for outer in box.ancestors():
+                outer.chars += len(text)
+                outer.link_chars += min(linked, len(text))
+            found.append((box, text))
     return found
 
 
@@ -154,7 +227,7 @@ def main_text(page: str | None) -> str:
     """The article of a page: its blocks in page order, one per line, white space made single.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are left
-    out. A page without text, or null, gives an empty string.
+    out, but not wrappers around the article that are named like them. A page without text, or null, gives an empty string.
     """
     found = _text_blocks(page or "")
     if not found:

@@ -94,6 +94,24 @@ def test_article_without_its_surroundings(page):
     assert html_text.main_text(page) == "\n".join(BLOCKS)
 
 
+@pytest.mark.parametrize("start,end", [
+    ("<div class='content-sidebar-wrap'>", "</div>"), ("<div class='site no-sidebar'><main>", "</main></div>"),
+    ("<form action=x>", "</form>"), ("<main><div class='content-sidebar-wrap'>", "</div></main>"),
+    ("<div class='site no-sidebar'><form><div id='nav-wrap'>", "</div></form></div>")])
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_wrappers_named_like_something_beside(start, end, element):
+    """What is really beside the article stays out, inside of the wrapper and outside."""
+    body = ARTICLE.replace("<article", f"<{element}").replace("</article", f"</{element}")
+    extra = "<div class='sidebar'><p>Read this, too.</p></div><div id=comments><p>Nice one, thanks for it.</p></div>"
+    assert html_text.main_text(f"<body>{start}{body}{extra}{end}{extra}</body>") == "\n".join(BLOCKS)
+
+
+def test_long_comments_are_no_wrapper():
+    """Made-up comments that are longer than the article."""
+    comments = "<div id=comments>" + "<article class=comment><p>Nice one, really, thanks for it.</p></article>" * 30 + "</div>"
+    assert html_text.main_text(f"<body>{ARTICLE}{comments}</body>") == "\n".join(BLOCKS)
+
+
 def test_container_without_article_element():
     text = "A sentence with a comma, and some length to it, repeated to weigh something. " * 3
     page = f"<div><ul><li><a href=a>One</a><li><a href=b>Two</a></ul><div id=body><p>{text}</p><p>{text}</p><p>Short.</p></div></div>"
