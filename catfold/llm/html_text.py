@@ -3,7 +3,8 @@
 Every text block is worth points for its length and its commas. It passes them to the elements
 around it: all to the nearest container, half to the next, and ever less further out. An
 element's points are discounted by the share of its text that is in links. The container with
-the most points is the article; siblings with enough points of their own belong to it.
+the most points is the article; siblings with enough points of their own belong to it, and on
+pages that don't mark up their article, so does all running text next to it.
 """
 
 from __future__ import annotations
@@ -53,6 +54,7 @@ TAG = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?][^>]*+>", re.S)
 NAMED = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"'>]++)""", re.I)
 SPACES = re.compile(r"\s+")
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 #: What each further container gets of a block's points, and the share of the best score that
 #: makes a sibling part of the article.
 SHARES = (1.0, 0.5, 0.2, 0.1)
@@ -61,12 +63,13 @@ SIBLING_SHARE = 0.2
 
 class _Element:
     __slots__ = ("tag", "parent", "dropped", "linked", "points", "chars", "link_chars",
+                 "sentence",
                  "gate", "article", "share", "kept", "holds", "told", "prose")
 
     def __init__(self, tag: str, parent: _Element | None, dropped: bool = False, share: float = 0.0):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.linked = tag == "a" or parent is not None and parent.linked
-        self.points, self.chars, self.link_chars = 0.0, 0, 0
+        self.points, self.chars, self.link_chars, self.sentence = 0.0, 0, 0, False
         # The nearest element around this one that may be beside the article, or else the page,
         # and the nearest article or main element inside of that.
         self.gate = self if share or parent is None else parent.gate
@@ -146,8 +149,9 @@ def _open_wrappers(gates: list[_Element], blocks: list[list[tuple[_Element, str]
             gate.kept = gate.prose > gate.share * total
 
 
-def _text_blocks(page: str) -> list[tuple[_Element, str]]:
-    """The page's blocks of text outside dropped elements, each with the container it stands in."""
+def _text_blocks(page: str) -> list[tuple[_Element, str, bool]]:
+    """The page's blocks of text outside dropped elements, each with the container it stands in
+    and whether it is running text."""
     root = _Element("#page", None)
     node, found, at, size = root, [], 0, len(page)
     pieces: list[tuple[_Element, str]] = []
@@ -216,10 +220,12 @@ def _text_blocks(page: str) -> list[tuple[_Element, str]]:
             while box.tag not in BLOCK and box.parent is not None:
                 box = box.parent
             linked = sum(len(t) for n, t in block if n.linked)
+            sentence = SENTENCE.search(text) is not None
             for outer in box.ancestors():
+                outer.sentence |= sentence
                 outer.chars += len(text)
                 outer.link_chars += min(linked, len(text))
-            found.append((box, text))
+            found.append((box, text, _is_prose(len(text), linked, sentence)))
     return found
 
 
@@ -232,15 +238,15 @@ def main_text(page: str | None) -> str:
     found = _text_blocks(page or "")
     if not found:
         return ""
-    for box, text in found:
+    for box, text, _ in found:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
-        outer = box if box.tag not in ("p", "pre", "li", "h1", "h2", "h3", "h4", "h5", "h6") else box.parent
+        outer = box if box.tag not in ("p", "pre", "li", *HEADINGS) else box.parent
         for share in SHARES:
             if outer is None:
                 break
             outer.points += points * share
             outer = outer.parent
-    seen = {id(n): n for box, _ in found for n in box.ancestors()}
+    seen = {id(n): n for box, _, _ in found for n in box.ancestors()}
     best = max(seen.values(), key=_Element.score, default=None)
     if best is None or best.score() <= 0:
         return ""
@@ -248,7 +254,16 @@ def main_text(page: str | None) -> str:
     least = SIBLING_SHARE * best.score()
     kept = {id(n) for n in seen.values()
             if n is best or n.parent is best.parent and n.parent is not None and n.score() >= max(least, 2)}
-    return "\n".join(text for box, text in found if any(id(n) in kept for n in box.ancestors()))
+    beside = None
+    if best.tag not in ARTICLE and best.parent is not None:
+        beside, follows = best.parent, False
+        for n in reversed([n for n in seen.values() if n.parent is beside]):
+            heading = n.tag in HEADINGS and follows and n.link_chars <= PROSE_LINKS * n.chars
+            if heading or _is_prose(n.chars, n.link_chars, n.sentence):
+                kept.add(id(n))
+            follows |= id(n) in kept
+    return "\n".join(text for box, text, prose in found
+                     if box is beside and prose or any(id(n) in kept for n in box.ancestors()))
 
 
 def article_text(page: Column) -> Column:

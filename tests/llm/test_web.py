@@ -118,6 +118,17 @@ def test_container_without_article_element():
     assert html_text.main_text(page) == "\n".join([text.strip(), text.strip(), "Short."])
 
 
+def test_text_next_to_a_long_container():
+    """Heading, lead, short section and closing paragraph belong to the article; links and labels don't."""
+    text = "A sentence with a comma, and some length to it, repeated to weigh something. " * 3
+    page = ("<div><a href=a>Home</a><h1>Title</h1><p>The lead says what it is about.</p><div>By Someone</div>"
+            f"<div id=body>{f'<p>{text}</p>' * 40}</div><section><h2>Part</h2><p>A short section.</p></section>Bare text, too."
+            "<p>The end is near.</p><ul><li><a href=b>More of this.</a></ul><h3>More</h3></div>")
+    assert html_text.main_text(page).split("\n") == [
+        "Title", "The lead says what it is about.", *[text.strip()] * 40, "Part", "A short section.", "Bare text, too.",
+        "The end is near."]
+
+
 @pytest.mark.parametrize("page,want", [(None, ""), ("", ""), ("<p>", ""), ("<", "<"), ("plain text", "plain text"),
                                        ("<p>a &lt; b &#233; &nbsp;</p>", "a < b é"), ("<a href='x>y", ""),
                                        ("<script>never closed", ""), ("<div><nav><p>only menus</p></nav></div>", "")])
