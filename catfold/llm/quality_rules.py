@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from catfold.llm import measures, spans
 from catfold.sources.tables import table_path
 
-#: Trusted documents that the target model is built from, at most.
-TRUSTED_DOCUMENTS = 20_000
 MIN_WORDS, MAX_REPEATED_PERCENT = 10, 20
 #: Mean log-likelihood ratio below which a text is rejected. Ordinary texts lie around 0.
 MIN_RATIO = -0.5
@@ -43,16 +41,16 @@ def rule_measures(text: Column, weights: np.ndarray) -> Column:
     return measure(text)
 
 
-def target_weights(docs: DataFrame, trusted: DataFrame, max_trusted: int = TRUSTED_DOCUMENTS) -> np.ndarray:
+def target_weights(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Log ratio of each n-gram bucket between trusted texts and all of ``docs``.
 
-    ``trusted`` has the ``doc_id`` of texts known to be good. Up to ``max_trusted`` of them,
-    picked by a hash of the id, stand for the target; the corpus side counts every document.
+    ``trusted`` has the ``doc_id`` of texts known to be good. All of them stand for the target,
+    and the corpus side counts every document.
     Without trusted texts all weights are 0, so the ratio rejects nothing.
     """
-    chosen = (trusted.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
-              .limit(max_trusted).withColumn("_trusted", F.lit(True)))
-    marked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
+    chosen = trusted.select("doc_id").dropna().distinct().withColumn("_trusted", F.lit(True))
+    # Trusted ids grow with the corpus, so they are never broadcast.
+    marked = docs.select("doc_id", "text").join(chosen.hint("merge"), "doc_id", "left")
     target, corpus = measures.count_grams(marked.withColumn("_all", F.lit(True)), ["_trusted", "_all"])
     return measures.log_ratio(target, corpus) if target.any() else np.zeros(measures.BUCKETS)
 

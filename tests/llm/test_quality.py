@@ -40,6 +40,13 @@ def test_ratio_prefers_trusted_texts(spark):
     assert all(kept[i] for i, _ in good) and not any(kept[i] for i, _ in junk)
 
 
+def test_every_trusted_text_counts(spark):
+    """More trusted texts than a sample would hold, each with an n-gram of its own kind."""
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.lpad(F.col("id").cast("string"), 5, "0").alias("text"))
+    weights = quality_rules.target_weights(docs, docs)
+    assert not weights.any()
+
+
 def test_gram_counts_cover_every_text(spark):
     docs = spark.createDataFrame([("abcde", True), ("abcd", False), ("abc", True), (None, True), ("", None)], "text string, g boolean")
     marked, every = measures.count_grams(docs.withColumn("all", F.lit(True)), ["g", "all"])
