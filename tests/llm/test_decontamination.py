@@ -3,9 +3,11 @@
 import random
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from catfold.llm import decontamination
+from catfold.llm import byte_bpe, decontamination
 
 RNG = random.Random(11)
 WORDS = ["".join(RNG.choice("abcdefghij") for _ in range(RNG.randrange(2, 8))) for _ in range(2000)]
@@ -112,6 +114,14 @@ def test_odd_rows(spark):
     assert found(spark, [], [(1, words)]) == set()
 
 
+def test_encoding_is_checked_against_the_text(spark, odd_docs, monkeypatch):
+    """The wrong text is made up: a decoder that gives the same bytes for every document."""
+    assert corpus_pipeline.encode(spark, odd_docs, "").count() == odd_docs.count()
+    monkeypatch.setattr(byte_bpe, "decode_documents", lambda docs, _: docs.withColumn("decoded", F.lit(b"wrong")))
+    with pytest.raises(Exception, match="do not decode to the text"):
+        corpus_pipeline.encode(spark, odd_docs, "").collect()
+
+
 def test_pipeline(spark, small):
     docs = corpus_pipeline.run(spark, small)
     ids = [r.doc_id for r in docs.collect()]
