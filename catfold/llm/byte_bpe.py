@@ -261,6 +261,29 @@ def decode_documents(docs: DataFrame, ranks: str) -> DataFrame:
     return docs.mapInArrow(decode, T.StructType([*docs.schema.fields, T.StructField("decoded", T.BinaryType())]))
 
 
+def encode_verified(docs: DataFrame, ranks: str) -> DataFrame:
+    """``docs`` with the token ``ids`` of each text and the byte where each token ``ends``, in
+    place of the text.
+
+    Each block of tokens is decoded where it was encoded, and must give its texts again, so the
+    text can go. A difference ends the run. A null text counts as empty; older columns ``ids``
+    and ``ends`` are replaced.
+    """
+    kept = docs.drop("ids", "ends")
+    names = [name for name in kept.columns if name != "text"]
+
+    def tokens(encoder, rows, ids, ends, token_at) -> pa.RecordBatch:
+        texts, _ = next(spans.blocks(rows["text"], 1 << 62))
+        if not np.array_equal(encoder.decode(ids), texts):
+            raise ValueError("tokens do not decode to the texts that they were made of")
+        lists = [spans.arrow_lists(values, np.diff(token_at)) for values in (ids, ends)]
+        return pa.RecordBatch.from_arrays([*(rows[name] for name in names), *lists], [*names, "ids", "ends"])
+
+    lists = T.ArrayType(T.IntegerType())
+    fields = [*(kept.schema[name] for name in names), T.StructField("ids", lists), T.StructField("ends", lists)]
+    return map_encoded(kept, ranks, T.StructType(fields), tokens)
+
+
 def encoding_digests(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encodes every document, decodes it again, and returns digests of both, to compare an
     encoding run with another one or with the source text."""

@@ -9,6 +9,8 @@ document, and stripes can be read side by side.
 from __future__ import annotations
 
 import os
+import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from catfold.llm import spans
+from catfold.llm import lexer, spans
 from catfold.session import run_dir
 from catfold.sources.tables import table_path
 
@@ -29,30 +31,74 @@ ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece with the ``tokenizers`` library, which is called once for
-    each distinct piece that isn't in the cache. It suits vocabularies that drop white space,
-    where no token crosses it."""
+    """Encodes texts with the ``tokenizers`` library, which sees each distinct word once, many
+    words to a call. It suits vocabularies that drop white space and mark the last token of a word.
+
+    Pieces between white space are answered from a cache. Those not in it are cut into words as
+    the vocabulary does (``lexer``), and the words have a cache of their own.
+    """
+
+    #: Words joined for one call.
+    JOINED = 500
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._cache = spans.SpanCache(slots_log2=20, pool_size=1 << 23)
-
-    def _encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter((i for e in ids for i in e), np.int32, int(sizes.sum())), sizes
+        self._pieces = spans.SpanCache(slots_log2=20, pool_size=1 << 23)
+        self._words = spans.SpanCache(slots_log2=19, pool_size=1 << 21)
+        mark = self._tokenizer.model.end_of_word_suffix
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith(mark)]] = True
+        self._special = re.compile("|".join(re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()) or "(?!)")
+
+    def _library(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.int32) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    @staticmethod
+    def _joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lines: np.ndarray) -> str:
+        """The spans as one text, with a line break behind those in ``lines`` and else a space."""
+        sizes = ends - starts + 1
+        out = spans.ragged_take(np.append(data, np.uint8(32)), starts, sizes)
+        last = np.cumsum(sizes) - 1
+        out[last] = 32
+        out[last[lines]] = 10
+        return out.tobytes().decode("utf-8", "replace")
+
+    def _of_words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        calls = self._joined(data, starts, ends, np.arange(self.JOINED - 1, len(starts), self.JOINED)).split("\n")
+        ids = np.concatenate(self._library(calls))
+        last = np.flatnonzero(self._ends_word[ids])
+        if len(last) == len(starts):
+            return ids, np.diff(last, prepend=-1)
+        each = self._library(" ".join(calls).split(" "))  # the library parts some word further
+        return np.concatenate(each), np.array([len(e) for e in each])
+
+    def _of_pieces(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        text = self._joined(data, starts, ends, np.arange(len(starts)))
+        plain = text if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ")
+        coded = np.frombuffer(plain.lower().encode(), np.uint8)
+        word, end, word_at = lexer.words(coded, np.append(0, np.flatnonzero(coded == 10) + 1), lexer.WORD_LEVEL)
+        ids, sizes = self._words.lookup(spans.span_hashes(coded, word, end),
+                                        lambda at: self._of_words(coded, word[at], end[at]))
+        id_at = np.concatenate([[0], np.cumsum(sizes)])[word_at]
+        begin, counts = id_at[:-1], np.diff(id_at)
+        if self._special.search(text):
+            pieces = text.split("\n")
+            whole = [i for i, piece in enumerate(pieces) if self._special.search(piece)]
+            each = self._library([pieces[i] for i in whole])
+            counts[whole] = [len(e) for e in each]
+            begin[whole] = len(ids) + np.cumsum(counts[whole]) - counts[whole]
+            ids = np.concatenate([ids, *each])
+        return spans.ragged_take(ids, begin, counts), counts
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a block of texts, and the id offset of each text."""
         starts, ends, piece_at = spans.unicode_pieces(data, offsets)
-        raw = data.tobytes()
-        ids, sizes = self._cache.lookup(
-            spans.span_hashes(data, starts, ends),
-            lambda at: self._encode([raw[a:b].decode("utf-8", "replace")
-                                     for a, b in zip(starts[at].tolist(), ends[at].tolist())]))
+        ids, sizes = self._pieces.lookup(spans.span_hashes(data, starts, ends),
+                                         lambda at: self._of_pieces(data, starts[at], ends[at]))
         return ids, np.concatenate([[0], np.cumsum(sizes)])[piece_at]
 
 

@@ -9,6 +9,8 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from catfold.llm import byte_bpe, spans, token_counts, token_files
 
@@ -105,6 +107,64 @@ def test_encode_and_decode_tables(odd_docs, tokenizer_dir):
     assert byte_bpe.encode_documents(odd_docs.limit(0), ranks).count() == 0
 
 
+def test_verified_tokens(odd_docs, tokenizer_dir, monkeypatch):
+    ranks = os.path.join(tokenizer_dir, byte_bpe.RANKS)
+    rows = byte_bpe.encode_verified(odd_docs, ranks).collect()
+    decode = byte_bpe._encoder(ranks).decode
+    texts = [decode(np.array(r.ids, np.int64)).tobytes().decode() for r in rows]
+    assert sorted(texts) == sorted(r.text or "" for r in odd_docs.collect())
+    assert all(len(r.ids) == len(r.ends) and "text" not in r for r in rows)
+    assert byte_bpe.encode_verified(odd_docs.limit(0), ranks).count() == 0
+
+
+def test_wrong_decoder_ends_the_run(tokenizer_dir):
+    ranks = os.path.join(tokenizer_dir, byte_bpe.RANKS)
+
+    class Frame:  # runs the function that Spark would call, with a decoder that loses a byte
+        def __init__(self, batch):
+            self.batch, self.columns, self.schema = batch, batch.schema.names, T.StructType([T.StructField("text", T.StringType())])
+
+        def drop(self, *_):
+            return self
+
+        def mapInArrow(self, function, schema):
+            return list(function(iter([self.batch])))
+
+    batch = pa.record_batch([pa.array(["some text", None])], ["text"])
+    assert byte_bpe.encode_verified(Frame(batch), ranks)[0]["ends"].to_pylist()[1] == []
+    encoder = byte_bpe._encoder(ranks)
+    right, encoder.decode = encoder.decode, lambda tokens: type(encoder).decode(encoder, tokens)[1:]
+    try:
+        with pytest.raises(ValueError, match="do not decode"):
+            byte_bpe.encode_verified(Frame(batch), ranks)
+    finally:
+        encoder.decode = right
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.lists(SNIPPETS, max_size=25).map("".join), min_size=1, max_size=4))
+def test_cached_pieces_match_library(tokenizer_dir, word_tokenizer, texts):
+    encoder = token_files._encoder(os.path.join(tokenizer_dir, token_files.VOCABULARY))
+    texts = [*texts, *TEXTS[:6]]
+    for data, offsets in spans.blocks(pa.array(texts)):
+        ids, at = encoder.encode(data, offsets)
+        assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [
+            word_tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_search_by_id_skips_row_groups(spark, tokenizer_dir, scratch):
+    docs = spark.range(0, 20_000, 2, 4).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    token_files.write_token_files(docs, scratch, os.path.join(tokenizer_dir, token_files.VOCABULARY))
+
+    def scanned(doc_id):
+        found = spark.read.orc(scratch).where(F.col("doc_id") == doc_id)._jdf
+        found.collectAsList()
+        return found.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+    assert 0 < scanned(8000) <= 2000  # one or two row groups of 1,000
+    assert scanned(8001) == 0  # within the range of a row group, but not in its Bloom filter
+
+
 def test_token_files_round_trip(spark, odd_docs, tokenizer_dir, word_tokenizer, scratch):
     vocabulary = os.path.join(tokenizer_dir, token_files.VOCABULARY)
     token_files.write_token_files(odd_docs, scratch, vocabulary)
