@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from catfold.llm import byte_bpe, decontamination, quality_classifier, quality_rules, simhash
 from catfold.session import run_dir
@@ -42,16 +41,10 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The token ids of every document that is left. They are read back and decoded, and a
-    document that doesn't give its text again ends the run, since the text is dropped here."""
+    """The token ids of every document that is left. They are decoded as they are made, and a
+    text that doesn't come back ends the run, since the text is dropped here."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS)
-    path = run_dir(spark, "encoded")
-    byte_bpe.encode_documents(docs.select("doc_id", "source", "text"), ranks).write.parquet(path)
-    decoded = byte_bpe.decode_documents(spark.read.parquet(path), ranks)
-    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    wrong = F.raise_error(F.concat(F.lit("tokens do not decode to the text of document "), F.coalesce(F.col("doc_id").cast("string"), F.lit("null"))))
-    return (decoded.where(F.when(same, True).otherwise(wrong.cast("boolean")))
-            .selectExpr("doc_id", "source", "tokens.ids", "tokens.ends"))
+    return byte_bpe.encode_verified(docs.select("doc_id", "source", "text"), ranks)
 
 
 STAGES = [
