@@ -177,7 +177,7 @@ def examples_per_label(spark: SparkSession, root: str, k: int = EXAMPLES_PER_LAB
 
 # ------------------------------------------------------------------ corrections
 
-def _post_captions(spark: SparkSession, root: str) -> DataFrame:
+def post_captions(spark: SparkSession, root: str) -> DataFrame:
     """Per media_id: the cleaned caption of its latest lake row (then largest caption)."""
     posts = keep_first(read_table(spark, root, "ig_media").select("media_id", "media_cn", "collected_at"),
                        ["media_id"], [F.desc_nulls_last("collected_at"), F.desc_nulls_last("media_cn")])
@@ -188,7 +188,7 @@ def corrected_captions(spark: SparkSession, root: str, corrections: str | None =
     """Per corrected post: the correction unless missing or empty, else the cleaned caption."""
     corr = spell_corrections(spark, root, corrections)
     last = keep_first(corr, ["media_id"], [F.desc("checked_at"), F.desc_nulls_last("corrected_text")])
-    j = last.join(_post_captions(spark, root), "media_id")
+    j = last.join(post_captions(spark, root), "media_id")
     used = F.col("corrected_text").isNotNull() & (F.col("corrected_text") != "")
     return j.select("media_id", F.when(used, F.col("corrected_text"))
                     .otherwise(F.col("media_cn_cleaned")).alias("text"), used.alias("used_correction"))
@@ -199,7 +199,7 @@ def corrected_caption_join(spark: SparkSession, root: str) -> DataFrame:
     caption on each side."""
     left = keep_first(corpus_frame(spark, root).select("media_id", "media_cn_cleaned"),
                       ["media_cn_cleaned"], [F.asc("media_id")])
-    corr = read_table(spark, root, "spell_corrections").join(_post_captions(spark, root), "media_id")
+    corr = read_table(spark, root, "spell_corrections").join(post_captions(spark, root), "media_id")
     right = keep_first(corr, ["media_cn_cleaned"],
                        [F.desc("checked_at"), F.asc("media_id"), F.desc_nulls_last("corrected_text")])
     return left.join(right.select("media_cn_cleaned", "corrected_text"), "media_cn_cleaned").select(

@@ -40,6 +40,11 @@ def odd(data_dir) -> str:
     return f"{data_dir}/odd"
 
 
+@pytest.fixture(scope="session")
+def tokenizer_ranks() -> bytes:
+    return Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken").read_bytes()
+
+
 @pytest.fixture()
 def scratch(spark):
     from catfold.session import run_dir
