@@ -1,19 +1,21 @@
 """Finds copies of benchmark items in training documents, edited ones included.
 
-An item is a short text, and a copy may have words changed, added or left out. All runs of
-three words of an item serve as seeds, common phrases too, since an edited copy may share no
-others. Where a document has a seed, the words around it are aligned with the item
-(Smith-Waterman), and the score decides. In scripts without spaces each character is a word.
-
-The documents are read once and never shuffled. The items go to every task, in portions of
-bounded size, so a benchmark of any size is covered by more passes.
+An item is a short text, and a copy may have words changed, added or left out. Runs of three
+words of an item serve as seeds. A first pass counts them in all documents, and those that are
+common for their item are left out, but in each short stretch of an item the rarest stays. Where
+a document has a seed, the words around it are aligned with the item (Smith-Waterman), and the
+score decides. In scripts without spaces each character is a word.
+
+The documents are never shuffled. The items go to every task, in portions of bounded size, so a
+benchmark of any size is covered by more passes. Long texts are searched in pieces that overlap
+by more than a copy's length.
 """
 
 from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator
-from functools import cache, reduce
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +36,13 @@ MIN_SIMILARITY, MIN_SCORE, PASSAGE_SCORE = 0.5, 8, 20
 PORTION_BYTES = 16 << 20
 #: Cells that are aligned together.
 CELLS = 1 << 20
-#: Seeds in common that are looked at together; a text with more of them goes alone.
-MATCHES = 1 << 20
+#: Seeds in common that are looked at together.
+MATCHES = 1 << 19
+#: Seeds of an item of which the rarest always stays, and how many times as often as the median
+#: seed of its item a seed may occur without being common.
+STRETCH, COMMON = 5, 2
+#: Words of a long text that are searched at once, if its items are not longer.
+PIECE_WORDS = 4096
 #: Scripts written without spaces: Thai and Lao, Burmese, Khmer, Tai, Chinese and Japanese.
 UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF),
             (0x2E80, 0x2FDF), (0x3005, 0x3007), (0x3021, 0x3029), (0x3040, 0x30FF), (0x31F0, 0x31FF),
@@ -79,11 +86,15 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _seeds(words: np.ndarray, word_at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all runs of ``SEED_WORDS`` words inside a text, their positions and texts."""
+    """Hashes of all runs of ``SEED_WORDS`` words inside a text, their positions and texts. A
+    shorter text is a seed as a whole."""
     text = np.repeat(np.arange(len(word_at) - 1), np.diff(word_at))
     begin = np.arange(max(0, len(words) - SEED_WORDS + 1))
     begin = begin[text[begin] == text[begin + SEED_WORDS - 1]] if len(begin) else begin
-    return spans.rolling_hashes(words, begin, begin + SEED_WORDS), begin, text[begin]
+    short = np.flatnonzero((np.diff(word_at) > 0) & (np.diff(word_at) < SEED_WORDS))
+    end = np.concatenate([begin + SEED_WORDS, word_at[short + 1]])
+    begin = np.concatenate([begin, word_at[short]])
+    return spans.rolling_hashes(words, begin, end), begin, text[begin]
 
 
 class _Lookup:
@@ -121,49 +132,104 @@ def local_scores(items: np.ndarray, texts: np.ndarray) -> np.ndarray:
 
 
 class Portion:
-    """Benchmark items as word hashes, with all their seeds."""
+    """Benchmark items as word hashes, with their seeds."""
 
     def __init__(self, ids: list, texts: list[str]):
         self.ids = ids
         self.words, self.at = _words(*spans.from_strings(texts))
-        seed, begin, item = _seeds(self.words, self.at)
-        order = np.argsort(seed, kind="stable")
-        self.seed, self.item = seed[order], item[order]
-        self.begin = begin[order] - self.at[self.item]
         alone = [np.count_nonzero(_kinds()[np.frombuffer(t.encode("utf-32-le", "replace"), np.uint32)] == ALONE) for t in texts]
         share = np.array(alone, np.int64) / np.maximum(np.diff(self.at), 1)
         self.per_word = 1 + (CHARACTERS_PER_WORD - 1) * share
-
-    def stretches(self, words: np.ndarray, word_at: np.ndarray, lookup: _Lookup, first: np.ndarray):
-        """Where to align, some texts at a time: text, item, and the stretch of words around
-        seeds in common."""
+        seed, begin, item = _seeds(self.words, self.at)
+        self._take(seed, begin - self.at[item], item)
+
+    def _take(self, seed: np.ndarray, begin: np.ndarray, item: np.ndarray) -> None:
+        order = np.lexsort((item, seed))
+        self.seed, self.begin, self.item = seed[order], begin[order], item[order]
+        self.keys, first = np.unique(self.seed, return_index=True)
+        self.first = np.append(first, len(self.seed))
+
+    def count(self, docs: DataFrame) -> np.ndarray:
+        """How often each of ``keys`` occurs in all of ``docs``. Tasks add up their own texts."""
+        keys = self.keys
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            lookup, total = _Lookup(keys), np.zeros(len(keys), np.int64)
+            for batch in batches:
+                for _, data, offsets in spans.batch_blocks(batch, "text"):
+                    _, place = lookup(_seeds(*_words(data, offsets))[0])
+                    total += np.bincount(place, minlength=len(keys))
+            found = np.flatnonzero(total)
+            yield pa.record_batch([pa.array(found), pa.array(total[found])], ["i", "n"])
+
+        rows = docs.select("text").mapInArrow(add, "i long, n long").groupBy("i").agg(F.sum("n").alias("n")).toArrow()
+        counts = np.zeros(len(keys), np.int64)
+        counts[rows["i"].to_numpy()] = rows["n"].to_numpy()
+        return counts
+
+    def keep_rare(self, counts: np.ndarray) -> None:
+        """Leaves out seeds that no document has, and those that are common for their item."""
+        n = np.repeat(counts, np.diff(self.first))
+        present = np.flatnonzero(n)
+        n, item, stretch = n[present], self.item[present], self.begin[present] // STRETCH
+        order = np.lexsort((n, item))
+        heads = np.flatnonzero(np.diff(item[order], prepend=-1))
+        sizes = np.diff(np.append(heads, len(order)))
+        median = np.repeat(n[order[heads + (sizes - 1) // 2]], sizes)
+        kept = np.zeros(len(order), bool)
+        kept[order] = n[order] <= COMMON * median
+        order = np.lexsort((n, stretch, item))
+        new = (np.diff(item[order], prepend=-1) != 0) | (np.diff(stretch[order], prepend=-1) != 0)
+        kept[order[new]] = True
+        chosen = present[kept]
+        self._take(self.seed[chosen], self.begin[chosen], self.item[chosen])
+
+    def stretches(self, words: np.ndarray, word_at: np.ndarray, lookup: _Lookup):
+        """Where to align, some pieces of text at a time: text, item, and the stretch of words
+        around seeds in common."""
         hashes, begin, text = _seeds(words, word_at)
         at, place = lookup(hashes)
-        sizes, text = first[place + 1] - first[place], text[at]
-        before = np.cumsum(sizes) - sizes
-        piece = before[np.searchsorted(text, text)] // MATCHES
-        cuts = np.flatnonzero(np.diff(piece)) + 1
-        for a, b in zip([0, *cuts], [*cuts, len(at)]):
-            seed = spans.ragged_take(np.arange(len(self.seed)), first[place[a:b]], sizes[a:b])
-            yield self._joined(np.repeat(text[a:b], sizes[a:b]), seed, np.repeat(begin[at[a:b]], sizes[a:b]), word_at)
-
-    def _joined(self, text: np.ndarray, seed: np.ndarray, begin: np.ndarray, word_at: np.ndarray):
-        """Stretches around the seeds that begin at these words. Seeds of the same item that lie
-        about as far apart as in the item share a stretch."""
-        item = self.item[seed]
-        length = np.diff(self.at)[item]
-        start = begin - self.begin[seed]
-        order = np.lexsort((start, item, text))
-        item, text, length, start = item[order], text[order], length[order], start[order]
+        begin, text = begin[at], text[at]
+        overlap = 2 * int(np.diff(self.at).max(initial=0)) + 8
+        step = max(PIECE_WORDS, overlap)
+        piece, inside = np.divmod(begin - word_at[text], step)
+        again = np.flatnonzero((piece > 0) & (inside < overlap))  # these lie in the piece before, too
+        begin, text, place = (np.concatenate([x, x[again]]) for x in (begin, text, place))
+        piece = np.concatenate([piece, piece[again] - 1])
+        order = np.lexsort((piece, text))
+        begin, text, place, piece = begin[order], text[order], place[order], piece[order]
+        from_ = word_at[text] + piece * step
+        to = np.minimum(from_ + step + overlap, word_at[text + 1])
+        heads = np.flatnonzero(np.diff(from_, prepend=-1))
+        matches = np.append(0, np.cumsum(np.diff(self.first)[place]))
+        heads = np.append(heads, len(place))
+        i = 0
+        while i < len(heads) - 1:
+            j = max(i + 1, int(np.searchsorted(matches[heads], matches[heads[i]] + MATCHES, "right")) - 1)
+            some = slice(heads[i], heads[j])
+            blocks = -(-int(matches[heads[j]] - matches[heads[i]]) // MATCHES)  # more than one for a single crowded piece
+            edges = np.linspace(0, len(self.ids), max(blocks, 1) + 1).astype(np.int64)
+            for low, high in zip(edges[:-1], edges[1:]):
+                yield self._joined(text[some], begin[some], place[some], from_[some], to[some], low, high)
+            i = j
+
+    def _joined(self, text: np.ndarray, begin: np.ndarray, place: np.ndarray, from_: np.ndarray, to: np.ndarray, low: int, high: int):
+        """Stretches around the seeds that begin at these words, for items from ``low`` to
+        ``high``. Seeds of the same item that lie about as far apart as in the item share a stretch."""
+        rank = np.repeat(np.arange(len(self.keys)), np.diff(self.first)) * len(self.ids) + self.item  # ascending
+        first, last = (np.searchsorted(rank, place * len(self.ids) + item) for item in (low, high))
+        seed, which = spans.ragged_take(np.arange(len(self.seed)), first, last - first), np.repeat(np.arange(len(place)), last - first)
+        text, from_, to, item = text[which], from_[which], to[which], self.item[seed]
+        length, start = np.diff(self.at)[item], begin[which] - self.begin[seed]
+        order = np.lexsort((start, item, from_))
+        item, text, length, start, from_, to = (x[order] for x in (item, text, length, start, from_, to))
         slack = length // 4 + 2
         new = np.ones(len(order), bool)
-        new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (start[1:] - start[:-1] > slack[1:])
+        new[1:] = (from_[1:] != from_[:-1]) | (item[1:] != item[:-1]) | (start[1:] - start[:-1] > slack[1:])
         heads = np.flatnonzero(new)
         last = np.append(heads[1:], len(order)) - 1 if len(heads) else heads
-        text, item = text[heads], item[heads]
-        begin = np.maximum(start[heads] - slack[heads], word_at[text])
-        end = np.minimum(start[last] + length[last] + slack[last], word_at[text + 1])
-        return text, item, begin, end
+        return (text[heads], item[heads], np.maximum(start[heads] - slack[heads], from_[heads]),
+                np.minimum(start[last] + length[last] + slack[last], to[heads]))
 
     def scores(self, words: np.ndarray, item: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Alignment score of each stretch with its item; pairs of similar size go together."""
@@ -187,13 +253,12 @@ class Portion:
 
     def copies(self, batches: Iterator[pa.RecordBatch], min_similarity: float):
         """Per block of rows: which texts hold a copy of which item, and the score of each."""
-        keys, first = np.unique(self.seed, return_index=True)
-        lookup, first = _Lookup(keys), np.append(first, len(self.seed))
+        lookup = _Lookup(self.keys)
         for batch in batches:
             for rows, data, offsets in spans.batch_blocks(batch, "text"):
                 words, word_at = _words(data, offsets)
-                found = []
-                for text, item, begin, end in self.stretches(words, word_at, lookup, first):
+                found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32))]
+                for text, item, begin, end in self.stretches(words, word_at, lookup):
                     score = self.scores(words, item, begin, end)
                     length, per_word = np.diff(self.at)[item], self.per_word[item]
                     enough = np.maximum(min_similarity * length, np.minimum(length, MIN_SCORE * per_word))
@@ -202,13 +267,15 @@ class Portion:
                 yield rows, *(np.concatenate(part) for part in zip(*found))
 
 
-def _portions(benchmark: DataFrame, portion_bytes: int) -> Iterator[Portion]:
+def _portions(docs: DataFrame, benchmark: DataFrame, portion_bytes: int) -> Iterator[Portion]:
     texts = benchmark.select("item_id", "text").dropna(subset=["text"])
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = -(-size // portion_bytes)
     for i in range(count):
         rows = texts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == i).collect()
-        yield Portion([r["item_id"] for r in rows], [r["text"] for r in rows])
+        portion = Portion([r["item_id"] for r in rows], [r["text"] for r in rows])
+        portion.keep_rare(portion.count(docs))
+        yield portion
 
 
 def benchmark_copies(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY,
@@ -216,8 +283,8 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame, min_similarity: floa
     """Each document that holds a copy of a benchmark item, with the item and their best alignment.
 
     Columns: ``doc_id``, ``item_id``, ``score`` (common words less changes) and ``similarity``
-    (the score over the item's words). Items with fewer words than a seed can't be told from
-    chance and are passed over, as are null texts. Repeated rows are reported once.
+    (the score over the item's words). An item with fewer words than a seed is found where it is
+    the whole text. Null texts and texts without words match nothing. Repeated rows are reported once.
     """
     types = [(name, frame.schema[name].dataType.simpleString()) for frame, name in ((docs, "doc_id"), (benchmark, "item_id"))]
     schema = ", ".join(f"{name} {kind}" for name, kind in types) + ", score int, similarity double"
@@ -233,10 +300,11 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame, min_similarity: floa
         return docs.select("doc_id", "text").mapInArrow(find, schema)
 
     item_type = to_arrow_type(benchmark.schema["item_id"].dataType)
-    found = [search(portion) for portion in _portions(benchmark, portion_bytes)]
-    if not found:
-        return docs.sparkSession.createDataFrame([], schema)
-    return (reduce(DataFrame.union, found).groupBy("doc_id", "item_id")
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "benchmark_copies")
+    spark.createDataFrame([], schema).write.parquet(f"{folder}/part=-1")
+    for i, portion in enumerate(_portions(docs, benchmark, portion_bytes)):  # one at a time in memory
+        search(portion).write.parquet(f"{folder}/part={i}")
+    return (spark.read.schema(schema).parquet(folder).groupBy("doc_id", "item_id")
             .agg(F.max("score").alias("score"), F.max("similarity").alias("similarity")))
 
 
@@ -247,7 +315,7 @@ def without_benchmark_copies(docs: DataFrame, benchmark: DataFrame, min_similari
     Rows are judged where they are read, so documents without id are covered too.
     """
     spark = docs.sparkSession
-    for i, portion in enumerate(_portions(benchmark, portion_bytes)):
+    for i, portion in enumerate(_portions(docs, benchmark, portion_bytes)):
         if i:  # one portion's pass at a time
             docs.write.parquet(path := run_dir(spark, "decontaminated"))
             docs = spark.read.parquet(path)

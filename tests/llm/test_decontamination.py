@@ -1,13 +1,13 @@
 """Copies of benchmark items, exact and edited, and the whole pipeline."""
 
 import random
+import tracemalloc
 
 import numpy as np
-import pytest
-from pyspark.sql import functions as F
+import pyarrow as pa
 
 import corpus_pipeline
-from catfold.llm import byte_bpe, decontamination
+from catfold.llm import decontamination
 
 RNG = random.Random(11)
 WORDS = ["".join(RNG.choice("abcdefghij") for _ in range(RNG.randrange(2, 8))) for _ in range(2000)]
@@ -114,12 +114,47 @@ def test_odd_rows(spark):
     assert found(spark, [], [(1, words)]) == set()
 
 
-def test_encoding_is_checked_against_the_text(spark, odd_docs, monkeypatch):
-    """The wrong text is made up: a decoder that gives the same bytes for every document."""
-    assert corpus_pipeline.encode(spark, odd_docs, "").count() == odd_docs.count()
-    monkeypatch.setattr(byte_bpe, "decode_documents", lambda docs, _: docs.withColumn("decoded", F.lit(b"wrong")))
-    with pytest.raises(Exception, match="do not decode to the text"):
-        corpus_pipeline.encode(spark, odd_docs, "").collect()
+def test_short_items_as_whole_texts(spark):
+    docs = [(1, "Yes."), (2, "yes it is so"), (3, "so, YES"), (4, "yes no")]
+    assert found(spark, docs, [(1, "yes"), (2, "so yes")]) == {(1, 1), (3, 2)}
+
+
+def test_search_equals_brute_force(spark):
+    """Every text is aligned with every item; made-up texts with copies of parts, edited in many ways."""
+    rng = random.Random(6)
+    items = [(i, " ".join(rng.choice(WORDS[:300]) for _ in range(rng.choice([9, 15, 30, 60])))) for i in range(25)]
+    docs = []
+    for i in range(120):
+        words = items[i % 25][1].split()
+        rate = rng.choice([0, 0.05, 0.15, 0.3])
+        words = [w for w in words if rng.random() > rate / 2]
+        words = [rng.choice(WORDS) if rng.random() < rate else w for w in words]
+        docs.append((i, " ".join([text(30, rng), *words[:rng.choice([8, 22, 60])], text(30, rng)])))
+    want = set()
+    for i, item in items:
+        for d, doc in docs:
+            n, score = len(item.split()), plain_score(item.split(), doc.split())
+            if score >= min(max(decontamination.MIN_SIMILARITY * n, min(n, decontamination.MIN_SCORE)), decontamination.PASSAGE_SCORE):
+                want.add((d, i))
+    assert len(want) > 40 and found(spark, docs, items) == want
+
+
+def test_copies_anywhere_in_a_long_text(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "PIECE_WORDS", 64)
+    items = [(i, text(30)) for i in range(30)]
+    long = " ".join(text(RNG.randrange(10, 90)) + " " + words for _, words in items)
+    assert found(spark, [(1, long), (2, text(3000))], items) == {(1, i) for i, _ in items}
+
+
+def test_repetitive_text_in_bounded_memory(monkeypatch):
+    """A made-up text that repeats a phrase of many items."""
+    monkeypatch.setattr(decontamination, "MATCHES", 1 << 16)
+    portion = decontamination.Portion(list(range(200)), [f"{text(10)} one of the many {text(10)}" for _ in range(200)])
+    batch = pa.record_batch([pa.array(["one of the many " * 8_000])], ["text"])
+    tracemalloc.start()
+    (_, found, _, _), = portion.copies(iter([batch]), 0.5)
+    assert not len(found) and tracemalloc.get_traced_memory()[1] < 300e6
+    tracemalloc.stop()
 
 
 def test_pipeline(spark, small):
@@ -127,3 +162,12 @@ def test_pipeline(spark, small):
     ids = [r.doc_id for r in docs.collect()]
     assert ids and len(set(ids)) == len(ids) < spark.read.parquet(f"{small}/documents.parquet").count()
     assert all(len(r.ids) == len(r.ends) > 0 for r in docs.collect())
+
+
+def test_pipeline_on_odd_and_empty_tables(spark, odd, scratch):
+    """Null and repeated ids, null texts, and no rows at all."""
+    kept = corpus_pipeline.run(spark, odd)
+    assert kept.columns == ["doc_id", "source", "ids", "ends"] and 0 < kept.count() < spark.read.parquet(f"{odd}/documents.parquet").count()
+    for name in ("documents", "labels", "benchmark"):
+        spark.read.parquet(f"{odd}/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
