@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,9 +40,10 @@ CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "option": ({"option"}, {"select"
 BESIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adslot|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|disqus|"
     r"footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|"
-    r"related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+    r"reactions?|related|replies|respond|responses?|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
+    r"(?:$|[\s_-])", re.I)
 #: Of these, names of what may well be longer than the article.
-LENGTHY = re.compile(r"comment|disqus|replies|cookie|consent|gdpr", re.I)
+LENGTHY = re.compile(r"comment|disqus|reaction|replies|respon|cookie|consent|gdpr", re.I)
 #: Share of the page's running text that makes an element a wrapper, and the same for lengthy ones.
 WRAPPER_SHARE, LENGTHY_SHARE = 0.5, 0.9
 ARTICLE = frozenset(("article", "main"))
@@ -54,6 +56,9 @@ TAG = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?][^>]*+>", re.S)
 NAMED = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"'>]++)""", re.I)
 SPACES = re.compile(r"\s+")
+#: Start tags that close others, by kind, and all tags that open or end the reach of one.
+KINDS = CLOSES | {"": ({"p"}, {"td", "th", "table", "button", "object"})}
+CHANGES = frozenset(tag for kinds, fence in KINDS.values() for tag in kinds | fence)
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 #: What each further container gets of a block's points, and the share of the best score that
 #: makes a sibling part of the article.
@@ -62,23 +67,34 @@ SIBLING_SHARE = 0.2
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "dropped", "linked", "points", "chars", "link_chars",
-                 "sentence",
-                 "gate", "article", "share", "kept", "holds", "told", "prose")
+    __slots__ = ("tag", "parent", "dropped", "linked", "quoted", "in_article", "closable", "box", "points", "chars", "link_chars",
+                 "sentence", "gate", "article", "share", "kept", "holds", "told", "prose", "quotes", "inside")
 
     def __init__(self, tag: str, parent: _Element | None, dropped: bool = False, share: float = 0.0):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.linked = tag == "a" or parent is not None and parent.linked
-        self.points, self.chars, self.link_chars, self.sentence = 0.0, 0, 0, False
+        self.in_article = tag in ARTICLE or parent is not None and parent.in_article
+        self.box = self if tag in BLOCK or parent is None else parent.box  # the container of its text
+        self.points, self.chars, self.link_chars, self.sentence, self.inside = 0.0, 0, 0, False, False
+        # Per kind of start tag, the open element that it would close; shared until it changes.
+        self.closable = {} if parent is None else parent.closable
+        if tag in CHANGES:
+            self.closable = {kind: self if tag in kinds else None if tag in fence else self.closable.get(kind)
+                             for kind, (kinds, fence) in KINDS.items()}
         # The nearest element around this one that may be beside the article, or else the page,
         # and the nearest article or main element inside of that.
         self.gate = self if share or parent is None else parent.gate
         self.article = self if tag in ARTICLE and not share else None if self.gate is self else parent.article
+        self.quoted = tag == "blockquote" or self.gate is not self and parent.quoted
         if self.gate is self:
-            self.share, self.kept, self.holds, self.told, self.prose = share, parent is None, set(), False, 0
+            self.share, self.kept, self.holds, self.told = share, parent is None, set(), False
+            self.prose, self.quotes = 0, 0
         if tag in ARTICLE and not dropped:
-            for gate in self.gates():
-                gate.holds.add(tag if gate is not self or tag == "main" else "")
+            if self.gate is self and parent is not None:
+                self.holds.add(tag if tag == "main" else "")
+                parent.gate.holds.add(tag)
+            else:
+                self.gate.holds.add(tag)
 
     def ancestors(self):
         node = self
@@ -86,20 +102,12 @@ class _Element:
             yield node
             node = node.parent
 
-    def gates(self):
-        gate = self.gate
-        while True:
-            yield gate
-            if gate.parent is None:
-                return
-            gate = gate.parent.gate
-
     def score(self) -> float:
         return self.points * (1 - self.link_chars / self.chars) if self.chars else 0.0
 
 
 def _never_text(tag: str, attributes: str, parent: _Element) -> bool:
-    if tag in DROPPED or tag == "header" and not any(n.tag in ARTICLE for n in parent.ancestors()):
+    if tag in DROPPED or tag == "header" and not parent.in_article:
         return True
     if not attributes or tag in ("html", "body"):
         return False
@@ -129,7 +137,7 @@ def _is_prose(chars: int, linked: int, sentence: bool) -> bool:
 
 def _open_wrappers(gates: list[_Element], blocks: list[list[tuple[_Element, str]]]) -> None:
     """Keeps those elements that are wrappers around the article, outer ones first; what is
-    inside them is judged by itself."""
+    inside them is judged by itself. Quotations embedded in an article stay, too."""
     total = 0
     for pieces in blocks:
         node, text = pieces[0][0], SPACES.sub(" ", "".join(t for _, t in pieces)).strip()
@@ -137,22 +145,30 @@ def _open_wrappers(gates: list[_Element], blocks: list[list[tuple[_Element, str]
             node.gate.told = True
         if _is_prose(len(text), sum(len(t) for n, t in pieces if n.linked), SENTENCE.search(text) is not None):
             total += len(text)
-            for gate in node.gates():
-                gate.prose += len(text)
-    for gate in gates:
+            node.gate.prose += len(text)
+            node.gate.quotes += len(text) if node.quoted else 0
+    own = [gate.prose for gate in gates]
+    for gate in reversed(gates):
+        gate.parent.gate.prose += gate.prose
+        gate.parent.gate.holds |= gate.holds - {""}
+    for gate, prose in zip(gates, own):
         outer = gate.parent.gate
         if not outer.kept:
             continue
         if "main" in gate.holds or "article" in gate.holds and not outer.told:
             gate.kept = True
+        elif gate.parent.article is not None and gate.share < LENGTHY_SHARE and gate.quotes > prose / 2:
+            gate.kept = True
         elif "article" in gate.holds or not outer.told or gate.parent.article is not None:
             gate.kept = gate.prose > gate.share * total
 
 
 def _text_blocks(page: str) -> list[tuple[_Element, str, bool]]:
     """The page's blocks of text outside dropped elements, each with the container it stands in
-    and whether it is running text."""
+    and whether it is running text. The time grows with the page's length only: what elements
+    inherit is set as they open, and what they add up is passed on once."""
     root = _Element("#page", None)
+    elements, open_tags = [root], Counter()
     node, found, at, size = root, [], 0, len(page)
     pieces: list[tuple[_Element, str]] = []
     blocks: list[list[tuple[_Element, str]]] = []
@@ -184,22 +200,18 @@ def _text_blocks(page: str) -> list[tuple[_Element, str, bool]]:
         if tag in BLOCK:
             end_block()
         if closing:
-            match = next((n for n in node.ancestors() if n.tag == tag), None)
-            if match is not None and match.parent is not None:
-                node = match.parent
+            if open_tags[tag]:
+                closed = None
+                while closed != tag:
+                    closed, node = node.tag, node.parent
+                    open_tags[closed] -= 1
             continue
         if tag in VOID:
             continue
-        kinds, fence = CLOSES.get(tag, (None, None))
-        if tag in BLOCK and kinds is None:
-            kinds, fence = {"p"}, {"td", "th", "table", "button", "object"}
-        if kinds:
-            for outer in node.ancestors():
-                if outer.tag in kinds:
-                    node = outer.parent
-                    break
-                if outer.tag in fence:
-                    break
+        ended = node.closable.get(tag if tag in CLOSES else "") if tag in CLOSES or tag in BLOCK else None
+        while ended is not None:
+            open_tags[node.tag] -= 1
+            ended, node = None if node is ended else ended, node.parent
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}[\s/>]", re.I).search(page, at)
             at = size if end is None else page.find(">", end.end() - 1) + 1 or size
@@ -207,6 +219,8 @@ def _text_blocks(page: str) -> list[tuple[_Element, str, bool]]:
         if not attributes.endswith("/") or tag in BLOCK:
             dropped = node.dropped or _never_text(tag, attributes, node)
             node = _Element(tag, node, dropped, 0.0 if dropped else _beside(tag, attributes))
+            elements.append(node)
+            open_tags[tag] += 1
             if node.gate is node:
                 gates.append(node)
     end_block()
@@ -216,16 +230,17 @@ def _text_blocks(page: str) -> list[tuple[_Element, str, bool]]:
         block = [(n, t) for n, t in block if n.gate.kept]
         text = SPACES.sub(" ", "".join(t for _, t in block)).strip()
         if text:
-            box = block[0][0]
-            while box.tag not in BLOCK and box.parent is not None:
-                box = box.parent
+            box = block[0][0].box
             linked = sum(len(t) for n, t in block if n.linked)
             sentence = SENTENCE.search(text) is not None
-            for outer in box.ancestors():
-                outer.sentence |= sentence
-                outer.chars += len(text)
-                outer.link_chars += min(linked, len(text))
+            box.sentence |= sentence
+            box.chars += len(text)
+            box.link_chars += min(linked, len(text))
             found.append((box, text, _is_prose(len(text), linked, sentence)))
+    for node in reversed(elements[1:]):
+        node.parent.sentence |= node.sentence
+        node.parent.chars += node.chars
+        node.parent.link_chars += node.link_chars
     return found
 
 
@@ -246,7 +261,12 @@ def main_text(page: str | None) -> str:
                 break
             outer.points += points * share
             outer = outer.parent
-    seen = {id(n): n for box, _, _ in found for n in box.ancestors()}
+    seen: dict[int, _Element] = {}
+    for box, _, _ in found:
+        for n in box.ancestors():
+            if id(n) in seen:
+                break  # with all around it
+            seen[id(n)] = n
     best = max(seen.values(), key=_Element.score, default=None)
     if best is None or best.score() <= 0:
         return ""
@@ -262,8 +282,16 @@ def main_text(page: str | None) -> str:
             if heading or _is_prose(n.chars, n.link_chars, n.sentence):
                 kept.add(id(n))
             follows |= id(n) in kept
-    return "\n".join(text for box, text, prose in found
-                     if box is beside and prose or any(id(n) in kept for n in box.ancestors()))
+    for i in kept:
+        seen[i].inside = True
+    for box, _, _ in found:  # what lies in a kept element is kept
+        path = []
+        while not box.inside and box.parent is not None and box.points >= 0:
+            path.append(box)
+            box = box.parent
+        for n in path:
+            n.inside, n.points = box.inside, -1.0  # settled
+    return "\n".join(text for box, text, prose in found if box is beside and prose or box.inside)
 
 
 def article_text(page: Column) -> Column:

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import struct
+import time
 
 import pytest
 import zstandard
@@ -112,6 +113,29 @@ def test_long_comments_are_no_wrapper():
     assert html_text.main_text(f"<body>{ARTICLE}{comments}</body>") == "\n".join(BLOCKS)
 
 
+def test_responses_are_reader_comments():
+    responses = "<section id='responses'><h2>Responses</h2><p>I liked this piece a lot, thanks for writing it.</p></section>"
+    assert html_text.main_text(f"<body><main>{ARTICLE}{responses}</main></body>") == "\n".join(BLOCKS)
+    assert html_text.main_text(f"<body>{ARTICLE}{responses}</body>") == "\n".join(BLOCKS)
+
+
+def test_quotations_inside_the_article():
+    quotation = "<div class='social-embed'><blockquote>We are glad to open the bridge today.</blockquote></div>"
+    advert = "<div class='social'><a href='/'>Share this</a> <a href='/'>Post it</a></div><div class='newsletter'>Get our news by mail.</div>"
+    page = ARTICLE.replace("</article>", f"{quotation}{advert}</article>")
+    assert html_text.main_text(f"<body>{page}</body>") == "\n".join([*BLOCKS, "We are glad to open the bridge today."])
+
+
+@pytest.mark.parametrize("part", ["<div>x. ", "<form><div>Some text here. ", "<p><b>word ", "<li><ul>a "])
+def test_time_grows_with_the_length_only(part):
+    seconds = []
+    for count in (10_000, 100_000):
+        began = time.process_time()
+        html_text.main_text(part * count)
+        seconds.append(time.process_time() - began)
+    assert seconds[1] < 30 * seconds[0] + 1
+
+
 def test_container_without_article_element():
     text = "A sentence with a comma, and some length to it, repeated to weigh something. " * 3
     page = f"<div><ul><li><a href=a>One</a><li><a href=b>Two</a></ul><div id=body><p>{text}</p><p>{text}</p><p>Short.</p></div></div>"
