@@ -30,12 +30,25 @@ _ARROW_SCHEMA = pa.schema([("key", pa.string()), ("reply", pa.string()), ("error
 Client = Callable[[str], str]
 
 
+def arrow_uri(path: str) -> str:
+    """A path as Spark takes it, with the scheme that Arrow has for the same store."""
+    scheme, colon, rest = path.partition(":")
+    if not colon or "/" in scheme:
+        return path
+    return f"{ {'s3a': 's3', 's3n': 's3'}.get(scheme, scheme)}:{'//' if not rest.startswith('//') else ''}{rest}"
+
+
 class _Journal:
     """One small file per reply, in a folder that any executor can reach."""
 
     def __init__(self, folder: str):
-        folder = folder.replace("file:/", "file:///", 1) if folder.startswith("file:/") and "://" not in folder else folder
-        self._fs, self._path = arrow_fs.FileSystem.from_uri(folder)
+        self._fs, self._path = arrow_fs.FileSystem.from_uri(arrow_uri(folder))
+
+    def try_out(self) -> None:
+        """Fails if the folder can't be written."""
+        self._fs.create_dir(self._path)
+        with self._fs.open_output_stream(f"{self._path}/begun.json") as stream:
+            stream.write(b"{}")
 
     def read(self) -> dict[str, dict]:
         """Replies by key; a file cut off by a crash counts as none."""
@@ -46,6 +59,8 @@ class _Journal:
                     reply = json.loads(stream.read())
                 except ValueError:
                     continue
+            if "key" not in reply:
+                continue
             found[reply["key"]] = reply | {"requested_at": dt.datetime.fromisoformat(reply["requested_at"])}
         return found
 
@@ -81,6 +96,10 @@ class ReplyStore:
             found = found.unionByName(journal.where("key is not null"))
         return found
 
+    def drop_journal(self, run: str) -> None:
+        """Removes the journal of a run that has just finished."""
+        self._fs.delete(self._Path(f"{self.path}/journal/{run}"), True)
+
     def answered(self) -> DataFrame:
         """Keys with a usable reply."""
         return self.read().where(usable_reply()).select("key").distinct()
@@ -90,7 +109,8 @@ def run_requests(spark: SparkSession, requests: DataFrame, key: str, prompt: str
                  store: ReplyStore, parallelism: int = 8) -> DataFrame:
     """Send every request whose key has no usable answer yet and return the store's contents.
 
-    ``parallelism`` bounds the number of calls at a time.
+    ``parallelism`` bounds the number of calls at a time. The first call waits until the journal is known to work,
+    and the journal goes once its replies are in the run's table.
     """
     run = uuid.uuid4().hex
     open_requests = f"{store.path}/requests/{run}"
@@ -120,8 +140,10 @@ def run_requests(spark: SparkSession, requests: DataFrame, key: str, prompt: str
 
     pending = spark.read.parquet(open_requests)
     if not pending.isEmpty():
+        _Journal(f"{journal_path}/begun").try_out()
         # Keys are dealt out by hash, so a repeated task gets the same requests as before.
         pending.repartition(parallelism, "key").mapInArrow(call, REPLY_SCHEMA).write.parquet(f"{store.path}/runs/{run}")
+        store.drop_journal(run)
     return store.read()
 
 

@@ -79,14 +79,16 @@ def grow_training_set(spark: SparkSession, root: str, annotator: Client, correct
 
 # ------------------------------------------------------------------ generated examples
 
-def topup_requests(spark: SparkSession, root: str, missing: DataFrame, attempt: int, per_request: int) -> DataFrame:
+#: Rounds without a new text after which a generator counts as exhausted.
+EMPTY_ROUNDS = 3
+
+
+def topup_requests(missing: DataFrame, examples: DataFrame, attempt: int, per_request: int, per_reply: int) -> DataFrame:
     """Requests for ``missing`` (label, label_id, deficit), each for at most ``per_request``
-    texts; those of a class together ask for all it lacks."""
-    examples = examples_per_label(spark, root).groupBy("label").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "text"))).alias("_examples"))
+    texts; there are enough of them for a class if a reply brings ``per_reply``."""
     parts = missing.join(examples, "label", "left").withColumn(
-        "part", F.explode(F.sequence(F.lit(1), F.ceil(F.col("deficit") / per_request).cast("int"))))
-    asked = F.least(F.lit(per_request), F.col("deficit") - (F.col("part") - 1) * per_request).cast("int")
+        "part", F.explode(F.sequence(F.lit(1), F.ceil(F.col("deficit") / per_reply).cast("int"))))
+    asked = F.least(F.lit(per_request), F.col("deficit") - (F.col("part") - 1) * per_reply).cast("int")
     lines = F.array_join(F.coalesce(F.transform("_examples", lambda s: F.concat(F.lit("- "), s["text"])),
                                     F.array().cast("array<string>")), "\n")
     return parts.select(F.concat_ws(":", "label_id", F.lit(attempt), "part").alias("request_key"),
@@ -103,25 +105,33 @@ def _generated(store: ReplyStore, classes: DataFrame) -> DataFrame:
 
 
 def synthetic_topup(spark: SparkSession, root: str, client: Client, store: str | None = None,
-                    per_request: int = 50, max_attempts: int = 20, **run_options) -> DataFrame:
+                    per_request: int = 50, max_attempts: int | None = None, **run_options) -> DataFrame:
     """Texts from the generator for every short class, as labelled rows.
 
-    Short or failed replies are made up for by asking again for what is still missing, until
-    every class has enough, a round brings nothing, or ``max_attempts`` rounds have passed.
-    Surplus texts are left out. ``topup_shortfall`` tells which classes stayed short.
+    Short or failed replies are made up for by asking again for what is still missing, in as many requests as
+    replies have proved to be short. It ends when every class has enough, when several rounds bring nothing, or
+    after ``max_attempts`` rounds, if given. Surplus texts are left out. ``topup_shortfall`` tells which classes
+    stayed short.
     """
     reply_store = ReplyStore(spark, store or run_dir(spark, "synthetic_replies"))
-    path = run_dir(spark, "class_deficits")
-    class_deficits(spark, root).select("label", "label_id", "deficit").write.parquet(path)
-    classes, before = spark.read.parquet(path), -1
-    for _ in range(max_attempts):
-        missing = topup_shortfall(classes, _generated(reply_store, classes))
+    folder = run_dir(spark, "class_deficits")
+    class_deficits(spark, root).select("label", "label_id", "deficit").write.parquet(f"{folder}/classes")
+    (examples_per_label(spark, root).groupBy("label")
+     .agg(F.array_sort(F.collect_list(F.struct("rank", "text"))).alias("_examples")).write.parquet(f"{folder}/examples"))
+    classes, examples = spark.read.parquet(f"{folder}/classes"), spark.read.parquet(f"{folder}/examples")
+    attempts, empty, before = 0, 0, None
+    while empty < EMPTY_ROUNDS and (max_attempts is None or attempts < max_attempts):
+        texts = _generated(reply_store, classes)
+        missing = topup_shortfall(classes, texts)
         total = missing.agg(F.coalesce(F.sum("deficit"), F.lit(0))).first()[0]
-        if total in (0, before):
+        if total == 0:
             break
-        before = total
+        empty = empty + 1 if total == before else 0
+        before, attempts = total, attempts + 1
+        replies, useful = reply_store.read().count(), texts.select("key").distinct().count()
+        per_reply = max(1, min(per_request, texts.count() // useful)) if useful else per_request
         # Every round adds replies, so their number makes keys that no earlier round used.
-        requests = topup_requests(spark, root, missing, reply_store.read().count(), per_request)
+        requests = topup_requests(missing, examples, replies, per_request, per_reply)
         run_requests(spark, requests, "request_key", "prompt", client, reply_store, **run_options)
     return _generated(reply_store, classes).where("n <= deficit").select(
         "label", "label_id", F.col("key").alias("request_key"), "line_no", "text")

@@ -66,7 +66,38 @@ SELECT acnt_id, year, week, followers, lag(year) OVER h AS previous_year, lag(we
 FROM weekly WINDOW h AS (PARTITION BY acnt_id ORDER BY year, week)
 """
 
+ANSWER_STORE_AUDIT = f"""
+SELECT service, prompt, count(*) AS attempts,
+       arg_max(error, (sent_at, request_id)) FILTER (WHERE error IS NOT NULL) AS last_error, max(sent_at) AS last_sent_at
+FROM service_requests GROUP BY service, prompt
+HAVING count(*) FILTER (WHERE error IS NULL AND NOT {blank('answer')}) = 0
+"""
+
+CREATOR_REPORT = """
+WITH ids AS (SELECT acnt_id FROM ig_profiles UNION SELECT CAST(acnt_id AS VARCHAR) FROM conn_profiles),
+lake AS (
+  SELECT acnt_id, arg_max(acnt_nm, (collected_at, acnt_nm)) FILTER (WHERE acnt_nm IS NOT NULL) AS acnt_nm,
+         arg_max(follower_cnt, (collected_at, follower_cnt)) FILTER (WHERE follower_cnt IS NOT NULL) AS followers
+  FROM ig_profiles GROUP BY 1),
+database AS (
+  SELECT CAST(acnt_id AS VARCHAR) AS acnt_id, max(acnt_nm) AS acnt_nm, max(follower_cnt) AS followers FROM conn_profiles GROUP BY 1),
+posts AS (
+  SELECT acnt_id, count(DISTINCT media_id) AS posts, count(DISTINCT media_id) FILTER (WHERE media_type_nm = 'VIDEO') AS video_posts,
+         max(reg_dt) AS last_posted_at
+  FROM (SELECT acnt_id, media_id, media_type_nm, reg_dt FROM ig_media
+        UNION ALL SELECT CAST(acnt_id AS VARCHAR), media_id, media_type_nm, reg_dt FROM conn_media) GROUP BY 1),
+sales AS (SELECT user_id, sum(sales_cnt) AS sales_cnt FROM (SELECT DISTINCT * FROM seller_stats) GROUP BY 1)
+SELECT i.acnt_id, coalesce(d.acnt_nm, l.acnt_nm) AS acnt_nm, coalesce(d.followers, l.followers) AS followers,
+       coalesce(p.posts, 0) AS posts, coalesce(p.video_posts, 0) AS video_posts, p.last_posted_at, c.main_category, c.top_3_category, s.sales_cnt
+FROM ids i LEFT JOIN lake l USING (acnt_id) LEFT JOIN database d USING (acnt_id) LEFT JOIN posts p USING (acnt_id)
+LEFT JOIN (SELECT DISTINCT acnt_id, main_category, top_3_category, member_uid FROM account_categories) c USING (acnt_id)
+LEFT JOIN (SELECT DISTINCT uid, user_id FROM members WHERE uid <> 0) m ON m.uid = c.member_uid LEFT JOIN sales s ON s.user_id = m.user_id
+WHERE i.acnt_id IS NOT NULL
+"""
+
 SQL = {
+    "answer_store_audit": ANSWER_STORE_AUDIT,
+    "creator_report": CREATOR_REPORT,
     "account_post_activity": ACCOUNT_POST_ACTIVITY,
     "annotator_error_rate": ANNOTATOR_ERROR_RATE,
     "label_review_queue": LABEL_REVIEW_QUEUE,

@@ -18,9 +18,9 @@ from catfold.operators import tokens as tk
 from catfold.operators.accounts import rollup_from_votes, usable_pairs
 from catfold.plans import weekly
 from catfold.plans.corpus import split_frame, training_frame
-from catfold.plans.inputs import week_inputs
+from catfold.plans.inputs import three_field_labels, week_inputs
 from catfold.session import run_dir
-from catfold.sources.tables import read_taxonomy
+from catfold.sources.tables import read_taxonomy, snapshot_weeks, week_monday
 
 THREE_FIELD, CAPTION_ONLY, ENSEMBLE = "three_field", "caption_only", "ensemble"
 
@@ -193,15 +193,6 @@ def model_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> D
     ).withColumn("labels", F.lit(len(loaded.labels)).cast("int"))
 
 
-def saved_model(spark: SparkSession, root: str, model: str | None = None) -> ml.ClassifierBundle:
-    """The three-field classifier saved at ``model``. Without a path it is trained and saved
-    first, as a first run has to."""
-    if model is None:
-        model = run_dir(spark, THREE_FIELD)
-        fit_and_save(three_field_rows(spark, root), "model_input", read_taxonomy(spark, root).labels, model)
-    return ml.ClassifierBundle.load(spark, model)
-
-
 def write_week_scores(spark: SparkSession, root: str, bundle: ml.ClassifierBundle, as_of: dt.date | str | None,
                       out: str) -> DataFrame:
     """Score every usable pair of the week and write the scores in the layout of
@@ -215,25 +206,24 @@ def write_week_scores(spark: SparkSession, root: str, bundle: ml.ClassifierBundl
     return spark.read.parquet(out)
 
 
-def batch_scoring(spark: SparkSession, root: str, as_of: dt.date | str | None = None,
-                  model: str | None = None, out: str | None = None) -> DataFrame:
-    """Score every usable pair of one week with a saved three-field classifier (see
-    ``saved_model``) and write the scores as a table; returns their probabilities and top label."""
-    bundle = saved_model(spark, root, model)
+def batch_scoring(spark: SparkSession, root: str, model: str, as_of: dt.date | str | None = None,
+                  out: str | None = None) -> DataFrame:
+    """Score every usable pair of one week with the three-field classifier saved at ``model``
+    and write the scores as a table; returns their probabilities and top label."""
+    bundle = ml.ClassifierBundle.load(spark, model)
     scores = write_week_scores(spark, root, bundle, as_of, out or run_dir(spark, "batch_scores"))
     found = scores.select("acnt_id", "media_id", softmax("logits").alias("probabilities"))
     return found.withColumn("top_label_idx", top_index("probabilities")).withColumn(
         "top_label", decode_label("top_label_idx", bundle.labels))
 
 
-def fresh_score_refresh(spark: SparkSession, root: str, as_of: dt.date | str | None = None,
-                        run_ts: dt.datetime | None = None, model: str | None = None,
-                        table: str | None = None) -> DataFrame:
+def fresh_score_refresh(spark: SparkSession, root: str, model: str, as_of: dt.date | str | None = None,
+                        run_ts: dt.datetime | None = None, table: str | None = None) -> DataFrame:
     """The weekly refresh with fresh scores: every usable pair of the week is scored with the
-    saved classifier and votes for its top label, so posts without a stored score count too.
+    classifier saved at ``model`` and votes for its top label, so posts without a stored score count too.
     Ranking, defaults, member fields and the upsert are those of the weekly refresh."""
     day = weekly.resolve_as_of(spark, root, as_of)
-    bundle = saved_model(spark, root, model)
+    bundle = ml.ClassifierBundle.load(spark, model)
     scores = write_week_scores(spark, root, bundle, day, run_dir(spark, "week_scores"))
     votes = (scores.where("acnt_nm is not null")
              .groupBy("acnt_id", "acnt_nm", decode_label(top_index("logits"), bundle.labels).alias("label"))
@@ -245,6 +235,30 @@ def fresh_score_refresh(spark: SparkSession, root: str, as_of: dt.date | str | N
     return weekly.upsert_categories(spark, root, rows, table).where("action != 'unchanged'")
 
 
+def score_drift(spark: SparkSession, root: str, model: str) -> DataFrame:
+    """Per snapshot week and stored label, how many posts the classifier saved at ``model`` would
+    label differently today, to decide when to train it anew.
+
+    A post's fresh label is the one that most of its usable pairs in the week get, the smallest of
+    equals. Inputs that come back in several weeks are scored once.
+    """
+    bundle, folder = ml.ClassifierBundle.load(spark, model), run_dir(spark, "score_drift")
+    stored = three_field_labels(spark, root).select("media_id", F.col("top_label").alias("label"))
+    for year, week in snapshot_weeks(spark, root):
+        pairs = usable_pairs(*week_inputs(spark, root, week_monday(year, week)))
+        (pairs.join(stored, "media_id", "left_semi")
+         .groupBy("media_id", model_input("acnt_sub_nm_cleaned", "intro_txt_cleaned", "media_cn_cleaned").alias(bundle.text_col))
+         .agg(F.count("*").alias("pairs")).write.parquet(f"{folder}/pairs/year={year}/week={week}"))
+    inputs = spark.read.schema(f"media_id string, {bundle.text_col} string, pairs long, year int, week int").parquet(f"{folder}/pairs")
+    scored = ml.logits(bundle.model, inputs.select(bundle.text_col).distinct())
+    fresh = scored.select(bundle.text_col, decode_label(top_index("logits"), bundle.labels).alias("fresh"))
+    votes = inputs.join(fresh, bundle.text_col).groupBy("year", "week", "media_id", "fresh").agg(F.sum("pairs").alias("votes"))
+    winner = F.min(F.struct((-F.col("votes")).alias("rank"), "fresh"))["fresh"]
+    return (votes.groupBy("year", "week", "media_id").agg(winner.alias("fresh")).join(stored, "media_id")
+            .groupBy("year", "week", "label").agg(F.count("*").alias("posts"), F.count_if(F.col("fresh") != F.col("label")).alias("changed"))
+            .withColumn("changed_share", F.col("changed") / F.col("posts")))
+
+
 def tokenize_corpus(spark: SparkSession, root: str, max_length: int = 128) -> DataFrame:
     """Token ids and attention masks of every training text, padded to ``max_length``
     (128 or 512)."""

@@ -13,7 +13,7 @@ from catfold.functions.text import WHITESPACE, clean_text, has_clean_text
 from catfold.operators.accounts import conform
 from catfold.plans.inputs import weeks_filter
 from catfold.session import run_dir
-from catfold.sources.fs import write_text
+from catfold.sources.fs import fill_once, write_text
 from catfold.sources.schemas import SCHEMAS
 from catfold.sources.snapshots import read_snapshots, write_readable
 from catfold.sources.tables import read_table, read_week, resolve_as_of, table_path
@@ -118,24 +118,30 @@ def snapshot_ingest(spark: SparkSession, root: str | Sequence[str],
     root (``<out>/<name>.parquet/year=Y/week=W``) that every job can read, with week reads
     pruned to their partition. All weeks of both tables are copied by default; weeks without
     rows are skipped. Damaged files are left out whole and listed in ``<out>/_unreadable.txt``.
-    Returns the rows written per source and week, read back from the written tables.
+    Returns the rows written per source and week, read back from the written tables. ``out`` appears
+    once it is complete; a repeated run leaves it as it is.
     """
     out = out or run_dir(spark, "snapshot_ingest")
     roots = [root] if isinstance(root, str) else list(root)
     wanted = F.lit(True) if weeks is None else weeks_filter(weeks)
+    names = ("ig_profiles", "ig_media")
+
+    def fill(folder: str) -> None:
+        damaged: list[str] = []
+        for name in names:
+            for source in roots:
+                damaged += write_readable(
+                    spark, table_path(source, name), SCHEMAS[name],
+                    lambda rows, to=table_path(folder, name): rows.where(wanted).write.mode("append").partitionBy("year", "week").parquet(to))
+        write_text(spark, f"{folder}/_unreadable.txt", "\n".join(damaged))
+
+    fill_once(spark, out, ["snapshots", roots, weeks], fill)
     counts = spark.createDataFrame([], "source string, year int, week int, rows bigint")
-    damaged: list[str] = []
-    for name in ("ig_profiles", "ig_media"):
-        target = table_path(out, name)
-        for folder in roots:
-            damaged += write_readable(
-                spark, table_path(folder, name), SCHEMAS[name],
-                lambda rows, to=target: rows.where(wanted).write.mode("append").partitionBy("year", "week").parquet(to))
-        written = read_snapshots(spark, target, SCHEMAS[name])
+    for name in names:
+        written = read_snapshots(spark, table_path(out, name), SCHEMAS[name])
         if written is not None:
             counts = counts.unionByName(written.groupBy("year", "week").agg(F.count("*").alias("rows"))
                                         .withColumn("source", F.lit(name)))
-    write_text(spark, f"{out}/_unreadable.txt", "\n".join(damaged))
     return counts
 
 
@@ -144,16 +150,22 @@ def merge_crawl_sources(spark: SparkSession, sources: dict[str, str], out: str |
 
     Columns match by name and take the declared types; a source may lack some, hold more, or
     have no file at all. Every row stays, with its ``source``. Damaged files are left out whole
-    and listed in ``<out>/_unreadable.txt``.
+    and listed in ``<out>/_unreadable.txt``. ``out`` appears once it is complete; a repeated run leaves
+    it as it is.
     """
     out = out or run_dir(spark, "merged_snapshots")
-    schema, damaged = SCHEMAS["ig_media"], []
-    for name, folder in sources.items():
-        damaged += write_readable(
-            spark, folder, None,
-            lambda rows, name=name: conform(rows, schema).select(F.lit(name).alias("source"), "*")
-            .write.mode("append").parquet(f"{out}/posts"))
-    write_text(spark, f"{out}/_unreadable.txt", "\n".join(damaged))
+    schema = SCHEMAS["ig_media"]
+
+    def fill(folder: str) -> None:
+        damaged: list[str] = []
+        for name, source in sources.items():
+            damaged += write_readable(
+                spark, source, None,
+                lambda rows, name=name: conform(rows, schema).select(F.lit(name).alias("source"), "*")
+                .write.mode("append").parquet(f"{folder}/posts"))
+        write_text(spark, f"{folder}/_unreadable.txt", "\n".join(damaged))
+
+    fill_once(spark, out, ["crawl sources", sources], fill)
     columns = StructType([StructField("source", StringType()), *schema.fields])
     merged = read_snapshots(spark, f"{out}/posts", columns)
     return spark.createDataFrame([], columns) if merged is None else merged

@@ -20,6 +20,7 @@ from catfold.plans.inputs import (
     week_inputs,
 )
 from catfold.session import run_dir
+from catfold.sources.fs import fill_once
 from catfold.sources.schemas import CATEGORY_COLUMNS
 from catfold.sources.jdbc import merge_into
 from catfold.sources.store import VersionedTable, read_or_seed
@@ -285,8 +286,9 @@ def category_backfill(spark: SparkSession, root: str, table: str | None = None,
     All pending weeks are computed in one plan and written as one layer per week. Since a later
     week replaces an account's whole row, applying the layers in order leaves each account's
     newest row, so the table itself is rewritten once. The version is tagged with the last
-    week it holds; a rerun on the same ``table`` goes on behind it. ``stop_after`` ends the
-    run after that many new weeks (to resume later).
+    week it holds; a rerun on the same ``table`` goes on behind it. The layers lie beside the
+    table's versions, so a run that ends before the merge leaves them to the next one.
+    ``stop_after`` ends the run after that many new weeks (to resume later).
     """
     vt = VersionedTable(spark, table or run_dir(spark, "account_categories_backfill"))
     done = vt.tag() or ""
@@ -296,12 +298,14 @@ def category_backfill(spark: SparkSession, root: str, table: str | None = None,
     current = read_or_seed(vt, lambda: read_table(spark, root, "account_categories"))
     if not pending:
         return with_actions(current, earlier, "acnt_id").select(*CATEGORY_COLUMNS, ACTION)
-    layers = run_dir(spark, "category_layers")
-    weekly_category_rows(spark, root, pending).write.partitionBy("year", "week").parquet(f"{layers}/weeks")
+    tags = [f"{year:04d}-{week:02d}" for year, week in pending]
+    layers = f"{vt.path}/_layers/{tags[0]}_{tags[-1]}"
+    fill_once(spark, layers, tags, lambda folder: weekly_category_rows(spark, root, pending)
+              .write.partitionBy("year", "week").parquet(f"{folder}/weeks"))
     newest = keep_first(spark.read.parquet(f"{layers}/weeks"), ["acnt_id"], [F.desc("year"), F.desc("week")])
-    newest.select(*CATEGORY_COLUMNS).write.parquet(f"{layers}/newest")
-    year, week = pending[-1]
-    return publish_rows(spark, vt, current, spark.read.parquet(f"{layers}/newest"), f"{year:04d}-{week:02d}", earlier)
+    staged = run_dir(spark, "category_updates")
+    newest.select(*CATEGORY_COLUMNS).write.parquet(staged)
+    return publish_rows(spark, vt, current, spark.read.parquet(staged), tags[-1], earlier)
 
 
 def _all_week_rollups(spark: SparkSession, root: str) -> DataFrame:

@@ -50,6 +50,8 @@ SCHEMAS: dict[str, StructType] = {
     "account_categories": _schema(("acnt_id", S), ("acnt_nm", S), ("main_category", S),
                                   ("top_3_category", S), ("member_uid", L), ("is_connected", S),
                                   ("updated_at", TS)),
+    "service_requests": _schema(("request_id", L), ("service", S), ("prompt", S), ("answer", S), ("error", S),
+                                ("sent_at", TS)),
     "categories": _schema(("label_id", I), ("label", S), ("label_en", S), ("topup_target", I)),
 }
 

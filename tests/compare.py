@@ -11,7 +11,7 @@ import duckdb
 TABLES = [
     "ig_profiles", "ig_media", "conn_profiles", "conn_media", "members", "seller_stats",
     "label_replies", "label_reviews", "spell_corrections", "model_scores",
-    "account_categories", "categories",
+    "account_categories", "categories", "service_requests",
 ]
 
 

@@ -56,3 +56,19 @@ def test_profile_report_of_an_empty_week(spark, tables):
     root = tables(ig_media=[{"media_id": "p", "year": 2026, "week": 1, "collected_at": day(1)}])
     report = {r["column_name"]: tuple(r)[1:] for r in posts.data_profile_report(spark, root, "2026-01-20").collect()}
     assert report["media_id"] == (0, 0, 0, 0) and report["year"] == (0, 0, None, 0)
+
+
+def test_error_rate_counts_utc_days(spark, tables):
+    """A made-up reply late on 1 January, seen from Seoul."""
+    at = dt.datetime(2026, 1, 1, 23, tzinfo=dt.timezone.utc)
+    root = tables(label_replies=[{"reply_id": 1, "media_id": "a", "acnt_id": "1", "model_nm": "m", "reply": "x", "requested_at": at}])
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Seoul")
+    try:
+        assert insights.annotator_error_rate(spark, root).first()["day"] == dt.date(2026, 1, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_post_activity_without_snapshots(spark, tables):
+    assert insights.account_post_activity(spark, tables(ig_media=[], conn_media=[{"acnt_id": 1, "media_id": "a"}])).count() == 0

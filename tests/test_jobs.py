@@ -7,9 +7,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from catfold.operators.requests import ReplyStore, run_requests
+from catfold.operators import requests
+from catfold.operators.requests import ReplyStore, arrow_uri, run_requests
 from catfold.operators.upsert import merge_actions, merge_rows
-from catfold.plans import corpus, external, models, posts, weekly
+from catfold.plans import corpus, external, models, posts, scores, weekly
 from catfold.sources.schemas import CATEGORY_COLUMNS
 from catfold.sources.store import VersionedTable
 from catfold.sources.tables import read_table, read_taxonomy, snapshot_weeks
@@ -112,6 +113,71 @@ def test_csv_export_round_trip(spark, small):
         assert json.loads(b["multi_label"]) == list(s["multi_label"])
 
 
+def test_ingestion_can_be_repeated(spark, small, scratch, monkeypatch):
+    """Twice into one folder, after a failure halfway, and into a folder with other contents."""
+    sources = {"a": f"{small}/ig_media.parquet", "b": f"{small}/ig_media.parquet"}
+    jobs = {"ingest": lambda out: posts.snapshot_ingest(spark, small, out=out), "merge": lambda out: posts.merge_crawl_sources(spark, sources, out)}
+    for name, job in jobs.items():
+        first = _sorted(job(f"{scratch}/{name}"))
+        assert first and _sorted(job(f"{scratch}/{name}")) == first
+        whole, calls = posts.write_readable, []
+        with monkeypatch.context() as broken:
+            broken.setattr(posts, "write_readable", lambda *a: whole(*a) if calls.append(a) or len(calls) < 2 else 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                job(f"{scratch}/{name}-again")
+        assert _sorted(job(f"{scratch}/{name}-again")) == first
+    with pytest.raises(ValueError, match="something else"):
+        posts.snapshot_ingest(spark, small, [(2026, 1)], f"{scratch}/ingest")
+
+
+def test_backfill_stopped_before_its_merge(spark, small, scratch, monkeypatch):
+    full = _sorted(weekly.category_backfill(spark, small, table=f"{scratch}/a"))
+    with monkeypatch.context() as broken:
+        broken.setattr(weekly, "publish_rows", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            weekly.category_backfill(spark, small, table=f"{scratch}/b")
+    monkeypatch.setattr(weekly, "weekly_category_rows", lambda *_: 1 / 0)  # the weeks aren't worked out again
+    assert _sorted(weekly.category_backfill(spark, small, table=f"{scratch}/b")) == full
+
+
+def test_schemes_of_the_journal():
+    assert [arrow_uri(p) for p in ("s3a://b/x", "s3n://b/x", "gs://b/x", "file:/tmp/x", "file:///tmp/x", "/tmp/x", "hdfs://h:8020/x")] == [
+        "s3://b/x", "s3://b/x", "gs://b/x", "file:///tmp/x", "file:///tmp/x", "/tmp/x", "hdfs://h:8020/x"]
+
+
+def test_no_call_without_a_journal(spark, scratch, monkeypatch):
+    """The unwritable journal is made up."""
+    monkeypatch.setattr(requests._Journal, "try_out", lambda _: 1 / 0)
+    asked = lambda prompt: open(f"{scratch}-asked".removeprefix("file:"), "w").close() or prompt
+    with pytest.raises(ZeroDivisionError):
+        run_requests(spark, _requests(spark, ["a"]), "key", "prompt", asked, ReplyStore(spark, scratch))
+    assert not os.path.exists(f"{scratch}-asked".removeprefix("file:"))
+
+
+def test_finished_runs_leave_no_journal(spark, scratch):
+    store = ReplyStore(spark, scratch)
+    assert run_requests(spark, _requests(spark, ["a", "b"]), "key", "prompt", str.upper, store).count() == 2
+    assert store._runs("journal") == set() and store.read().count() == 2
+
+
+def test_drift_of_made_up_models(spark, small, scratch, monkeypatch):
+    """A model that repeats the stored labels changes none; one that always says the same changes the others."""
+    labels = read_taxonomy(spark, small).labels
+    stored = scores.post_predictions(spark, small).where("model_nm = 'three_field'").select("media_id", "top_label_idx", "top_label")
+
+    class Bundle:
+        def __init__(self):
+            self.labels, self.text_col, self.model = labels, "model_input", None
+
+    monkeypatch.setattr(models.ml.ClassifierBundle, "load", lambda *_: Bundle())
+    monkeypatch.setattr(models.ml, "logits", lambda _, df: df.withColumn("logits", F.array(*(F.lit(float(i == 3)) for i in range(26)))))
+    rows = models.score_drift(spark, small, "").collect()
+    assert rows and all(r.changed == (0 if r.label == labels[3] else r.posts) and r.changed_share == r.changed / r.posts for r in rows)
+    week = snapshot_weeks(spark, small)[-1]
+    pairs = weekly.usable_post_pairs(spark, small).join(stored, "media_id").select("media_id", "top_label").distinct()
+    assert {(r.label, r.posts) for r in rows if (r.year, r.week) == week} == {(r.top_label, r["count"]) for r in pairs.groupBy("top_label").count().collect()}
+
+
 def test_snapshot_ingest_skips_absent_weeks(spark, small, scratch):
     got = posts.snapshot_ingest(spark, small, weeks=[(2026, 1), (2030, 1)], out=scratch)
     rows = {(r["source"], r["year"], r["week"]): r["rows"] for r in got.collect()}
@@ -183,7 +249,7 @@ def test_short_replies_are_made_up_for(spark, small, scratch):
     """Generators made up for the test: one line at a time, too many lines, and none at all."""
     want = {r["label_id"]: r["deficit"] for r in corpus.class_deficits(spark, small).collect()}
     counts = lambda df: {r["label_id"]: r["count"] for r in df.groupBy("label_id").count().collect()}
-    sparse = lambda prompt: "- line\n\n-\n" if "0 new" in prompt else "\n".join(["- line"] * 30)
+    sparse = lambda prompt: "- line\n\n-\n"
     assert counts(external.synthetic_topup(spark, small, sparse, f"{scratch}/a")) == want
     assert counts(external.synthetic_topup(spark, small, lambda p: "- x\n" * 700, f"{scratch}/b")) == want
     none = external.synthetic_topup(spark, small, lambda p: " ", f"{scratch}/c")
@@ -239,8 +305,9 @@ def test_models_beat_majority_and_round_trip(spark, data_dir):
     assert sum(r["chosen"] for r in sel) == 1
 
 
-def test_batch_scoring_probabilities(spark, small):
-    rows = models.batch_scoring(spark, small).collect()
+def test_batch_scoring_probabilities(spark, small, scratch):
+    models.fit_and_save(models.three_field_rows(spark, small), "model_input", read_taxonomy(spark, small).labels, scratch)
+    rows = models.batch_scoring(spark, small, scratch).collect()
     assert rows
     for r in rows[:50]:
         assert len(r["probabilities"]) == 26 and abs(sum(r["probabilities"]) - 1) < 1e-9
