@@ -1,4 +1,4 @@
-"""Joins that stay even when single keys hold a large share of all rows."""
+"""Joins that stay even when single keys hold a large share of all rows, and names that clash with none."""
 
 from __future__ import annotations
 
@@ -22,3 +22,8 @@ def join_by_weight(rows: DataFrame, keys: DataFrame, on: str, weight: str, hot_k
     few = keys.where(hot)
     return (rows.join(F.broadcast(few), on)
             .unionByName(rows.join(F.broadcast(few.select(on)), on, "left_anti").join(keys.where(~hot).hint("merge"), on)))
+
+
+def free_prefix(rows: DataFrame) -> str:
+    """Underscores that no column of ``rows`` begins with."""
+    return "_" * (1 + max((len(c) - len(c.lstrip("_")) for c in rows.columns), default=0))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catfold.llm import measures, spans
+from catfold.llm.joins import free_prefix
 from catfold.session import run_dir
 from catfold.sources.tables import table_path
 
@@ -164,17 +165,21 @@ def classify(docs: DataFrame, model: TextModel | None, host: str = HOST, path: s
     Columns of the same names are replaced.
     """
     docs = docs.drop("text_quality", "site_quality", "quality", "kept")
+    own = free_prefix(docs)
+    here = F.col(f"{own}quality")
     # The texts are read for the sites and again for the result: cheaper than a second copy of them.
-    scored = docs.withColumn("_quality", text_quality(F.col("text"), model))
-    sites, overall, host_prior, path_prior = site_evidence(scored.select(host, path, "_quality"), host, path)
-    others = lambda sums, n, prior, above: (F.col(sums) - F.col("_quality") + prior * above) / (F.col(n) - 1 + prior)
-    host_mean = others("_host_s", "_host_n", host_prior, F.lit(overall))
-    site = F.greatest(F.lit(MARGIN), F.least(F.lit(1 - MARGIN), others("_path_s", "_path_n", path_prior, host_mean)))
-    joined = scored.join(sites, F.col(host).eqNullSafe(F.col("_host")) & F.col(path).eqNullSafe(F.col("_path")))
+    scored = docs.withColumn(f"{own}quality", text_quality(F.col("text"), model))
+    sites, overall, host_prior, path_prior = site_evidence(
+        scored.select(F.col(host).alias("host"), F.col(path).alias("path"), here.alias("_quality")), "host", "path")
+    sites = sites.toDF(*(own + c.lstrip("_") for c in sites.columns))
+    others = lambda level, prior, above: (F.col(f"{own}{level}_s") - here + prior * above) / (F.col(f"{own}{level}_n") - 1 + prior)
+    host_mean = others("host", host_prior, F.lit(overall))
+    site = F.greatest(F.lit(MARGIN), F.least(F.lit(1 - MARGIN), others("path", path_prior, host_mean)))
+    joined = scored.join(sites, F.col(host).eqNullSafe(F.col(f"{own}host")) & F.col(path).eqNullSafe(F.col(f"{own}path")))
     base = min(max(overall, MARGIN), 1 - MARGIN)
-    odds = _odds(F.col("_quality")) + _odds(F.col("site_quality")) - float(np.log(base / (1 - base)))
+    odds = _odds(here) + _odds(F.col("site_quality")) - float(np.log(base / (1 - base)))
     return (joined.withColumn("site_quality", site).withColumn("quality", 1 / (1 + F.exp(-odds)))
-            .select(*docs.columns, F.col("_quality").alias("text_quality"), "site_quality", "quality",
+            .select(*docs.columns, here.alias("text_quality"), "site_quality", "quality",
                     (F.col("quality") >= min_probability).alias("kept")))
 
 

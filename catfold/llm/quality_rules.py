@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catfold.llm import measures, spans
+from catfold.llm.joins import free_prefix
 from catfold.sources.tables import table_path
 
 MIN_WORDS, MAX_REPEATED_PERCENT = 10, 20
@@ -64,8 +65,10 @@ def apply_rules(docs: DataFrame, weights: np.ndarray, min_ratio: float = MIN_RAT
     """
     found = rule_measures(F.col("text"), weights)
     names = [*MEASURES, "ratio"]
-    measured = docs.drop(*names, "base_failed", "kept").withColumn("_measures", found)
-    return (measured.select("*", *(F.col(f"_measures.{n}").alias(n) for n in names)).drop("_measures")
+    docs = docs.drop(*names, "base_failed", "kept")
+    own = f"{free_prefix(docs)}measures"
+    measured = docs.withColumn(own, found)
+    return (measured.select("*", *(F.col(f"{own}.{n}").alias(n) for n in names)).drop(own)
             .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                         | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
             .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= min_ratio)))

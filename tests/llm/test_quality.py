@@ -1,7 +1,9 @@
 """Quality rules against a plain count, and the classifier's accuracy on documents it never saw."""
 
+import math
 import random
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -64,6 +66,33 @@ def test_odd_documents(spark, odd_docs):
     assert quality_classifier.classify(odd_docs.limit(0), model).count() == 0
 
 
+def test_columns_with_clashing_names(odd_docs):
+    extra = odd_docs.selectExpr("*", "1 as _host", "2 as _path", "3 as _quality", "4 as _measures", "5 as __host", "6 as _host_n")
+    judged = quality_classifier.classify(extra, None)
+    assert judged.where("_host = 1 and _path = 2 and _quality = 3 and __host = 5 and _host_n = 6").count() == odd_docs.count()
+    weights = quality_rules.target_weights(extra, odd_docs.select("doc_id"))
+    assert quality_rules.apply_rules(extra, weights).where("_measures = 4").count() == odd_docs.count()
+
+
+def test_ratio_equals_plain_counts(spark):
+    """The mean log ratio of smoothed 4-gram shares, worked out for each bucket by hand."""
+    rng = random.Random(9)
+    texts = ["".join(rng.choice("abcé ") for _ in range(rng.randrange(40))) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    weights = quality_rules.target_weights(docs, docs.where("doc_id < 20"))
+
+    def grams(text):
+        data = text.encode()
+        return [int.from_bytes(data[i:i + 4], "little") * 0x9E3779B1 % 2**32 >> 16 for i in range(len(data) - 3)]
+
+    target, corpus = (Counter(g for t in part for g in grams(t)) for part in (texts[:20], texts))
+    share = lambda counts, g: math.log((counts[g] + 1) / (counts.total() + 65536))
+    for r in quality_rules.apply_rules(docs, weights).collect():
+        found = grams(r.text)
+        want = sum(share(target, g) - share(corpus, g) for g in found) / max(1, len(found))
+        assert math.isclose(r.ratio, want, abs_tol=1e-9)
+
+
 def test_held_out_accuracy(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
