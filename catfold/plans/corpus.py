@@ -10,6 +10,7 @@ from catfold.functions.labels import decode_label, encode_label
 from catfold.functions.scores import multi_hot
 from catfold.functions.text import clean_text
 from catfold.operators import corpus as cp
+from catfold.operators.account_split import split_by_group
 from catfold.operators.accounts import latest_profile
 from catfold.operators.dedupe import keep_first, top_k
 from catfold.operators.requests import ReplyStore
@@ -260,6 +261,15 @@ def stratified_split(spark: SparkSession, root: str, test_share: float = 0.2,
                                test_share, seed).select("media_id", "label_id", "split")
 
 
+def account_split(spark: SparkSession, root: str, test_share: float = 0.2) -> DataFrame:
+    """The labelled training rows split so that no account is on both sides, which shows how a
+    classifier does on creators it has never seen. Every class keeps its share as nearly as its
+    largest accounts allow; a row without account counts as one of its own."""
+    rows = (training_frame(spark, root).where(F.col("label_id").isNotNull())
+            .select("media_id", "acnt_id", "label_id").checkpoint(eager=True))
+    return split_by_group(rows, "label_id", "acnt_id", "media_id", test_share)
+
+
 def token_length_stats(spark: SparkSession, root: str, max_length: int = 128) -> DataFrame:
     """p90, p95, p99 (linear interpolation) and maximum of truncated piece counts with start
     and end markers, over the training split. Lengths are small integers, so the exact
