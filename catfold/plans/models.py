@@ -16,6 +16,8 @@ from catfold.operators import corpus as cp
 from catfold.operators import models as ml
 from catfold.operators import tokens as tk
 from catfold.operators.accounts import rollup_from_votes, usable_pairs
+from catfold.operators.epochs import EpochTrainer
+from catfold.operators.networks import ExternalNetwork
 from catfold.plans import weekly
 from catfold.plans.corpus import split_frame, training_frame
 from catfold.plans.inputs import three_field_labels, week_inputs
@@ -115,6 +117,28 @@ def model_selection(spark: SparkSession, root: str, out: str | None = None,
                                  "candidate string, accuracy double, chosen boolean")
 
 
+def best_epoch_training(spark: SparkSession, root: str, out: str | None = None, epochs: int = 3) -> DataFrame:
+    """Train the three-field classifier for several epochs, measure it on the test split after
+    each, and save the most accurate state (ties: the earliest) with the taxonomy under ``out``.
+    The saved classifier serves every job that takes one."""
+    labels = read_taxonomy(spark, root).labels
+    rows = three_field_rows(spark, root)
+    test = rows.where("split = 'test'")
+    trainer = EpochTrainer(rows.where("split = 'train'"), "model_input", "label_id", "media_id", len(labels))
+    found, best, kept = [], -1.0, None
+    for epoch in range(1, epochs + 1):
+        model = trainer.run_epoch()
+        n, hits = ml.logits(model, test, "_l").agg(
+            F.count("*"), F.count_if(top_index("_l") == F.col("label_id"))).first()
+        accuracy = hits / n if n else 0.0
+        found.append((epoch, n, accuracy))
+        if accuracy > best:
+            best, kept = accuracy, (epoch, model)
+    ml.ClassifierBundle(kept[1], labels, "model_input").save(spark, out or run_dir(spark, "best_epoch"))
+    return spark.createDataFrame([(*row, row[0] == kept[0]) for row in found],
+                                 "epoch int, n long, accuracy double, chosen boolean")
+
+
 def train_multilabel_classifier(spark: SparkSession, root: str, threshold: float = 0.5,
                                 parallelism: int = 4) -> DataFrame:
     """One yes/no naive Bayes classifier per category on multi-hot targets, trained on the
@@ -217,6 +241,21 @@ def batch_scoring(spark: SparkSession, root: str, model: str, as_of: dt.date | s
         "top_label", decode_label("top_label_idx", bundle.labels))
 
 
+def external_model_scoring(spark: SparkSession, root: str, network: str, as_of: dt.date | str | None = None,
+                           out: str | None = None) -> DataFrame:
+    """Score every usable pair of one week with the neural network in the ONNX file ``network``, which
+    takes the code points of a model input and returns a logit per category.
+
+    The logits are written in the layout of ``model_scores``, as the weekly roll-up reads them;
+    returns them with their top label and its probability."""
+    labels = read_taxonomy(spark, root).labels
+    bundle = ml.ClassifierBundle(ExternalNetwork(network, "model_input"), labels, "model_input")
+    scores = write_week_scores(spark, root, bundle, as_of, out or run_dir(spark, "network_scores"))
+    return (scores.select("acnt_id", "media_id", "logits", top_index("logits").alias("top_label_idx"))
+            .withColumn("top_label", decode_label("top_label_idx", labels))
+            .withColumn("top_prob", F.get(softmax("logits"), F.col("top_label_idx"))))
+
+
 def fresh_score_refresh(spark: SparkSession, root: str, model: str, as_of: dt.date | str | None = None,
                         run_ts: dt.datetime | None = None, table: str | None = None) -> DataFrame:
     """The weekly refresh with fresh scores: every usable pair of the week is scored with the

@@ -17,6 +17,12 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system named, for readers that take a bare path for a local one."""
+    p, fs = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
     p, fs = _fs(spark, path)
     stream = fs.create(p, overwrite)
