@@ -10,6 +10,8 @@ leaves its replies as one table. Failed calls are kept with their error and aske
 from __future__ import annotations
 
 import datetime as dt
+import heapq
+import io
 import json
 import uuid
 from collections.abc import Callable, Iterator
@@ -38,36 +40,58 @@ def arrow_uri(path: str) -> str:
     return f"{ {'s3a': 's3', 's3n': 's3'}.get(scheme, scheme)}:{'//' if not rest.startswith('//') else ''}{rest}"
 
 
+def _order(key: str | None) -> tuple[bool, str]:
+    """Sorts keys as Spark does."""
+    return key is not None, key or ""
+
+
 class _Journal:
-    """One small file per reply, in a folder that any executor can reach."""
+    """Replies as lines of JSON, in a folder that any executor can reach.
+
+    Every attempt at a task writes one file, which is closed after each reply. In a store whose
+    files can't grow, each reply gets a file.
+    """
 
     def __init__(self, folder: str):
         self._fs, self._path = arrow_fs.FileSystem.from_uri(arrow_uri(folder))
+        self._own, self._files = f"{self._path}/{uuid.uuid4().hex}", 0
 
     def try_out(self) -> None:
         """Fails if the folder can't be written."""
-        self._fs.create_dir(self._path)
-        with self._fs.open_output_stream(f"{self._path}/begun.json") as stream:
-            stream.write(b"{}")
-
-    def read(self) -> dict[str, dict]:
-        """Replies by key; a file cut off by a crash counts as none."""
-        found = {}
-        for file in self._fs.get_file_info(arrow_fs.FileSelector(self._path, allow_not_found=True)):
-            with self._fs.open_input_stream(file.path) as stream:
-                try:
-                    reply = json.loads(stream.read())
-                except ValueError:
-                    continue
-            if "key" not in reply:
-                continue
-            found[reply["key"]] = reply | {"requested_at": dt.datetime.fromisoformat(reply["requested_at"])}
-        return found
+        with self._open() as stream:
+            stream.write(b"{}\n")
+
+    def _open(self) -> pa.NativeFile:
+        if self._files == 0:
+            self._fs.create_dir(self._own)
+        else:
+            try:
+                return self._fs.open_append_stream(f"{self._own}/{self._files:012d}.json")
+            except NotImplementedError:
+                pass
+        self._files += 1
+        return self._fs.open_output_stream(f"{self._own}/{self._files:012d}.json")
 
     def write(self, reply: dict) -> None:
-        self._fs.create_dir(self._path)
-        with self._fs.open_output_stream(f"{self._path}/{uuid.uuid4().hex}.json") as stream:
-            stream.write(json.dumps(reply | {"requested_at": reply["requested_at"].isoformat()}).encode())
+        line = json.dumps(reply | {"requested_at": reply["requested_at"].isoformat()}) + "\n"
+        with self._open() as stream:
+            stream.write(line.encode())
+
+    def _attempt(self, folder: str) -> Iterator[dict]:
+        for path in sorted(file.path for file in self._fs.get_file_info(arrow_fs.FileSelector(folder))):
+            with self._fs.open_input_stream(path) as stream:
+                for line in io.BufferedReader(stream):
+                    try:
+                        reply = json.loads(line)
+                    except ValueError:
+                        continue
+                    yield reply | {"requested_at": dt.datetime.fromisoformat(reply["requested_at"])}
+
+    def read(self) -> Iterator[dict]:
+        """Replies of earlier attempts in the order of their keys, if they were written so; a line cut
+        off by a crash counts as none."""
+        attempts = self._fs.get_file_info(arrow_fs.FileSelector(self._path, allow_not_found=True))
+        return heapq.merge(*(self._attempt(a.path) for a in attempts), key=lambda reply: _order(reply["key"]))
 
 
 class ReplyStore:
@@ -125,24 +149,30 @@ def run_requests(spark: SparkSession, requests: DataFrame, key: str, prompt: str
             return {"reply": None, "error": f"{type(problem).__name__}: {problem}"}
 
     def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Requests come in the order of their keys, and so do the replies to an earlier attempt at this task.
         journal = _Journal(f"{journal_path}/{TaskContext.get().partitionId()}")
-        known = journal.read()  # of an earlier attempt at this task
+        earlier, last = journal.read(), None
+        known = next(earlier, None)
         for batch in batches:
             replies = []
             for request in batch.to_pylist():
-                if request["key"] not in known:
-                    now = dt.datetime.now(dt.timezone.utc)
-                    reply = {"key": request["key"], **ask(request["prompt"]), "requested_at": now}
-                    journal.write(reply)
-                    known[request["key"]] = reply
-                replies.append(known[request["key"]])
+                key = request["key"]
+                while known and _order(known["key"]) < _order(key):
+                    known = next(earlier, None)
+                if known and known["key"] == key:
+                    last = known
+                elif last is None or last["key"] != key:
+                    last = {"key": key, **ask(request["prompt"]), "requested_at": dt.datetime.now(dt.timezone.utc)}
+                    journal.write(last)
+                replies.append(last)
             yield pa.RecordBatch.from_pylist(replies, _ARROW_SCHEMA)
 
     pending = spark.read.parquet(open_requests)
     if not pending.isEmpty():
         _Journal(f"{journal_path}/begun").try_out()
         # Keys are dealt out by hash, so a repeated task gets the same requests as before.
-        pending.repartition(parallelism, "key").mapInArrow(call, REPLY_SCHEMA).write.parquet(f"{store.path}/runs/{run}")
+        (pending.repartition(parallelism, "key").sortWithinPartitions("key", "prompt")
+         .mapInArrow(call, REPLY_SCHEMA).write.parquet(f"{store.path}/runs/{run}"))
         store.drop_journal(run)
     return store.read()
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -160,6 +161,44 @@ def test_finished_runs_leave_no_journal(spark, scratch):
     assert store._runs("journal") == set() and store.read().count() == 2
 
 
+def test_journal_has_a_file_per_task(spark, scratch):
+    """The made-up service answers with the number of journal files it finds."""
+    found = lambda prompt: str(sum(len(files) for _, _, files in os.walk(f"{scratch}/journal".removeprefix("file:"))))
+    replies = run_requests(spark, _requests(spark, ["x"] * 300), "key", "prompt", found, ReplyStore(spark, scratch), parallelism=2)
+    assert replies.count() == 300 and replies.agg(F.max(F.col("reply").cast("int"))).first()[0] <= 3
+
+
+@pytest.mark.parametrize("grows", [True, False])
+def test_repeated_task_takes_replies_from_the_journal(spark, scratch, monkeypatch, grows):
+    """Two made-up attempts that were cut off, in stores whose files can grow or can't."""
+    class Store:
+        def __init__(self, store):
+            self.store = store
+
+        def __getattr__(self, name):
+            if name == "open_append_stream" and not grows:
+                raise NotImplementedError
+            return getattr(self.store, name)
+
+    asked_at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    for keys in (["k0", "k1", "k10", "k3"], ["k11", "k2"]):
+        journal = requests._Journal(f"{scratch}/journal/run/0")
+        journal._fs = Store(journal._fs)
+        for key in keys:
+            journal.write({"key": key, "reply": "journal", "error": None, "requested_at": asked_at})
+        with journal._open() as stream:
+            stream.write(b'{"key": "k4", "rep')
+    store = ReplyStore(spark, scratch)
+    assert store.answered().count() == 6
+    monkeypatch.setattr(requests.uuid, "uuid4", lambda: SimpleNamespace(hex="run"))
+    monkeypatch.setattr(ReplyStore, "answered", lambda self: self.read().limit(0))
+    twice = _requests(spark, ["asked"] * 12)
+    replies = run_requests(spark, twice.union(twice), "key", "prompt", str, store, parallelism=1).collect()
+    want = {f"k{i}": "journal" if i in (0, 1, 2, 3, 10, 11) else "asked" for i in range(12)}
+    assert len(replies) == 24 and {r.key: r.reply for r in replies} == want
+    assert len({(r.key, r.requested_at) for r in replies}) == 12  # a key that comes twice is asked once
+
+
 def test_drift_of_made_up_models(spark, small, scratch, monkeypatch):
     """A model that repeats the stored labels changes none; one that always says the same changes the others."""
     labels = read_taxonomy(spark, small).labels
