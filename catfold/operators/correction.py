@@ -9,11 +9,14 @@ known one: it is looked up by what is left when a letter is taken out of either.
 from __future__ import annotations
 
 import math
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import cached_property
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,7 +70,9 @@ class Corrector:
         self._known: Counter = Counter()
         self._meant: dict[str, dict[str, int]] = defaultdict(dict)
         self._written: Counter = Counter()
+        words: dict[str, str] = {}  # every word is held once, however many counts have it
         for kind, a, b, n in counts:
+            a, b = words.setdefault(a, a), words.setdefault(b, b)
             if kind == FOLLOWS:
                 self._follows[a, b] = n
                 self._before[a] += n
@@ -82,12 +87,24 @@ class Corrector:
         self._new = (once + 1) / (self._total + 1) / max(1, len(self._known))
 
     @cached_property
-    def _near(self) -> dict[str, list[str]]:
-        near = defaultdict(list)
-        for word in self._known:
-            for part in slips(word) if word else ():
-                near[part].append(word)
-        return near
+    def _slips(self) -> tuple[list[str], np.ndarray]:
+        """The known words, and a sorted number for each slip of each: its hash, then the word's place
+        in the list. Long words have many slips, which as texts would take most of the memory."""
+        words, found = list(self._known), array("Q")
+        for i, word in enumerate(words):
+            found.extend(crc32(part.encode()) << 32 | i for part in slips(word))
+        numbers = np.array(found, np.uint64)
+        numbers.sort()
+        return words, numbers
+
+    def _near(self, written: str) -> list[str]:
+        """Known words that have a slip in common with ``written``."""
+        words, numbers = self._slips
+        parts = slips(written)
+        hashes, place = np.array([crc32(part.encode()) << 32 for part in parts], np.uint64), np.uint64(0xFFFFFFFF)
+        ranges = zip(*np.searchsorted(numbers, [hashes, hashes | place]).tolist())
+        places = {i for a, b in ranges if a < b for i in (numbers[a:b] & place).tolist()}
+        return sorted(words[i] for i in places if not parts.isdisjoint(slips(words[i])))
 
     @cached_property
     def _slip_rate(self) -> float:
@@ -102,7 +119,7 @@ class Corrector:
         if seen:
             options = {word: n / (self._written[word] if word else self._words) for word, n in seen.items()}
             return [(word, math.log(chance)) for word, chance in ({written: 1 / (self._written[written] + 1)} | options).items()]
-        near = {word for part in slips(written) for word in self._near.get(part, ())} if self._slip_rate else ()
+        near = self._near(written) if self._slip_rate else ()
         return [(written, 0.0), *((word, math.log(self._slip_rate / (30 * len(word)))) for word in near if word != written)]
 
     def _step(self, before: str, word: str) -> float:

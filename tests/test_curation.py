@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -87,6 +88,19 @@ def test_corrector_on_made_up_captions(spark):
     assert list(correction.aligned("a b c x".split(), "a d".split())) == [("a", "a"), ("d", "b"), ("", "c"), ("", "x")]
 
 
+def test_long_words_take_little_memory():
+    """Made-up words of 100 letters, which have 200,000 slips together."""
+    pick = random.Random(5)
+    words = ["".join(pick.choices("abcdefgh", k=100)) for _ in range(2000)]
+    slip = lambda word: word[:50] + "x" + word[51:]
+    corrector = correction.Corrector([(correction.FOLLOWS, "", w, 1000) for w in words] + [(correction.MEANT, words[0], slip(words[0]), 1)])
+    tracemalloc.start()
+    assert corrector.correct(slip(words[1])) == words[1]
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 4_000_000
+
+
 # ------------------------------------------------------------------ labels
 
 def test_consensus_beats_the_classifier(spark, middle, scratch):
