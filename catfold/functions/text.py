@@ -33,7 +33,8 @@ def clean_text(c: Column | str) -> Column:
     x = F.coalesce(_col(c), F.lit(""))
     # One left-to-right pass deletes keycaps and disallowed characters; it removes exactly
     # what deleting keycaps first and disallowed characters second would.
-    x = F.regexp_replace(x, f"{KEYCAP}|[^{KEPT}{WHITESPACE}]", "")
+    # The look ahead passes over most characters that stay after a few comparisons.
+    x = F.regexp_replace(x, f"{KEYCAP}|(?![{KEPT} ])[^{WHITESPACE}]", "")
     x = F.lower(x)
     x = F.regexp_replace(x, f"[{WHITESPACE}]+", " ")
     return F.trim(x)
