@@ -3,6 +3,7 @@
 import random
 import re
 import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -149,6 +150,14 @@ def test_similar_sets_equal_brute_force(spark):
     assert len(want) > 50 and got == want
 
 
+def test_texts_of_common_words_seldom_meet():
+    """Made-up sets of 12 words out of the same 60; hardly any two are similar."""
+    pick = np.random.default_rng(3)
+    words = pick.integers(0, 1 << 63, 60)
+    met = Counter(k for _ in range(400) for k in set(similar.meeting_points(pick.permutation(words)[:12])))
+    assert sum(n * (n - 1) // 2 for n in met.values()) < 400
+
+
 def test_label_reuse_equals_brute_force(spark, middle):
     labels = {r.label for r in read_table(spark, middle, "categories").collect()}
     reviews = read_table(spark, middle, "label_reviews")
