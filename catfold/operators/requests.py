@@ -13,8 +13,10 @@ import datetime as dt
 import heapq
 import io
 import json
+import os
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import closing
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -48,13 +50,15 @@ def _order(key: str | None) -> tuple[bool, str]:
 class _Journal:
     """Replies as lines of JSON, in a folder that any executor can reach.
 
-    Every attempt at a task writes one file, which is closed after each reply. In a store whose
-    files can't grow, each reply gets a file.
+    Every attempt at a task writes one file. A local or mounted one stays open, and each reply is handed
+    to the system at once; others are closed after each reply. In a store whose files can't grow, each reply
+    gets a file.
     """
 
     def __init__(self, folder: str):
         self._fs, self._path = arrow_fs.FileSystem.from_uri(arrow_uri(folder))
         self._own, self._files = f"{self._path}/{uuid.uuid4().hex}", 0
+        self._local = None
 
     def try_out(self) -> None:
         """Fails if the folder can't be written."""
@@ -73,9 +77,22 @@ class _Journal:
         return self._fs.open_output_stream(f"{self._own}/{self._files:012d}.json")
 
     def write(self, reply: dict) -> None:
-        line = json.dumps(reply | {"requested_at": reply["requested_at"].isoformat()}) + "\n"
-        with self._open() as stream:
-            stream.write(line.encode())
+        line = (json.dumps(reply | {"requested_at": reply["requested_at"].isoformat()}) + "\n").encode()
+        if not isinstance(self._fs, arrow_fs.LocalFileSystem):
+            with self._open() as stream:
+                stream.write(line)
+            return
+        if self._local is None:
+            self._fs.create_dir(self._own)
+            self._local = open(f"{self._own}/replies.json", "ab")
+        self._local.write(line)
+        self._local.flush()
+        # A network mount sends off what was written when any descriptor of the file is closed.
+        os.close(os.dup(self._local.fileno()))
+
+    def close(self) -> None:
+        if self._local:
+            self._local.close()
 
     def _attempt(self, folder: str) -> Iterator[dict]:
         for path in sorted(file.path for file in self._fs.get_file_info(arrow_fs.FileSelector(folder))):
@@ -150,22 +167,21 @@ def run_requests(spark: SparkSession, requests: DataFrame, key: str, prompt: str
 
     def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Requests come in the order of their keys, and so do the replies to an earlier attempt at this task.
-        journal = _Journal(f"{journal_path}/{TaskContext.get().partitionId()}")
-        earlier, last = journal.read(), None
-        known = next(earlier, None)
-        for batch in batches:
-            replies = []
-            for request in batch.to_pylist():
-                key = request["key"]
-                while known and _order(known["key"]) < _order(key):
-                    known = next(earlier, None)
-                if known and known["key"] == key:
-                    last = known
-                elif last is None or last["key"] != key:
-                    last = {"key": key, **ask(request["prompt"]), "requested_at": dt.datetime.now(dt.timezone.utc)}
-                    journal.write(last)
-                replies.append(last)
-            yield pa.RecordBatch.from_pylist(replies, _ARROW_SCHEMA)
+        with closing(_Journal(f"{journal_path}/{TaskContext.get().partitionId()}")) as journal:
+            earlier, last = journal.read(), None
+            known = next(earlier, None)
+            for batch in batches:
+                replies = []
+                for key, prompt in zip(batch["key"].to_pylist(), batch["prompt"].to_pylist()):
+                    while known and _order(known["key"]) < _order(key):
+                        known = next(earlier, None)
+                    if known and known["key"] == key:
+                        last = known
+                    elif last is None or last["key"] != key:
+                        last = {"key": key, **ask(prompt), "requested_at": dt.datetime.now(dt.timezone.utc)}
+                        journal.write(last)
+                    replies.append(last)
+                yield pa.RecordBatch.from_pylist(replies, _ARROW_SCHEMA)
 
     pending = spark.read.parquet(open_requests)
     if not pending.isEmpty():

@@ -168,6 +168,19 @@ def test_journal_has_a_file_per_task(spark, scratch):
     assert replies.count() == 300 and replies.agg(F.max(F.col("reply").cast("int"))).first()[0] <= 3
 
 
+def test_local_journal_is_opened_once(scratch):
+    """Opened again by its path, the moved journal would not be found. Its replies are made up."""
+    folder = scratch.removeprefix("file:")
+    journal = requests._Journal(f"{scratch}/a")
+    for key in ("k0", "k1"):
+        journal.write({"key": key, "reply": "x", "error": None, "requested_at": dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)})
+        assert [r["key"] for r in requests._Journal(f"{scratch}/{'a' if key == 'k0' else 'b'}").read()][-1] == key
+        if key == "k0":
+            os.rename(f"{folder}/a", f"{folder}/b")
+    journal.close()
+    assert [r["key"] for r in requests._Journal(f"{scratch}/b").read()] == ["k0", "k1"]
+
+
 @pytest.mark.parametrize("grows", [True, False])
 def test_repeated_task_takes_replies_from_the_journal(spark, scratch, monkeypatch, grows):
     """Two made-up attempts that were cut off, in stores whose files can grow or can't."""
