@@ -64,18 +64,20 @@ def with_votes(votes: DataFrame, known: DataFrame, sources: list[str]) -> DataFr
 def learn_reliability(items: DataFrame, sources: list[str], n_labels: int) -> Reliability:
     """Learns from ``items`` (see ``with_votes``), whose number only counts per distinct set of votes.
 
-    Each round is one pass over these sets. A task returns sums of a fixed size.
+    Each round is one pass over these sets. A task returns sums of a fixed size. The first rates come from the items
+    with a known label alone; from equal ones it takes many more rounds to get to the same end.
     """
     spark, shape = items.sparkSession, (len(sources), n_labels, n_labels)
     sets = items.groupBy("votes", "known").agg(F.count("*").alias("n")).checkpoint(eager=True)
     right = np.tile(np.eye(n_labels) + 1 / n_labels, (len(sources), 1, 1)) * PRIOR_ITEMS
     now = Reliability(sources, right / right.sum(1, keepdims=True), np.full(n_labels, 1 / n_labels))
-    for _ in range(ROUNDS):
-        def expected(batches: Iterator[pa.RecordBatch], now: Reliability = now) -> Iterator[pa.RecordBatch]:
+    for turn in range(ROUNDS + 1):
+        def expected(batches: Iterator[pa.RecordBatch], now: Reliability = now, all_items: bool = turn > 0) -> Iterator[pa.RecordBatch]:
             given, share = np.zeros(shape), np.zeros(n_labels)
             for batch in batches:
                 item, source, label, known = _votes(batch)
-                weight = now.chances(item, source, label, known) * batch["n"].to_numpy()[:, None]
+                counted = batch["n"].to_numpy() * (all_items | (known >= 0))
+                weight = now.chances(item, source, label, known) * counted[:, None]
                 np.add.at(given, (source, label), weight[item])
                 share += weight.sum(0)
             sums = np.concatenate([given.ravel(), share])
@@ -87,7 +89,7 @@ def learn_reliability(items: DataFrame, sources: list[str], n_labels: int) -> Re
         after = Reliability(sources, given / given.sum(1, keepdims=True), share / share.sum())
         moved = np.abs(after.given - now.given).max()
         now = after
-        if moved < CHANGE:
+        if turn > 0 and moved < CHANGE:
             break
     return now
 
